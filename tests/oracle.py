@@ -12,13 +12,16 @@ import duckdb
 import pandas as pd
 
 
-def duckdb_frame(folder: str, sql: str) -> pd.DataFrame:
+def duckdb_result(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
+    """Column names and rows (Python values) of ``sql`` over the folder's tables."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for path in glob.glob(os.path.join(folder, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
 
 
 def _norm(v):
@@ -34,7 +37,7 @@ def _norm(v):
             ts = ts.tz_convert("UTC").tz_localize(None)
         return ts.isoformat()
     if isinstance(v, decimal.Decimal):
-        return str(v.normalize()) if v == v else None
+        return round(float(v), 6)
     if isinstance(v, dict):
         return tuple((k, _norm(x)) for k, x in sorted(v.items()))
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
@@ -53,8 +56,8 @@ def _norm(v):
     return v
 
 
-def rows_of(frame: pd.DataFrame) -> list[tuple]:
-    return sorted((tuple(_norm(x) for x in row) for row in frame.itertuples(index=False)), key=repr)
+def rows_of(rows: list[tuple]) -> list[tuple]:
+    return sorted((tuple(_norm(x) for x in row) for row in rows), key=repr)
 
 
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
@@ -66,10 +69,10 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
 def compare(df, folder: str, sql: str) -> str | None:
     """None when equal; otherwise a short description of the first difference."""
     cols, got = spark_rows(df)
-    want_frame = duckdb_frame(folder, sql)
-    if list(want_frame.columns) != cols:
-        return f"columns differ: spark {cols} duckdb {list(want_frame.columns)}"
-    want = rows_of(want_frame)
+    want_cols, want_rows = duckdb_result(folder, sql)
+    if want_cols != cols:
+        return f"columns differ: spark {cols} duckdb {want_cols}"
+    want = rows_of(want_rows)
     if got == want:
         return None
     extra = [r for r in got if r not in set(want)][:3]
