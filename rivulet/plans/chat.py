@@ -19,6 +19,8 @@ from rivulet.operators.lateness import LATE, ON_TIME, TOO_LATE, first_arrival_at
 from rivulet.operators.ranking import top_n
 from rivulet.operators.scan import prefix_scan, previous_value, row_numbers, running_count, running_max, time_blocks
 from rivulet.operators.windows import tumble
+from rivulet.sinks.jdbc import record_id
+from rivulet.sinks.topics import value_records
 from rivulet.sources.tables import read_table
 
 ARRIVAL = ["ktime", "kpartition", "koffset"]
@@ -395,14 +397,34 @@ GROUP BY o.uname, o.we
 """
 
 
-def chat_to_topic_records(spark: SparkSession, folder: str) -> DataFrame:
+def chat_to_topic(spark: SparkSession, folder: str) -> DataFrame:
     """The string values a copy of the feed writes to another topic: one per distinct
-    record with a value, invalid chat lines included."""
+    record with a value, invalid chat lines included. ``rivulet.sinks.topics.write_topic``
+    sends them (at least once)."""
     feed = read_table(spark, folder, "chat_feed")
     distinct = feed.dropDuplicates(["kpartition", "koffset"]).where(F.col("value").isNotNull())
-    return distinct.select("value")
+    return value_records(distinct)
 
 
-CHAT_TO_TOPIC_RECORDS_SQL = """
+CHAT_TO_TOPIC_SQL = """
 SELECT any_value(value) AS value FROM chat_feed WHERE value IS NOT NULL GROUP BY kpartition, koffset
 """
+
+
+def chat_to_database(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows appended to the chat table ``(id, username, msg, ts)``: one per distinct
+    valid record, with an id derived from the record identity so a retry writes the
+    same id. ``rivulet.sinks.jdbc.write_jdbc`` appends them."""
+    chat = _chat(spark, folder)
+    return chat.select(
+        record_id(F.lit("danmu"), F.col("kpartition"), F.col("koffset")).alias("id"),
+        F.col("uname").alias("username"),
+        "msg",
+        F.col("ts_ms").cast("string").alias("ts"),
+    )
+
+
+CHAT_TO_DATABASE_SQL = CHAT_RECORDS_SQL + """
+SELECT md5('danmu:' || kpartition || ':' || koffset) AS id, uname AS username, msg, CAST(ts_ms AS VARCHAR) AS ts
+FROM chat
+"""
