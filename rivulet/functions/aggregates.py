@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.session import ship_package
+
 
 @dataclass(frozen=True)
 class MergeableAggregate:
@@ -66,6 +68,7 @@ def register_sql_aggregate(spark: SparkSession, name: str, fn: Callable[..., flo
     def udaf(first: pd.Series, second: pd.Series) -> float:
         return fn(first, second)
 
+    ship_package(spark)
     spark.udf.register(name, udaf)
 
 

@@ -32,7 +32,11 @@ def topic_fields(value: Column, names: tuple[str, str] = ("f1", "f2")) -> Column
     The record is valid when it has at least three ``:``-separated fields and the
     third is an integer; further fields are ignored. Invalid records give null.
     """
-    parts = F.split(value, ":", -1)
+    return topic_struct(F.split(value, ":", -1), names)
+
+
+def topic_struct(parts: Column, names: tuple[str, str] = ("f1", "f2")) -> Column:
+    """``topic_fields`` from an already split record (an array of fields)."""
     ts = integer_text(F.get(parts, 2))
     return F.when(
         ts.isNotNull(),
@@ -52,18 +56,30 @@ def kv_fields(value: Column) -> Column:
     ``,``, and extra fields are ignored. A line is valid when the key is present and
     the value is a 32-bit integer.
     """
+    return _kv_struct(_kv_raw(value))
+
+
+def _kv_raw(value: Column) -> Column:
+    """``struct(key, raw, created)`` text fields of a line, before validation."""
     is_json = value.startswith("{")
     obj = F.from_json(value, KV_JSON_SCHEMA)
-    parts = F.when(value.contains(":"), F.split(value, ":", -1)).otherwise(
-        F.split(value, ",", -1)
+    parts = F.split(value, F.when(value.contains(":"), F.lit(":")).otherwise(F.lit(",")), -1)
+    return F.when(
+        is_json, F.struct(obj["key"].alias("key"), obj["value"].alias("raw"), obj["createTime"].alias("created"))
+    ).otherwise(
+        F.struct(F.get(parts, 0).alias("key"), F.get(parts, 1).alias("raw"), F.lit(None).cast("string").alias("created"))
     )
-    key = F.when(is_json, obj["key"]).otherwise(F.get(parts, 0))
-    raw = F.when(is_json, obj["value"]).otherwise(F.get(parts, 1))
-    number = integer_text(raw, "int")
-    created = F.when(is_json, integer_text(obj["createTime"], "bigint"))
+
+
+def _kv_struct(raw: Column) -> Column:
+    number = integer_text(raw["raw"], "int")
     return F.when(
-        key.isNotNull() & number.isNotNull(),
-        F.struct(key.alias("key"), number.alias("value"), created.alias("create_time")),
+        raw["key"].isNotNull() & number.isNotNull(),
+        F.struct(
+            raw["key"].alias("key"),
+            number.alias("value"),
+            integer_text(raw["created"], "bigint").alias("create_time"),
+        ),
     )
 
 
@@ -82,7 +98,8 @@ def chat_records(feed: DataFrame, keep_raw: bool = False) -> DataFrame:
     Columns: kpartition, koffset, ktime, uname, msg, ts_ms (and ``value`` with
     ``keep_raw``). Copies at one (kpartition, koffset) count once.
     """
-    rec = topic_fields(F.col("value"), ("uname", "msg"))
+    staged = feed.withColumn("_parts", F.split(F.col("value"), ":", -1))
+    rec = topic_struct(F.col("_parts"), ("uname", "msg"))
     cols = [
         "kpartition",
         "koffset",
@@ -93,7 +110,7 @@ def chat_records(feed: DataFrame, keep_raw: bool = False) -> DataFrame:
     ]
     if keep_raw:
         cols.append("value")
-    parsed = feed.select(*cols).where(F.col("ts_ms").isNotNull())
+    parsed = staged.select(*cols).where(F.col("ts_ms").isNotNull())
     return distinct_records(parsed, ["kpartition", "koffset"])
 
 
@@ -102,8 +119,8 @@ def chat_split(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     distinct = distinct_records(
         feed.select("kpartition", "koffset", "ktime", "value"), ["kpartition", "koffset"]
     )
-    rec = topic_fields(F.col("value"), ("uname", "msg"))
-    tagged = distinct.withColumn("rec", rec)
+    staged = distinct.withColumn("_parts", F.split(F.col("value"), ":", -1))
+    tagged = staged.withColumn("rec", topic_struct(F.col("_parts"), ("uname", "msg"))).drop("_parts")
     valid = tagged.where(F.col("rec").isNotNull()).select(
         "kpartition",
         "koffset",
@@ -122,8 +139,9 @@ def goods_records(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     Columns of both: gid, payload, ts_ms, kpartition, koffset. Copies at one
     (topic, kpartition, koffset) count once.
     """
-    rec = topic_fields(F.col("value"), ("gid", "payload"))
-    parsed = feed.select(
+    staged = feed.withColumn("_parts", F.split(F.col("value"), ":", -1))
+    rec = topic_struct(F.col("_parts"), ("gid", "payload"))
+    parsed = staged.select(
         "topic",
         "kpartition",
         "koffset",
@@ -143,10 +161,12 @@ def kv_split(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     valid: seq, arrived, line (the raw text), key, value (int), create_time.
     rejected: seq, arrived, line.
+
+    The line is decoded once into text fields, then validated, so the JSON parser
+    and the split each run once per line.
     """
-    tagged = lines.select("seq", "arrived", F.col("value").alias("line")).withColumn(
-        "rec", kv_fields(F.col("line"))
-    )
+    raw = lines.select("seq", "arrived", F.col("value").alias("line")).withColumn("_raw", _kv_raw(F.col("line")))
+    tagged = raw.withColumn("rec", _kv_struct(F.col("_raw"))).drop("_raw")
     valid = tagged.where(F.col("rec").isNotNull()).select(
         "seq",
         "arrived",

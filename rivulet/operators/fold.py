@@ -24,6 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
+from rivulet.session import ship_package
+
 
 def running_fold(
     df: DataFrame,
@@ -37,6 +39,7 @@ def running_fold(
     result_type: str,
 ) -> DataFrame:
     """Add ``result`` (of ``result_type``): the fold of ``value`` over the key's rows so far."""
+    ship_package(df.sparkSession)
     rtype = _parse_datatype_string(result_type)
     blk = "_fold_block"
     base = df.withColumn(blk, block)

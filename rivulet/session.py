@@ -26,3 +26,17 @@ def shared_folder(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the shared folder for one run of a job."""
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let this package's functions and classes travel with the tasks.
+
+    Pandas functions and stateful processors defined here are pickled by value, so
+    the Python workers (and Spark's driver-side streaming runner) need not have the
+    package installed.
+    """
+    import rivulet
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(rivulet)
