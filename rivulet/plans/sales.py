@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from rivulet.functions.aggregates import register_sql_aggregate, weighted_avg, weighted_avg_pandas
 from rivulet.functions.records import sales_records
 from rivulet.operators.counts import count_sliding, number_rows
-from rivulet.operators.ranking import top_n
-from rivulet.operators.scan import prefix_scan, running_count, running_max, seq_blocks, time_blocks
+from rivulet.operators.ranking import running_top_two, top_n
+from rivulet.operators.scan import seq_blocks, time_blocks
 from rivulet.operators.windows import cumulate_sums, hop, tumble
 from rivulet.sources.tables import read_table
 
@@ -265,39 +265,10 @@ SELECT gtype, first, second, 'First[' || first || ']Second[' || coalesce(second,
 
 def top_two_trace(spark: SparkSession, folder: str, block: int = ORDER_BLOCK) -> DataFrame:
     """Per goods type in order_id order, the running two highest prices, emitted only
-    when they change.
-
-    The second highest so far is the running maximum of ``least(price, previous
-    maximum)``, so both values come from blocked running maxima; the pair changes
-    exactly when fewer than two rows came before or the price beats the previous
-    second.
-    """
+    when they change (see ``rivulet.operators.ranking.running_top_two``)."""
     priced = _priced(spark, folder).select("gtype", "order_id", "price")
-    blocks = seq_blocks("order_id", block)
-    before = prefix_scan(
-        priced,
-        {"prev_max": running_max(F.col("price")), "n_before": running_count()},
-        keys=["gtype"],
-        order=["order_id"],
-        block=blocks,
-        inclusive=False,
-    )
-    cand = before.withColumn("cand", F.when(F.col("prev_max").isNotNull(), F.least("price", "prev_max")))
-    second_before = prefix_scan(
-        cand,
-        {"prev_second": running_max(F.col("cand"))},
-        keys=["gtype"],
-        order=["order_id"],
-        block=blocks,
-        inclusive=False,
-    )
-    changed = (F.col("n_before") < 2) | (F.col("price") > F.col("prev_second"))
-    return second_before.where(changed).select(
-        "gtype",
-        "order_id",
-        F.greatest("prev_max", "price").alias("first"),
-        F.greatest("prev_second", "cand").alias("second"),
-    )
+    trace = running_top_two(priced, key="gtype", order="order_id", value="price", block=seq_blocks("order_id", block))
+    return trace.select("gtype", "order_id", "first", "second")
 
 
 TOP_TWO_TRACE_SQL = SALES_SQL + """

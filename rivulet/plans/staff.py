@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.operators.aggregates import grouped_totals
 from rivulet.sources.tables import read_table
 
 JOIN_COLUMNS = ["empno", "ename", "s_deptno", "d_deptno", "dname", "loc"]
@@ -80,33 +81,27 @@ def _salaries(spark: SparkSession, folder: str) -> DataFrame:
     return staff.join(depts, on="deptno", how="inner")
 
 
-def _measures() -> list:
-    return [
-        F.grouping_id().cast("int").alias("agg_mask"),
-        F.sum("sal").alias("total"),
-        F.count(F.lit(1)).alias("emp"),
-    ]
-
-
-def _grouped(grouped) -> DataFrame:
-    return grouped.agg(*_measures()).select(*HIERARCHY, "agg_mask", "total", "emp")
+def _totals(df: DataFrame, mode: str) -> DataFrame:
+    sets = [["loc", "dname", "job"], ["loc", "dname"], ["loc"], []] if mode == "sets" else None
+    out = grouped_totals(
+        df, HIERARCHY, mode, {"total": F.sum("sal"), "emp": F.count(F.lit(1))}, sets=sets, mask="agg_mask"
+    )
+    return out.select(*HIERARCHY, "agg_mask", "total", "emp")
 
 
 def salary_grouping_sets(spark: SparkSession, folder: str) -> DataFrame:
     """Salary totals for (loc, dname, job), (loc, dname), (loc) and the grand total."""
-    df = _salaries(spark, folder)
-    sets = [["loc", "dname", "job"], ["loc", "dname"], ["loc"], []]
-    return _grouped(df.groupingSets([[F.col(c) for c in s] for s in sets], *HIERARCHY))
+    return _totals(_salaries(spark, folder), "sets")
 
 
 def salary_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Hierarchical salary subtotals: location, department, job, and the grand total."""
-    return _grouped(_salaries(spark, folder).rollup(*HIERARCHY))
+    return _totals(_salaries(spark, folder), "rollup")
 
 
 def salary_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Salary totals for all eight combinations of location, department and job."""
-    return _grouped(_salaries(spark, folder).cube(*HIERARCHY))
+    return _totals(_salaries(spark, folder), "cube")
 
 
 def _sets_sql(grouping: str) -> str:
