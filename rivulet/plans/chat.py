@@ -66,6 +66,15 @@ def chat_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return chat_split(read_table(spark, folder, "chat_feed"))[1]
 
 
+CHAT_REJECTS_SQL = """
+WITH dedup AS (
+  SELECT kpartition, koffset, any_value(ktime) AS ktime, any_value(value) AS value
+  FROM chat_feed GROUP BY kpartition, koffset
+), parts AS (SELECT *, string_split(value, ':') AS p FROM dedup)
+SELECT kpartition, koffset, ktime, value FROM parts
+WHERE value IS NULL OR NOT (len(p) >= 3 AND regexp_full_match(p[3], '-?[0-9]+') AND TRY_CAST(p[3] AS BIGINT) IS NOT NULL)
+"""
+
 CHAT_PARSE_VALIDATE_SQL = CHAT_RECORDS_SQL + """
 SELECT kpartition, koffset, ktime, uname, msg, ts_ms, to_timestamp(0) + to_milliseconds(ts_ms) AS event_ts
 FROM chat

@@ -78,6 +78,8 @@ def kv_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 KV_PARSE_VALIDATE_SQL = KV_RECORDS_SQL + "SELECT seq, arrived, key, value, create_time FROM kv"
 
+KV_REJECTS_SQL = KV_RECORDS_SQL + "SELECT seq, line FROM l WHERE seq NOT IN (SELECT seq FROM kv)"
+
 
 def running_sum_job(spark: SparkSession, folder: str, block: int = SEQ_BLOCK) -> DataFrame:
     """Per valid line, the total of its key's values so far."""

@@ -308,3 +308,22 @@ def test_explode_scores_skips_bad_pieces(spark):
     df = spark.createDataFrame(rows, "id long, types string")
     got = sorted((r.id, r.pos, r.genre, r.score) for r in explode_scores(df, "types", ["id"]).collect())
     assert got == [(1, 0, "a", 8), (1, 1, "b", 7), (1, 2, "a", 1), (2, 2, "", 3)]
+
+
+def test_generated_table_is_repeatable(spark):
+    from rivulet.sources.generate import RandomInt, RandomString, Sequence, generate_table
+
+    fields = {"seq": Sequence(1, 1000), "n": RandomInt(1, 10), "s": RandomString(10)}
+    first = generate_table(spark, fields, seed=5, partitions=7)
+    again = generate_table(spark, fields, seed=5, partitions=3)
+    rows = sorted(tuple(r) for r in first.collect())
+    assert rows == sorted(tuple(r) for r in again.collect())
+    assert [r[0] for r in rows] == list(range(1, 1001))
+    assert all(1 <= r[1] <= 10 and len(r[2]) == 10 and r[2].isalpha() for r in rows)
+
+
+def test_partition_sizes_show_every_row(spark):
+    from rivulet.operators.partitions import partition_sizes
+
+    df = spark.range(100).repartition(4)
+    assert sum(r.rows for r in partition_sizes(df).collect()) == 100

@@ -19,6 +19,8 @@ JOBS = [
     (chat.chat_lateness_status, chat.CHAT_LATENESS_STATUS_SQL),
     (chat.chat_late_routing, chat.CHAT_LATE_ROUTING_SQL),
     (chat.chat_too_late_rows, chat.CHAT_TOO_LATE_ROWS_SQL),
+    (chat.chat_rejects, chat.CHAT_REJECTS_SQL),
+    (kv.kv_rejects, kv.KV_REJECTS_SQL),
     (chat.chat_window_listing, chat.CHAT_WINDOW_LISTING_SQL),
     (chat.chat_window_refires, chat.CHAT_WINDOW_REFIRES_SQL),
     (chat.chat_marker_windows, chat.CHAT_MARKER_WINDOWS_SQL),
