@@ -84,19 +84,26 @@ def _kv_struct(raw: Column) -> Column:
 
 
 def distinct_records(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Drop redelivered copies: rows equal in ``keys`` are one record.
+    """Drop redelivered copies: rows equal in ``keys`` (the record identity) are one
+    record.
 
-    Plans as a hash aggregate with a map-side partial step, shuffled on the record
-    identity, which spreads evenly whatever the key skew of the payload.
+    A redelivered copy repeats the whole record, so the rows are made distinct on
+    all the columns kept, which plans as a hash aggregate with a map-side partial
+    step (no per-column buffers) shuffled on values spread evenly whatever the key
+    skew of the payload. ``keys`` must be among the columns.
     """
-    return df.dropDuplicates(keys)
+    missing = [k for k in keys if k not in df.columns]
+    if missing:
+        raise ValueError(f"record identity columns missing: {missing}")
+    return df.distinct()
 
 
-def chat_records(feed: DataFrame, keep_raw: bool = False) -> DataFrame:
+def chat_records(feed: DataFrame, keep_raw: bool = False, distinct: bool = True) -> DataFrame:
     """Valid, distinct chat records of a ``danmu`` feed.
 
     Columns: kpartition, koffset, ktime, uname, msg, ts_ms (and ``value`` with
-    ``keep_raw``). Copies at one (kpartition, koffset) count once.
+    ``keep_raw``). Copies at one (kpartition, koffset) count once; with
+    ``distinct=False`` redelivered copies are kept.
     """
     staged = feed.withColumn("_parts", F.split(F.col("value"), ":", -1))
     rec = topic_struct(F.col("_parts"), ("uname", "msg"))
@@ -111,7 +118,7 @@ def chat_records(feed: DataFrame, keep_raw: bool = False) -> DataFrame:
     if keep_raw:
         cols.append("value")
     parsed = staged.select(*cols).where(F.col("ts_ms").isNotNull())
-    return distinct_records(parsed, ["kpartition", "koffset"])
+    return distinct_records(parsed, ["kpartition", "koffset"]) if distinct else parsed
 
 
 def chat_split(feed: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -11,9 +11,12 @@ event time among rows that arrived *earlier* (any key):
 ``M`` is a running maximum over the global arrival order, which as a window would
 put every row in one task. Instead the test ``M >= t`` is turned around: it holds
 exactly when the *first arrival among rows with ts >= t* is earlier than the row.
-All thresholds ``t`` lie on a grid, so one small summary (the first arrival per grid
-bucket of ``ts``) and a suffix minimum over it answer every row through a join on
-the bucket index. The rows themselves are never shuffled.
+All thresholds ``t`` lie on a grid, so one small aggregate (the first arrival per
+grid bucket of ``ts``, with the thresholds the bucket's rows ask about), a suffix
+minimum over it and a fixed-offset frame answer every row through one join on the
+threshold index.
+The rows themselves are never shuffled for it, and the aggregate may be taken over
+the raw records: redelivered copies do not change a first arrival.
 """
 
 from __future__ import annotations
@@ -33,48 +36,47 @@ def first_arrival_at_or_after(
     *,
     ts_ms: str,
     arrival: list[str],
-    thresholds: dict[str, Column],
+    threshold: Column,
+    offsets: dict[str, int],
     grid_ms: int,
     origin_ms: int = 0,
     events: DataFrame | None = None,
+    is_event: Column | None = None,
 ) -> DataFrame:
-    """For each threshold column (ms, on the grid ``origin + k * grid``), add the
-    earliest arrival struct among ``events`` (default: ``df`` itself) whose ``ts_ms``
-    is at or after it.
-
-    Output column ``<name>`` holds ``struct(arrival...)`` or null when no event
-    reaches the threshold.
+    """For each ``name, offset`` in ``offsets``, add column ``name``: the earliest
+    arrival struct among events whose ``ts_ms`` is at or after ``threshold + offset``
+    (ms), or null when no event reaches it. Thresholds and offsets lie on the grid
+    ``origin + k * grid``.
+
+    Events are the rows of ``events`` (default ``df``) for which ``is_event`` holds
+    (default all). ``events`` must hold every row of ``df`` (it may also hold
+    repeated copies of them), since it also lists the thresholds the rows ask about.
     """
-    events = df if events is None else events
-    bucket = (
-        F.col(ts_ms) - F.lit(origin_ms) - F.pmod(F.col(ts_ms) - F.lit(origin_ms), F.lit(grid_ms))
-    ) / F.lit(grid_ms)
+    if any(off % grid_ms for off in offsets.values()):
+        raise ValueError("offsets must be whole grid steps")
+    source = df if events is None else events
     arr = F.struct(*arrival)
-    summary = events.groupBy(bucket.cast("bigint").alias("idx")).agg(F.min(arr).alias("first"))
-
-    idx_cols = {f"_late_idx_{n}": ((c - F.lit(origin_ms)) / F.lit(grid_ms)).cast("bigint") for n, c in thresholds.items()}
-    rows = df.withColumns(idx_cols)
-    wanted = None
-    for name in idx_cols:
-        q = rows.select(F.col(name).alias("idx")).distinct()
-        wanted = q if wanted is None else wanted.unionByName(q)
-    wanted = wanted.distinct().withColumn("first", F.lit(None).cast(summary.schema["first"].dataType))
-
-    # Suffix minimum of first arrivals over all buckets at or after each index.
+    ask = ((threshold - F.lit(origin_ms)) / F.lit(grid_ms)).cast("bigint")
+    bucket = ((floor_to(F.col(ts_ms), grid_ms, origin_ms) - F.lit(origin_ms)) / F.lit(grid_ms)).cast("bigint")
+    hit = arr if is_event is None else F.when(is_event, arr)
+
+    # One pass over the events: first arrival per ts bucket, with the thresholds asked.
+    per_bucket = source.groupBy(bucket.alias("bucket"), ask.alias("ask")).agg(F.min(hit).alias("first"))
+    none = F.lit(None).cast(per_bucket.schema["first"].dataType)
+    entries = [F.struct(F.col("bucket").alias("idx"), F.col("first").alias("first"))]
+    entries += [F.struct((F.col("ask") + F.lit(off // grid_ms)).alias("idx"), none.alias("first")) for off in offsets.values()]
+    points = per_bucket.select(F.explode(F.array(*entries)).alias("e")).groupBy("e.idx").agg(F.min("e.first").alias("first"))
+
+    # Suffix minimum over grid points (one row per bucket or threshold; small), then
+    # each offset read at its fixed distance.
     suffix = Window.orderBy(F.col("idx").desc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    lookup = (
-        summary.unionByName(wanted)
-        .withColumn("first_after", F.min("first").over(suffix))
-        .groupBy("idx")
-        .agg(F.first("first_after").alias("first_after"))
+    after = points.withColumn("after", F.min("first").over(suffix))
+    ahead = Window.orderBy("idx")
+    lookup = after.select(
+        F.col("idx").alias("_ask"),
+        *[F.min("after").over(ahead.rangeBetween(off // grid_ms, off // grid_ms)).alias(n) for n, off in offsets.items()],
     )
-    out = rows
-    for name in thresholds:
-        key = f"_late_idx_{name}"
-        out = out.join(
-            lookup.select(F.col("idx").alias(key), F.col("first_after").alias(name)), on=key, how="left"
-        )
-    return out.drop(*idx_cols)
+    return df.withColumn("_ask", ask).join(lookup, on="_ask", how="left").drop("_ask")
 
 
 def lateness_status(
@@ -86,26 +88,29 @@ def lateness_status(
     delay_ms: int,
     lateness_ms: int,
     offset_ms: int = 0,
+    events: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``window_start_ms``, ``window_end_ms`` and ``status`` (on_time, late, too_late).
 
     ``arrival`` lists the columns giving the arrival order (unique per row).
+    ``events`` may supply the same rows before redelivered copies were removed,
+    which spares the lookup a deduplication.
     """
     start = floor_to(F.col(ts_ms), size_ms, offset_ms)
     end = start + F.lit(size_ms)
     grid = math.gcd(size_ms, lateness_ms) if lateness_ms else size_ms
     origin = (offset_ms + delay_ms) % grid
     framed = df.withColumns({"window_start_ms": start, "window_end_ms": end})
+    source = None if events is None else events.withColumns({"window_start_ms": start, "window_end_ms": end})
     looked = first_arrival_at_or_after(
         framed,
         ts_ms=ts_ms,
         arrival=arrival,
-        thresholds={
-            "_late_close": F.col("window_end_ms") + F.lit(delay_ms),
-            "_late_final": F.col("window_end_ms") + F.lit(delay_ms + lateness_ms),
-        },
+        threshold=F.col("window_end_ms") + F.lit(delay_ms),
+        offsets={"_late_close": 0, "_late_final": lateness_ms},
         grid_ms=grid,
         origin_ms=origin,
+        events=source,
     )
     me = F.struct(*arrival)
     close, final = F.col("_late_close"), F.col("_late_final")

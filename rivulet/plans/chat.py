@@ -33,6 +33,12 @@ def _chat(spark: SparkSession, folder: str) -> DataFrame:
     return chat_records(read_table(spark, folder, "chat_feed"))
 
 
+def _chat_with_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid records before redelivered copies are removed (for order lookups that
+    copies cannot change)."""
+    return chat_records(read_table(spark, folder, "chat_feed"), distinct=False)
+
+
 def _ms_ts(col: str) -> F.Column:
     return F.timestamp_millis(F.col(col))
 
@@ -240,10 +246,19 @@ FROM o
 """
 
 
-def classify_chat(chat: DataFrame, size_ms: int, delay_ms: int, lateness_ms: int) -> DataFrame:
-    """Chat records with window bounds (timestamps) and lateness status."""
+def classify_chat(
+    chat: DataFrame, size_ms: int, delay_ms: int, lateness_ms: int, with_copies: DataFrame | None = None
+) -> DataFrame:
+    """Chat records with window bounds (timestamps) and lateness status.
+    ``with_copies`` may give the same records before copies were removed."""
     status = lateness_status(
-        chat, ts_ms="ts_ms", arrival=ARRIVAL, size_ms=size_ms, delay_ms=delay_ms, lateness_ms=lateness_ms
+        chat,
+        ts_ms="ts_ms",
+        arrival=ARRIVAL,
+        size_ms=size_ms,
+        delay_ms=delay_ms,
+        lateness_ms=lateness_ms,
+        events=with_copies,
     )
     return status.withColumns(
         {"window_start": _ms_ts("window_start_ms"), "window_end": _ms_ts("window_end_ms")}
@@ -252,7 +267,7 @@ def classify_chat(chat: DataFrame, size_ms: int, delay_ms: int, lateness_ms: int
 
 def chat_lateness_status(spark: SparkSession, folder: str) -> DataFrame:
     """Each record labelled on_time, late or too_late (10 s windows, 1 s delay, 5 s lateness)."""
-    status = classify_chat(_chat(spark, folder), 10_000, 1_000, 5_000)
+    status = classify_chat(_chat(spark, folder), 10_000, 1_000, 5_000, _chat_with_copies(spark, folder))
     return status.select("kpartition", "koffset", "uname", "ts_ms", "window_end", "status")
 
 
@@ -286,7 +301,7 @@ def _listing(rows: DataFrame) -> DataFrame:
 def chat_late_routing_outputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """``(windows, too_late)``: final window contents after late corrections, and the
     side output of rows past the allowed lateness."""
-    status = classify_chat(_chat(spark, folder), 10_000, 1_000, 5_000)
+    status = classify_chat(_chat(spark, folder), 10_000, 1_000, 5_000, _chat_with_copies(spark, folder))
     counted = status.where(F.col("status").isin(ON_TIME, LATE))
     side = status.where(F.col("status") == TOO_LATE).select("kpartition", "koffset", "uname", "msg", "ts_ms")
     return _listing(counted), side
@@ -316,7 +331,7 @@ SELECT kpartition, koffset, uname, msg, ts_ms FROM s WHERE status = 'too_late'
 
 def chat_window_listing(spark: SparkSession, folder: str) -> DataFrame:
     """Per user and 10-second window, its on-time messages; windows close with no delay."""
-    status = classify_chat(_chat(spark, folder), 10_000, 0, 0)
+    status = classify_chat(_chat(spark, folder), 10_000, 0, 0, _chat_with_copies(spark, folder))
     return _listing(status.where(F.col("status") == ON_TIME))
 
 
@@ -330,7 +345,7 @@ FROM s WHERE status = 'on_time' GROUP BY uname, ws
 
 def chat_window_refires(spark: SparkSession, folder: str, block_ms: int = ARRIVAL_BLOCK_MS) -> DataFrame:
     """Each user window's count at its first firing and again for every late row."""
-    status = classify_chat(_chat(spark, folder), 10_000, 1_000, 5_000)
+    status = classify_chat(_chat(spark, folder), 10_000, 1_000, 5_000, _chat_with_copies(spark, folder))
     keys = ["uname", "window_start", "window_end"]
     on_time = (
         status.where(F.col("status") == ON_TIME).groupBy(*keys).agg(F.count(F.lit(1)).alias("on_time_n"))
@@ -370,16 +385,20 @@ def chat_marker_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Per user and 30-second window, rows that arrived before a GameOver marker of
     any user at or past the window end released the window."""
     size = 30_000
-    chat = _chat(spark, folder)
-    framed = chat.withColumn("window_end_ms", F.col("ts_ms") - F.pmod(F.col("ts_ms"), F.lit(size)) + F.lit(size))
-    markers = chat.where(F.col("msg") == "GameOver")
+
+    def framed(df: DataFrame) -> DataFrame:
+        end = F.col("ts_ms") - F.pmod(F.col("ts_ms"), F.lit(size)) + F.lit(size)
+        return df.withColumn("window_end_ms", end)
+
     released = first_arrival_at_or_after(
-        framed,
+        framed(_chat(spark, folder)),
         ts_ms="ts_ms",
         arrival=ARRIVAL,
-        thresholds={"release": F.col("window_end_ms")},
+        threshold=F.col("window_end_ms"),
+        offsets={"release": 0},
         grid_ms=size,
-        events=markers,
+        events=framed(_chat_with_copies(spark, folder)),
+        is_event=F.col("msg") == "GameOver",
     )
     counted = released.where(F.col("release").isNotNull() & (F.struct(*ARRIVAL) < F.col("release")))
     return counted.groupBy(

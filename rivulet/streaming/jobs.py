@@ -17,11 +17,11 @@ from pyspark.sql.types import StructType
 from rivulet.functions.records import kv_split, topic_fields
 from rivulet.functions.text import java_split_tokens
 from rivulet.operators.changelog import change_key
-from rivulet.operators.windows import tumble
+from rivulet.operators.windows import hop, tumble
 from rivulet.session import ship_package
 from rivulet.sinks.topics import upsert_records
 from rivulet.sinks.upsert import VersionedTable
-from rivulet.streaming.processors import ExpiringCounter, RunningCounter, TopNKeeper
+from rivulet.streaming.processors import CountWindows, ExpiringCounter, RunningCounter, RunningExtremes, TopNKeeper
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -224,3 +224,191 @@ def current_rows(table: VersionedTable) -> DataFrame | None:
     """Present departments of a table kept by ``start_cdc_apply``."""
     df = table.read()
     return None if df is None else df.where(F.col("op") != "d").select("deptno", "dname", "loc")
+
+
+def goods_record_stream(feed: DataFrame, copy_delay: str = "10 minutes") -> tuple[DataFrame, DataFrame]:
+    """``(infos, prices)`` of a goods topic stream: valid records, redelivered copies
+    once; columns gid, payload, ts_ms, kpartition, koffset and ``event_time``."""
+    distinct = _redelivered_once(feed, ["topic", "kpartition", "koffset"], "ktime", copy_delay)
+    rec = topic_fields(F.col("value"), ("gid", "payload"))
+    parsed = distinct.withColumn("_rec", rec).where(F.col("_rec").isNotNull()).select(
+        "topic",
+        F.col("_rec.gid").alias("gid"),
+        F.col("_rec.payload").alias("payload"),
+        F.col("_rec.ts_ms").alias("ts_ms"),
+        "kpartition",
+        "koffset",
+        F.timestamp_millis(F.col("_rec.ts_ms")).alias("event_time"),
+    )
+    cols = ["gid", "payload", "ts_ms", "kpartition", "koffset", "event_time"]
+    return (
+        parsed.where(F.col("topic") == "goodinfo").select(*cols),
+        parsed.where(F.col("topic") == "goodprice").select(*cols),
+    )
+
+
+def _sides(infos: DataFrame, prices: DataFrame, delay: str) -> tuple[DataFrame, DataFrame]:
+    def named(df: DataFrame, side: str) -> DataFrame:
+        return df.select(
+            F.col("gid").alias(f"{side}_gid"),
+            F.col("payload").alias(side),
+            F.col("ts_ms").alias(f"{side}_ts"),
+            F.col("koffset").alias(f"{side}_offset"),
+            F.col("kpartition").alias(f"{side}_partition"),
+            F.col("event_time").alias(f"{side}_time"),
+        ).withWatermark(f"{side}_time", delay)
+
+    return named(infos, "info"), named(prices, "price")
+
+
+PAIR_COLUMNS = ["info", "info_ts", "info_offset", "info_partition", "price", "price_ts", "price_offset", "price_partition"]
+
+
+def start_interval_join(
+    feed: DataFrame,
+    out_path: str,
+    checkpoint: str,
+    *,
+    lower_ms: int,
+    upper_ms: int,
+    delay: str = "2 hours",
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Stream-stream join of goods infos and prices of one good with
+    ``info + lower <= price <= info + upper``. Watermarks on both sides bound the
+    join state; rows later than ``delay`` are dropped by the watermark."""
+    infos, prices = goods_record_stream(feed)
+    i, p = _sides(infos, prices, delay)
+    cond = (
+        (F.col("info_gid") == F.col("price_gid"))
+        & (F.col("price_time") >= F.col("info_time") + F.expr(f"INTERVAL {lower_ms} MILLISECONDS"))
+        & (F.col("price_time") <= F.col("info_time") + F.expr(f"INTERVAL {upper_ms} MILLISECONDS"))
+    )
+    pairs = i.join(p, cond, "inner").select(F.col("info_gid").alias("gid"), *PAIR_COLUMNS)
+    return _start(pairs, checkpoint, fmt="parquet", path=out_path, available_now=available_now)
+
+
+def start_window_join(
+    feed: DataFrame,
+    out_path: str,
+    checkpoint: str,
+    *,
+    size_ms: int,
+    slide_ms: int | None = None,
+    delay: str = "2 hours",
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Stream-stream join of goods infos and prices of one good in the same tumbling
+    (or sliding) event-time window, once per shared window."""
+    infos, prices = goods_record_stream(feed)
+    i, p = _sides(infos, prices, delay)
+    slide = f"{slide_ms or size_ms} milliseconds"
+    i = i.withColumn("iw", F.window("info_time", f"{size_ms} milliseconds", slide))
+    p = p.withColumn("pw", F.window("price_time", f"{size_ms} milliseconds", slide))
+    cond = (F.col("info_gid") == F.col("price_gid")) & (F.col("iw") == F.col("pw"))
+    pairs = i.join(p, cond, "inner").select(
+        F.col("iw.start").alias("window_start"), F.col("iw.end").alias("window_end"), F.col("info_gid").alias("gid"), *PAIR_COLUMNS
+    )
+    return _start(pairs, checkpoint, fmt="parquet", path=out_path, available_now=available_now)
+
+
+def start_cogroup(feed: DataFrame, table: VersionedTable, checkpoint: str, *, size_ms: int = 10_000, available_now: bool = True) -> StreamingQuery:
+    """Per good and window, both topics' payloads ordered by (ts, partition, offset),
+    upserted as windows grow; an empty side is an empty array."""
+    infos, prices = goods_record_stream(feed)
+    tagged = infos.withColumn("_side", F.lit(0)).unionByName(prices.withColumn("_side", F.lit(1)))
+    framed = tumble(tagged, "event_time", size_ms)
+    item = F.struct("ts_ms", "kpartition", "koffset", F.col("payload").alias("_p"))
+
+    def side(n: int):
+        listed = F.array_sort(F.collect_list(F.when(F.col("_side") == n, item)))
+        return F.transform(listed, lambda r: r["_p"])
+
+    grouped = framed.groupBy("gid", "window_start", "window_end").agg(side(0).alias("infos"), side(1).alias("prices"))
+    return _start_batches(grouped, checkpoint, table, available_now=available_now)
+
+
+def start_window_aggregate(
+    rows: DataFrame,
+    table: VersionedTable,
+    checkpoint: str,
+    *,
+    ts: str,
+    keys: list[str],
+    measures: dict,
+    size_ms: int,
+    slide_ms: int | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Aggregates per key and tumbling / sliding window, every row counted however
+    late (window state is kept), upserted per window after each batch."""
+    framed = hop(rows, ts, size_ms, slide_ms or size_ms)
+    grouped = framed.groupBy(*keys, "window_start", "window_end").agg(*[c.alias(n) for n, c in measures.items()])
+    return _start_batches(grouped, checkpoint, table, available_now=available_now)
+
+
+def start_cumulate(
+    rows: DataFrame,
+    table: VersionedTable,
+    checkpoint: str,
+    *,
+    ts: str,
+    keys: list[str],
+    measure: str,
+    step_ms: int,
+    max_ms: int,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Cumulative windows as a stream: each row is added to every window end of its
+    period at or after it, and totals are upserted per (window end, keys)."""
+    micros = F.unix_micros(F.col(ts))
+    period = micros - F.pmod(micros, F.lit(max_ms * 1000))
+    first_end = micros - F.pmod(micros, F.lit(step_ms * 1000)) + F.lit(step_ms * 1000)
+    spread = rows.withColumns({"_period": period, "_end": F.explode(F.sequence(first_end, period + F.lit(max_ms * 1000), F.lit(step_ms * 1000)))})
+    grouped = spread.groupBy("_period", "_end", *keys).agg(F.sum(F.col(measure).cast("bigint")).alias(measure))
+    out = grouped.select(
+        F.timestamp_micros("_period").alias("window_start"), F.timestamp_micros("_end").alias("window_end"), *keys, measure
+    )
+    return _start_batches(out, checkpoint, table, available_now=available_now)
+
+
+def sales_stream(sales: DataFrame, copy_delay: str = "10 minutes") -> DataFrame:
+    """Goods orders with redelivered copies once (bounded state)."""
+    return _redelivered_once(sales, ["order_id"], "sale_ts", copy_delay)
+
+
+def start_count_windows(
+    lines: DataFrame,
+    out_path: str,
+    checkpoint: str,
+    *,
+    size: int,
+    slide: int,
+    full_only: bool = False,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Per key of valid key/value lines in seq order, every ``slide``-th line reduces
+    the last ``size`` values (``full_only``: only windows of exactly ``size``)."""
+    use_rocksdb_state(lines.sparkSession)
+    valid, _ = kv_split(lines)
+    windows = valid.select("seq", "key", F.col("value").cast("long").alias("value")).groupBy("key").transformWithStateInPandas(
+        statefulProcessor=CountWindows(size, slide, "seq", "value", "key", full_only),
+        outputStructType="key STRING, r LONG, first_seq LONG, last_seq LONG, total LONG, rows LONG",
+        outputMode="Append",
+        timeMode="None",
+    )
+    return _start(windows, checkpoint, fmt="parquet", path=out_path, available_now=available_now)
+
+
+def start_running_extremes(lines: DataFrame, out_path: str, checkpoint: str, *, available_now: bool = True) -> StreamingQuery:
+    """Per valid key/value line, its key's running total, extremes (with the rows
+    holding them) and first seq, from keyed state."""
+    use_rocksdb_state(lines.sparkSession)
+    valid, _ = kv_split(lines)
+    running = valid.select("seq", "key", F.col("value").cast("long").alias("value")).groupBy("key").transformWithStateInPandas(
+        statefulProcessor=RunningExtremes("seq", "value", "key"),
+        outputStructType="seq LONG, key STRING, total LONG, first_seq LONG, max_value LONG, max_seq LONG, min_value LONG, min_seq LONG",
+        outputMode="Append",
+        timeMode="None",
+    )
+    return _start(running, checkpoint, fmt="parquet", path=out_path, available_now=available_now)

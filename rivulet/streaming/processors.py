@@ -100,3 +100,70 @@ class TopNKeeper(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+class CountWindows(StatefulProcessor):
+    """Per key, count windows over rows in ``order``: on every ``slide``-th row, the
+    last ``size`` rows (fewer at the start) are reduced. With ``full_only`` a
+    window fires only once it holds ``size`` rows. State: the row count and the last
+    ``size - 1`` rows."""
+
+    def __init__(self, size: int, slide: int, order: str, value: str, key: str, full_only: bool = False):
+        self.size, self.slide, self.order, self.value, self.key, self.full_only = size, slide, order, value, key, full_only
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.count = handle.getValueState("count", "n LONG")
+        self.tail = handle.getListState("tail", "seq LONG, value LONG")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _batch(rows, [self.order])
+        n = self.count.get()[0] if self.count.exists() else 0
+        tail = list(self.tail.get()) if self.tail.exists() else []
+        out = []
+        for seq, value in zip(pdf[self.order].tolist(), pdf[self.value].tolist()):
+            n += 1
+            tail.append((int(seq), int(value)))
+            tail = tail[-self.size:]
+            if n % self.slide == 0 and (not self.full_only or len(tail) == self.size):
+                out.append((key[0], n, tail[0][0], tail[-1][0], sum(v for _, v in tail), len(tail)))
+        self.count.update((n,))
+        self.tail.put(tail[-(self.size - 1):] if self.size > 1 else [])
+        yield pd.DataFrame(out, columns=[self.key, "r", "first_seq", "last_seq", "total", "rows"])
+
+    def close(self) -> None:
+        pass
+
+
+class RunningExtremes(StatefulProcessor):
+    """Per key in ``order``: running total, minimum and maximum with the rows holding
+    them (the earliest row wins a tie) and the key's first row, emitted per row."""
+
+    def __init__(self, order: str, value: str, key: str):
+        self.order, self.value, self.key = order, value, key
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState(
+            "run", "total LONG, first_seq LONG, max_value LONG, max_seq LONG, min_value LONG, min_seq LONG"
+        )
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _batch(rows, [self.order])
+        st = list(self.state.get()) if self.state.exists() else None
+        out = []
+        for seq, value in zip(pdf[self.order].tolist(), pdf[self.value].tolist()):
+            seq, value = int(seq), int(value)
+            if st is None:
+                st = [value, seq, value, seq, value, seq]
+            else:
+                st[0] += value
+                if value > st[2]:
+                    st[2], st[3] = value, seq
+                if value < st[4]:
+                    st[4], st[5] = value, seq
+            out.append((seq, key[0], *st))
+        self.state.update(tuple(st))
+        cols = ["seq", self.key, "total", "first_seq", "max_value", "max_seq", "min_value", "min_seq"]
+        yield pd.DataFrame(out, columns=cols)
+
+    def close(self) -> None:
+        pass
