@@ -226,12 +226,12 @@ def current_rows(table: VersionedTable) -> DataFrame | None:
     return None if df is None else df.where(F.col("op") != "d").select("deptno", "dname", "loc")
 
 
-def goods_record_stream(feed: DataFrame, copy_delay: str = "10 minutes") -> tuple[DataFrame, DataFrame]:
-    """``(infos, prices)`` of a goods topic stream: valid records, redelivered copies
-    once; columns gid, payload, ts_ms, kpartition, koffset and ``event_time``."""
-    distinct = _redelivered_once(feed, ["topic", "kpartition", "koffset"], "ktime", copy_delay)
+def goods_record_stream(feed: DataFrame, delay: str = "2 hours") -> tuple[DataFrame, DataFrame]:
+    """``(infos, prices)`` of a goods topic stream: valid records with an event-time
+    watermark of ``delay``, redelivered copies once (a copy repeats its event time);
+    columns gid, payload, ts_ms, kpartition, koffset and ``event_time``."""
     rec = topic_fields(F.col("value"), ("gid", "payload"))
-    parsed = distinct.withColumn("_rec", rec).where(F.col("_rec").isNotNull()).select(
+    parsed = feed.withColumn("_rec", rec).where(F.col("_rec").isNotNull()).select(
         "topic",
         F.col("_rec.gid").alias("gid"),
         F.col("_rec.payload").alias("payload"),
@@ -240,14 +240,15 @@ def goods_record_stream(feed: DataFrame, copy_delay: str = "10 minutes") -> tupl
         "koffset",
         F.timestamp_millis(F.col("_rec.ts_ms")).alias("event_time"),
     )
+    distinct = _redelivered_once(parsed, ["topic", "kpartition", "koffset"], "event_time", delay)
     cols = ["gid", "payload", "ts_ms", "kpartition", "koffset", "event_time"]
     return (
-        parsed.where(F.col("topic") == "goodinfo").select(*cols),
-        parsed.where(F.col("topic") == "goodprice").select(*cols),
+        distinct.where(F.col("topic") == "goodinfo").select(*cols),
+        distinct.where(F.col("topic") == "goodprice").select(*cols),
     )
 
 
-def _sides(infos: DataFrame, prices: DataFrame, delay: str) -> tuple[DataFrame, DataFrame]:
+def _sides(infos: DataFrame, prices: DataFrame) -> tuple[DataFrame, DataFrame]:
     def named(df: DataFrame, side: str) -> DataFrame:
         return df.select(
             F.col("gid").alias(f"{side}_gid"),
@@ -256,7 +257,7 @@ def _sides(infos: DataFrame, prices: DataFrame, delay: str) -> tuple[DataFrame,
             F.col("koffset").alias(f"{side}_offset"),
             F.col("kpartition").alias(f"{side}_partition"),
             F.col("event_time").alias(f"{side}_time"),
-        ).withWatermark(f"{side}_time", delay)
+        )
 
     return named(infos, "info"), named(prices, "price")
 
@@ -277,8 +278,8 @@ def start_interval_join(
     """Stream-stream join of goods infos and prices of one good with
     ``info + lower <= price <= info + upper``. Watermarks on both sides bound the
     join state; rows later than ``delay`` are dropped by the watermark."""
-    infos, prices = goods_record_stream(feed)
-    i, p = _sides(infos, prices, delay)
+    infos, prices = goods_record_stream(feed, delay)
+    i, p = _sides(infos, prices)
     cond = (
         (F.col("info_gid") == F.col("price_gid"))
         & (F.col("price_time") >= F.col("info_time") + F.expr(f"INTERVAL {lower_ms} MILLISECONDS"))
@@ -300,8 +301,8 @@ def start_window_join(
 ) -> StreamingQuery:
     """Stream-stream join of goods infos and prices of one good in the same tumbling
     (or sliding) event-time window, once per shared window."""
-    infos, prices = goods_record_stream(feed)
-    i, p = _sides(infos, prices, delay)
+    infos, prices = goods_record_stream(feed, delay)
+    i, p = _sides(infos, prices)
     slide = f"{slide_ms or size_ms} milliseconds"
     i = i.withColumn("iw", F.window("info_time", f"{size_ms} milliseconds", slide))
     p = p.withColumn("pw", F.window("price_time", f"{size_ms} milliseconds", slide))
