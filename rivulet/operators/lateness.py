@@ -89,12 +89,14 @@ def lateness_status(
     lateness_ms: int,
     offset_ms: int = 0,
     events: DataFrame | None = None,
+    prior_max: Column | None = None,
 ) -> DataFrame:
     """Add ``window_start_ms``, ``window_end_ms`` and ``status`` (on_time, late, too_late).
 
     ``arrival`` lists the columns giving the arrival order (unique per row).
     ``events`` may supply the same rows before redelivered copies were removed,
-    which spares the lookup a deduplication.
+    which spares the lookup a deduplication. ``prior_max`` is the largest event time
+    of rows that arrived before all of ``df`` (a stream's earlier batches), if any.
     """
     start = floor_to(F.col(ts_ms), size_ms, offset_ms)
     end = start + F.lit(size_ms)
@@ -114,9 +116,10 @@ def lateness_status(
     )
     me = F.struct(*arrival)
     close, final = F.col("_late_close"), F.col("_late_final")
-    status = (
-        F.when(close.isNull() | (close > me), F.lit(ON_TIME))
-        .when(final.isNull() | (final > me), F.lit(LATE))
-        .otherwise(F.lit(TOO_LATE))
-    )
+    closed = close.isNotNull() & (close < me)
+    done = final.isNotNull() & (final < me)
+    if prior_max is not None:
+        closed = closed | F.coalesce(prior_max >= F.col("window_end_ms") + F.lit(delay_ms), F.lit(False))
+        done = done | F.coalesce(prior_max >= F.col("window_end_ms") + F.lit(delay_ms + lateness_ms), F.lit(False))
+    status = F.when(done, F.lit(TOO_LATE)).when(closed, F.lit(LATE)).otherwise(F.lit(ON_TIME))
     return looked.withColumn("status", status).drop("_late_close", "_late_final")

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from rivulet.functions.records import kv_split, topic_fields
 from rivulet.functions.text import java_split_tokens
 from rivulet.operators.changelog import change_key
+from rivulet.operators.lateness import lateness_status
 from rivulet.operators.windows import hop, tumble
 from rivulet.session import ship_package
 from rivulet.sinks.topics import upsert_records
@@ -413,3 +414,64 @@ def start_running_extremes(lines: DataFrame, out_path: str, checkpoint: str, *,
         timeMode="None",
     )
     return _start(running, checkpoint, fmt="parquet", path=out_path, available_now=available_now)
+
+
+class LatenessRouter:
+    """``foreachBatch`` handler that labels each chat record on_time, late or
+    too_late as it streams in (``lateness_status`` rule), carrying the largest event
+    time seen so far from batch to batch.
+
+    Each batch's labelled rows are written to ``<path>/rows/batch=<id>`` and the new
+    high-water mark to a versioned table under ``<path>/marks``; a retried batch
+    rewrites both from the mark of the batches before it, so results are exactly
+    once. Batches must follow arrival order (as an ordered feed delivers them).
+    """
+
+    def __init__(self, spark: SparkSession, path: str, *, size_ms: int, delay_ms: int, lateness_ms: int):
+        self.spark, self.path = spark, path.rstrip("/")
+        self.size_ms, self.delay_ms, self.lateness_ms = size_ms, delay_ms, lateness_ms
+        self.marks = VersionedTable(spark, f"{self.path}/marks", ["mark"], order="high")
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        prior = self.marks.read(before=batch_id)
+        high = None if prior is None else prior.first()["high"]
+        labelled = lateness_status(
+            batch,
+            ts_ms="ts_ms",
+            arrival=["ktime", "kpartition", "koffset"],
+            size_ms=self.size_ms,
+            delay_ms=self.delay_ms,
+            lateness_ms=self.lateness_ms,
+            prior_max=None if high is None else F.lit(high),
+        )
+        labelled.write.mode("overwrite").parquet(f"{self.path}/rows/batch={batch_id}")
+        top = batch.agg(F.max("ts_ms").alias("high")).first()["high"]
+        best = max(v for v in (high, top) if v is not None) if (high, top) != (None, None) else None
+        mark = self.spark.createDataFrame([(1, best)], "mark INT, high LONG")
+        self.marks.merge(mark, batch_id)
+
+    def rows(self) -> DataFrame:
+        """Every labelled record so far."""
+        return self.spark.read.parquet(f"{self.path}/rows")
+
+
+def start_lateness_routing(
+    feed: DataFrame,
+    router: LatenessRouter,
+    checkpoint: str,
+    *,
+    copy_delay: str = "10 minutes",
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Label chat records on_time / late / too_late as they stream in; window
+    contents and the side output of too-late rows follow from ``router.rows()``."""
+    distinct = _redelivered_once(feed, ["kpartition", "koffset"], "ktime", copy_delay)
+    rec = topic_fields(F.col("value"), ("uname", "msg"))
+    chat = distinct.withColumn("_rec", rec).where(F.col("_rec").isNotNull()).select(
+        "kpartition", "koffset", "ktime", F.col("_rec.uname").alias("uname"), F.col("_rec.msg").alias("msg"),
+        F.col("_rec.ts_ms").alias("ts_ms"),
+    )
+    writer = chat.writeStream.option("checkpointLocation", checkpoint).foreachBatch(router)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()

@@ -188,3 +188,14 @@ def test_versioned_table_retry_is_idempotent(spark):
     table.merge(update, 1)
     assert sorted(tuple(r) for r in table.read().collect()) == [("a", 5), ("b", 2)]
     assert table.read(before=1).where(F.col("k") == "a").first().v == 1
+
+
+def test_lateness_routing_stream_equals_batch(spark, small):
+    replay = Replay(spark, os.path.join(small, "chat_feed.parquet"), "ktime", parts=6)
+    router = jobs.LatenessRouter(spark, replay.path("late"), size_ms=10_000, delay_ms=1_000, lateness_ms=5_000)
+    run_in_two_parts(
+        replay,
+        lambda: jobs.start_lateness_routing(jobs.read_stream(spark, replay.src, replay.schema, 1), router, replay.path("ck")),
+    )
+    got = router.rows().select("kpartition", "koffset", "uname", "ts_ms", F.timestamp_millis("window_end_ms").alias("window_end"), "status")
+    same_rows(got, chat.chat_lateness_status(spark, small))
