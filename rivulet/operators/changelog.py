@@ -66,3 +66,11 @@ def retraction_log(changes: DataFrame, fields: list[str] = IMAGE_FIELDS) -> Data
         F.lit("-D").alias("op"), "pos", *[F.col("before")[f].alias(f) for f in fields]
     )
     return ins.unionByName(ub).unionByName(ua).unionByName(de)
+
+
+def materialize(log: DataFrame, fields: list[str], op: str = "op") -> DataFrame:
+    """The rows a changelog leaves: per distinct row value, inserts (``+I``, ``+U``)
+    minus deletions (``-D``, ``-U``), repeated that many times when positive."""
+    sign = F.when(F.col(op).isin("+I", "+U"), F.lit(1)).otherwise(F.lit(-1))
+    counts = log.groupBy(*fields).agg(F.sum(sign).alias("_n")).where(F.col("_n") > 0)
+    return counts.withColumn("_i", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int")))).select(*fields)

@@ -22,7 +22,14 @@ from rivulet.operators.windows import hop, tumble
 from rivulet.session import ship_package
 from rivulet.sinks.topics import upsert_records
 from rivulet.sinks.upsert import VersionedTable
-from rivulet.streaming.processors import CountWindows, ExpiringCounter, RunningCounter, RunningExtremes, TopNKeeper
+from rivulet.streaming.processors import (
+    CountWindows,
+    ExpiringCounter,
+    JoinChangelog,
+    RunningCounter,
+    RunningExtremes,
+    TopNKeeper,
+)
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -475,3 +482,36 @@ def start_lateness_routing(
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+def start_join_changelog(
+    left: DataFrame,
+    right: DataFrame,
+    *,
+    left_key: str,
+    right_key: str,
+    how: str,
+    out_path: str,
+    checkpoint: str,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Stream-stream equi-join without a time bound, written as a changelog of ``+I``
+    and ``-D`` rows: a padded row of an outer join is withdrawn when its partner
+    arrives. ``rivulet.operators.changelog.materialize`` turns the changelog into
+    the current join. Values travel as strings in the state; callers cast back."""
+    use_rocksdb_state(left.sparkSession)
+    lcols, rcols = left.columns, right.columns
+    tagged = left.select(
+        F.col(left_key).alias("join_key"), F.lit(0).alias("join_side"),
+        *[F.col(c).cast("string").alias(c) for c in lcols], *[F.lit(None).cast("string").alias(c) for c in rcols],
+    ).unionByName(
+        right.select(
+            F.col(right_key).alias("join_key"), F.lit(1).alias("join_side"),
+            *[F.lit(None).cast("string").alias(c) for c in lcols], *[F.col(c).cast("string").alias(c) for c in rcols],
+        )
+    )
+    schema = ", ".join(["op STRING", *[f"{c} STRING" for c in [*lcols, *rcols]]])
+    log = tagged.groupBy("join_key").transformWithStateInPandas(
+        statefulProcessor=JoinChangelog(how, lcols, rcols), outputStructType=schema, outputMode="Append", timeMode="None"
+    )
+    return _start(log, checkpoint, fmt="parquet", path=out_path, available_now=available_now)

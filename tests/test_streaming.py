@@ -199,3 +199,40 @@ def test_lateness_routing_stream_equals_batch(spark, small):
     )
     got = router.rows().select("kpartition", "koffset", "uname", "ts_ms", F.timestamp_millis("window_end_ms").alias("window_end"), "status")
     same_rows(got, chat.chat_lateness_status(spark, small))
+
+
+@pytest.mark.parametrize("how", ["left", "full", "right", "inner"])
+def test_outer_join_changelog_materializes_to_the_join(spark, small, how):
+    from rivulet.operators.changelog import materialize
+    from rivulet.plans import staff
+
+    staff_rows = Replay(spark, os.path.join(small, "staff.parquet"), "empno", parts=2)
+    dept_rows = Replay(spark, os.path.join(small, "depts.parquet"), "deptno", parts=2)
+    out, ck = staff_rows.path("log"), staff_rows.path("ck")
+
+    def start():
+        left = jobs.read_stream(spark, staff_rows.src, staff_rows.schema).select(
+            "empno", "ename", F.col("deptno").alias("s_deptno")
+        )
+        right = jobs.read_stream(spark, dept_rows.src, dept_rows.schema).select(
+            F.col("deptno").alias("d_deptno"), "dname", "loc"
+        )
+        return jobs.start_join_changelog(
+            left, right, left_key="s_deptno", right_key="d_deptno", how=how, out_path=out, checkpoint=ck
+        )
+
+    # Departments arrive after the employees that point to them, so padded rows are withdrawn.
+    for s_count, d_count in ((1, 0), (1, 2)):
+        staff_rows.send(s_count)
+        dept_rows.send(d_count)
+        q = start()
+        q.awaitTermination(180)
+        q.stop()
+        assert q.exception() is None
+    log = spark.read.parquet(out)
+    assert log.where("op = '-D'").count() > 0 or how in ("inner", "right")
+    cols = ["empno", "ename", "s_deptno", "d_deptno", "dname", "loc"]
+    got = materialize(log, cols).select(
+        F.col("empno").cast("bigint"), "ename", F.col("s_deptno").cast("bigint"), F.col("d_deptno").cast("bigint"), "dname", "loc"
+    )
+    same_rows(got, staff.staff_dept_join(spark, small, how))
