@@ -25,10 +25,12 @@ from rivulet.sinks.upsert import VersionedTable
 from rivulet.streaming.processors import (
     CountWindows,
     ExpiringCounter,
+    FirstSeen,
     JoinChangelog,
     RunningCounter,
     RunningExtremes,
     TopNKeeper,
+    TopTwoTrace,
 )
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -502,11 +504,11 @@ def start_join_changelog(
     use_rocksdb_state(left.sparkSession)
     lcols, rcols = left.columns, right.columns
     tagged = left.select(
-        F.col(left_key).alias("join_key"), F.lit(0).alias("join_side"),
+        F.col(left_key).cast("string").alias("join_key"), F.lit(0).alias("join_side"),
         *[F.col(c).cast("string").alias(c) for c in lcols], *[F.lit(None).cast("string").alias(c) for c in rcols],
     ).unionByName(
         right.select(
-            F.col(right_key).alias("join_key"), F.lit(1).alias("join_side"),
+            F.col(right_key).cast("string").alias("join_key"), F.lit(1).alias("join_side"),
             *[F.lit(None).cast("string").alias(c) for c in lcols], *[F.col(c).cast("string").alias(c) for c in rcols],
         )
     )
@@ -515,3 +517,53 @@ def start_join_changelog(
         statefulProcessor=JoinChangelog(how, lcols, rcols), outputStructType=schema, outputMode="Append", timeMode="None"
     )
     return _start(log, checkpoint, fmt="parquet", path=out_path, available_now=available_now)
+
+
+def start_pv_uv(hits: DataFrame, table: VersionedTable, checkpoint: str, *, available_now: bool = True) -> StreamingQuery:
+    """Page views and exact unique visitors of an access-log stream. A per-visitor
+    state marks first visits, and a global sum of views and first visits is
+    upserted after every batch (the state grows with the visitors, exactly as an
+    exact distinct count must)."""
+    use_rocksdb_state(hits.sparkSession)
+    visitors = hits.select(F.col("uid").cast("string").alias("visitor"), "url")
+    per_visitor = visitors.groupBy("visitor").transformWithStateInPandas(
+        statefulProcessor=FirstSeen(),
+        outputStructType="views LONG, new_visitors LONG",
+        outputMode="Append",
+        timeMode="None",
+    )
+    totals = per_visitor.groupBy().agg(F.sum("views").alias("pv"), F.sum("new_visitors").alias("uv"))
+    return _start_batches(totals.withColumn("all", F.lit(1)), checkpoint, table, mode="complete", available_now=available_now)
+
+
+def start_changelog_bag(changes: DataFrame, table: VersionedTable, checkpoint: str, *, fields: list[str] | None = None, available_now: bool = True) -> StreamingQuery:
+    """Insert and retraction rows applied to a table without a key: signed counts per
+    row value, upserted after every batch (``materialize_counts`` gives the rows)."""
+    fields = fields or ["deptno", "dname", "loc"]
+    plus = changes.where(F.col("op").isin("r", "c", "u")).select(*[F.col("after")[f].alias(f) for f in fields], F.lit(1).alias("w"))
+    minus = changes.where(F.col("op").isin("u", "d")).select(*[F.col("before")[f].alias(f) for f in fields], F.lit(-1).alias("w"))
+    counts = plus.unionByName(minus).groupBy(*fields).agg(F.sum("w").alias("n"))
+    return _start_batches(counts, checkpoint, table, available_now=available_now)
+
+
+def materialize_counts(table: VersionedTable, fields: list[str]) -> DataFrame | None:
+    """Rows of a signed-count table: each row value repeated its count times when positive."""
+    df = table.read()
+    if df is None:
+        return None
+    kept = df.where(F.col("n") > 0)
+    return kept.withColumn("_i", F.explode(F.sequence(F.lit(1), F.col("n").cast("int")))).select(*fields)
+
+
+def start_top_two_trace(sales: DataFrame, out_path: str, checkpoint: str, *, available_now: bool = True) -> StreamingQuery:
+    """Per goods type in order_id order, the running two highest prices, emitted when
+    they change. Orders must reach the stream in order_id order per type."""
+    use_rocksdb_state(sales.sparkSession)
+    priced = sales_stream(sales).where(F.col("gtype").isNotNull() & F.col("price").isNotNull())
+    trace = priced.select("gtype", F.col("order_id").cast("long"), F.col("price").cast("long")).groupBy("gtype").transformWithStateInPandas(
+        statefulProcessor=TopTwoTrace("order_id", "price", "gtype"),
+        outputStructType="gtype INT, order_id LONG, first LONG, second LONG",
+        outputMode="Append",
+        timeMode="None",
+    )
+    return _start(trace, checkpoint, fmt="parquet", path=out_path, available_now=available_now)

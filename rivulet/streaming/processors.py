@@ -223,3 +223,56 @@ class JoinChangelog(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+class FirstSeen(StatefulProcessor):
+    """Per visitor: the batch's views and whether the visitor is new (never seen in
+    an earlier batch). A null visitor counts views but never as a new visitor.
+    Group by the visitor as a string: a nullable integer key reaches pandas as a
+    float, which would misplace state."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.seen = handle.getValueState("seen", "seen BOOLEAN")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        views = sum(int(pdf["url"].notna().sum()) for pdf in rows)
+        new = 0
+        if key[0] is not None and not self.seen.exists():
+            self.seen.update((True,))
+            new = 1
+        yield pd.DataFrame({"views": [views], "new_visitors": [new]})
+
+    def close(self) -> None:
+        pass
+
+
+class TopTwoTrace(StatefulProcessor):
+    """Per key in ``order``: the two largest values so far, emitted on every row
+    where the pair changes (a repeated maximum fills both places)."""
+
+    def __init__(self, order: str, value: str, key: str):
+        self.order, self.value, self.key = order, value, key
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.pair = handle.getValueState("pair", "first LONG, second LONG, n LONG")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _batch(rows, [self.order])
+        first, second, n = self.pair.get() if self.pair.exists() else (None, None, 0)
+        out = []
+        for order, value in zip(pdf[self.order].tolist(), pdf[self.value].tolist()):
+            value = int(value)
+            if first is None or value > first:
+                first, second = value, first
+            elif second is None or value > second:
+                second = value
+            else:
+                n += 1
+                continue
+            n += 1
+            out.append((key[0], int(order), first, second))
+        self.pair.update((first, second, n))
+        yield pd.DataFrame(out, columns=[self.key, self.order, "first", "second"])
+
+    def close(self) -> None:
+        pass

@@ -137,3 +137,35 @@ def test_stream_running_extremes_equal_batch(spark, small):
     arg = out.select("seq", "key", "max_seq", F.col("max_value").cast("int"), "min_seq", F.col("min_value").cast("int"))
     same_rows(arg, kv.running_arg_extreme(spark, small))
     same_rows(out.select("seq", "key", "total"), kv.running_sum_job(spark, small))
+
+
+def test_stream_pv_uv_equals_batch(spark, small):
+    replay = Replay(spark, os.path.join(small, "page_hits.parquet"), "hit_ts")
+    table = VersionedTable(spark, replay.path("t"), ["all"])
+    run_in_two_parts(replay, lambda: jobs.start_pv_uv(jobs.read_stream(spark, replay.src, replay.schema, 1), table, replay.path("ck")))
+    same_rows(table.read().select("pv", "uv"), shop.pv_uv(spark, small))
+
+
+def test_stream_changelog_bag_equals_batch(spark, small):
+    from rivulet.plans import depts
+
+    replay = Replay(spark, os.path.join(small, "dept_changes.parquet"), "pos")
+    table = VersionedTable(spark, replay.path("t"), ["deptno", "dname", "loc"])
+
+    def start():
+        changes = jobs.read_stream(spark, replay.src, replay.schema, 1).dropDuplicates(["pos"])
+        return jobs.start_changelog_bag(changes, table, replay.path("ck"))
+
+    run_in_two_parts(replay, start)
+    same_rows(jobs.materialize_counts(table, ["deptno", "dname", "loc"]), depts.dept_changelog_bag(spark, small))
+
+
+def test_stream_top_two_trace_equals_batch(spark, small):
+    replay = sales_replay(spark, small)
+    run_in_two_parts(
+        replay, lambda: jobs.start_top_two_trace(jobs.read_stream(spark, replay.src, replay.schema, 1), replay.path("out"), replay.path("ck"))
+    )
+    got = spark.read.parquet(replay.path("out")).select(
+        "gtype", "order_id", F.col("first").cast("int"), F.col("second").cast("int")
+    )
+    same_rows(got, sales.top_two_trace(spark, small))
