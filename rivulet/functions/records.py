@@ -6,8 +6,8 @@ Three record shapes arrive as text:
 * key/value socket lines ``k:v``, ``k,v`` or ``{"key":..,"value":..,"createTime":..}``.
 
 Every parser is a column expression, so it runs inside whole-stage code generation
-and a bad record becomes a null, never an exception. Callers split valid rows from
-rejects with the returned ``valid`` flag.
+and a bad record becomes a null, never an exception; callers split valid rows from
+rejects on that null.
 """
 
 from __future__ import annotations
@@ -83,6 +83,12 @@ def _kv_struct(raw: Column) -> Column:
     )
 
 
+def parse_json(text: Column, schema: str) -> Column:
+    """A JSON object string as a struct of the declared ``schema`` (null fields and
+    unparsable text give nulls)."""
+    return F.from_json(text, schema)
+
+
 def distinct_records(df: DataFrame, keys: list[str]) -> DataFrame:
     """Drop redelivered copies: rows equal in ``keys`` (the record identity) are one
     record.

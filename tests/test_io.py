@@ -119,3 +119,15 @@ def test_upsert_records_have_csv_key_and_json_value(spark):
     row = upsert_records(df, ["deptno"], ["deptno", "sumsale"]).first()
     assert (row.key, row.value) == ("20", '{"deptno":20,"sumsale":7}')
     assert json_records(df, ["deptno"]).first().value == '{"deptno":20}'
+
+
+def test_lines_with_file_metadata_and_literal_rows(spark, folder):
+    from rivulet.functions.records import parse_json
+    from rivulet.sources.files import from_values
+
+    write_text(folder, ["x", "y"])
+    rows = read_lines(spark, folder, with_file=True).collect()
+    assert sorted(r.value for r in rows) == ["x", "y"] and all(r.file_path.endswith("part-0.txt") for r in rows)
+    df = from_values(spark, [('{"a": 1, "b": "t"}',), ("bad",)], "s string")
+    got = [r.j for r in df.select(parse_json(F.col("s"), "a INT, b STRING").alias("j")).collect()]
+    assert got[0].a == 1 and got[0].b == "t" and got[1].a is None
