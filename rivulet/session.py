@@ -40,3 +40,26 @@ def ship_package(spark: SparkSession) -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(rivulet)
+
+
+# Settings for large inputs: adaptive re-planning, skew splitting, task-sized
+# partitions and a bounded broadcast size. Values are starting points per cluster.
+SCALE_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256MB",
+    "spark.sql.files.maxPartitionBytes": "256MB",
+    "spark.sql.autoBroadcastJoinThreshold": "64MB",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def use_scale_settings(spark: SparkSession, overrides: dict[str, str] | None = None) -> None:
+    """Apply ``SCALE_SETTINGS`` (and ``overrides``) where the session has not set them."""
+    wanted = {**SCALE_SETTINGS, **(overrides or {})}
+    for key, value in wanted.items():
+        if overrides and key in overrides:
+            spark.conf.set(key, value)
+        elif spark.conf.get(key, None) in (None, ""):
+            spark.conf.set(key, value)

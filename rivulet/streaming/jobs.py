@@ -442,6 +442,13 @@ class LatenessRouter:
         self.marks = VersionedTable(spark, f"{self.path}/marks", ["mark"], order="high")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            self._label(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _label(self, batch: DataFrame, batch_id: int) -> None:
         prior = self.marks.read(before=batch_id)
         high = None if prior is None else prior.first()["high"]
         labelled = lateness_status(
