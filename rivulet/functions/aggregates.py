@@ -1,6 +1,6 @@
 """User-defined aggregates that merge.
 
-A ``MergeableAggregate`` is the create / add / merge / result contract of a user
+A ``MergeableAggregate`` is the create / add / merge / result protocol of a user
 aggregate, written with built-in aggregates as its accumulators: Spark computes
 them partially on each task and merges the partial states, so a group as large as
 most of the data never lands in one task. The result is a column expression over

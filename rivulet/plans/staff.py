@@ -1,6 +1,6 @@
 """Jobs over employees and departments: joins, filtered aggregates and grouping sets.
 
-``depts`` is a small reference table; Spark's planner (with adaptive execution)
+``depts`` is a small lookup table; Spark's planner (with adaptive execution)
 broadcasts it after checking its size, and falls back to a shuffled join when it
 is not small.
 """
