@@ -327,3 +327,23 @@ def test_partition_sizes_show_every_row(spark):
 
     df = spark.range(100).repartition(4)
     assert sum(r.rows for r in partition_sizes(df).collect()) == 100
+
+
+def test_registered_sql_aggregate_matches_column_form(spark):
+    from rivulet.plans.sales import register_weighted_avg
+
+    register_weighted_avg(spark, "weighted_avg_check")
+    df = spark.createDataFrame([("x", 10, 100), ("x", 30, 200), ("z", 0, 50), ("z", 0, 70)], "g string, w int, p int")
+    df.createOrReplaceTempView("weighted_rows")
+    by_sql = {r.g: r.v for r in spark.sql("SELECT g, weighted_avg_check(w, p) AS v FROM weighted_rows GROUP BY g").collect()}
+    by_column = {r.g: r.wavg for r in df.groupBy("g").agg(weighted_avg(F.col("w"), F.col("p"))).collect()}
+    assert by_sql == by_column == {"x": 175.0, "z": 0.0}
+
+
+def test_scale_settings_keep_what_the_session_set(spark):
+    from rivulet.session import use_scale_settings
+
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "128MB")
+    use_scale_settings(spark)
+    assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "128MB"
+    assert spark.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
