@@ -164,3 +164,29 @@ def row_numbers(
 ) -> DataFrame:
     """Number rows 1, 2, ... within ``keys`` in ``order``, skew-safe (see ``prefix_scan``)."""
     return prefix_scan(df, {name: running_count()}, order=order, block=block, keys=keys)
+
+
+def balanced_blocks(
+    df: DataFrame,
+    value: Column,
+    blocks: int,
+    name: str = "_balanced_block",
+    error: float = 0.001,
+    sample: DataFrame | None = None,
+) -> DataFrame:
+    """Add ``name``: a block number that never decreases with ``value`` and splits
+    the rows into about ``blocks`` blocks of similar size, however bursty ``value``
+    is (approximate quantiles as boundaries, assigned by binary search in the JVM).
+
+    The boundaries come from ``sample`` (default ``df``), any frame on which
+    ``value`` can be computed, such as the raw input before deduplication; only the
+    ``blocks - 1`` boundaries reach the driver."""
+    from pyspark.ml.feature import Bucketizer
+
+    source = (df if sample is None else sample).select(value.cast("double").alias("_bb_value"))
+    probs = [i / blocks for i in range(1, blocks)]
+    cuts = sorted(set(source.approxQuantile("_bb_value", probs, error))) if blocks > 1 else []
+    splits = [float("-inf"), *cuts, float("inf")]
+    staged = df.withColumn("_bb_value", value.cast("double"))
+    bucketed = Bucketizer(splits=splits, inputCol="_bb_value", outputCol="_bb_block", handleInvalid="keep").transform(staged)
+    return bucketed.withColumn(name, F.col("_bb_block").cast("bigint")).drop("_bb_value", "_bb_block")

@@ -17,7 +17,15 @@ from rivulet.functions.records import chat_records, chat_split
 from rivulet.functions.text import java_split_tokens
 from rivulet.operators.lateness import LATE, ON_TIME, TOO_LATE, first_arrival_at_or_after, lateness_status
 from rivulet.operators.ranking import top_n
-from rivulet.operators.scan import prefix_scan, previous_value, row_numbers, running_count, running_max, time_blocks
+from rivulet.operators.scan import (
+    balanced_blocks,
+    prefix_scan,
+    previous_value,
+    row_numbers,
+    running_count,
+    running_max,
+    time_blocks,
+)
 from rivulet.operators.windows import tumble
 from rivulet.sinks.jdbc import record_id
 from rivulet.sinks.topics import value_records
@@ -27,6 +35,8 @@ ARRIVAL = ["ktime", "kpartition", "koffset"]
 # Arrival-time blocks for running values in arrival order; lower it as the feed's
 # rate grows so that one block stays a modest task.
 ARRIVAL_BLOCK_MS = 1000
+# Blocks of similar row counts for running values over the whole arrival order.
+ARRIVAL_BLOCKS = 64
 
 
 def _chat(spark: SparkSession, folder: str) -> DataFrame:
@@ -211,16 +221,20 @@ FROM tok
 """
 
 
-def chat_event_lag(spark: SparkSession, folder: str, block_ms: int = ARRIVAL_BLOCK_MS) -> DataFrame:
-    """Per record, the progress marker (last and largest earlier timestamp, less 3,001 ms)."""
-    chat = _chat(spark, folder)
+def chat_event_lag(spark: SparkSession, folder: str, blocks: int = ARRIVAL_BLOCKS) -> DataFrame:
+    """Per record, the progress marker (last and largest earlier timestamp, less 3,001 ms).
+
+    A running value over the global arrival order: the rows are cut into ``blocks``
+    arrival ranges of similar size (bursts included), each scanned in its own task."""
+    feed = read_table(spark, folder, "chat_feed")
+    chat = balanced_blocks(_chat(spark, folder), F.unix_micros("ktime"), blocks, sample=feed)
     scanned = prefix_scan(
         chat,
         {"prev_ts": previous_value(F.col("ts_ms")), "max_before": running_max(F.col("ts_ms"))},
         order=ARRIVAL,
-        block=time_blocks("ktime", block_ms),
+        block=F.col("_balanced_block"),
         inclusive=False,
-    )
+    ).drop("_balanced_block")
     max_mark = F.col("max_before") - F.lit(3001)
     return scanned.select(
         "kpartition",
