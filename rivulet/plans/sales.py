@@ -16,11 +16,12 @@ from rivulet.functions.aggregates import register_sql_aggregate, weighted_avg, w
 from rivulet.functions.records import sales_records
 from rivulet.operators.counts import count_sliding, number_rows
 from rivulet.operators.ranking import running_top_two, top_n
-from rivulet.operators.scan import seq_blocks, time_blocks
+from rivulet.operators.scan import balanced_blocks, seq_blocks
 from rivulet.operators.windows import cumulate_sums, hop, tumble
 from rivulet.sources.tables import read_table
 
-TIME_BLOCK_MS = 60_000
+# Blocks of similar row counts for per-type running values in sale-time order.
+SALE_BLOCKS = 64
 ORDER_BLOCK = 1 << 20
 
 
@@ -101,12 +102,16 @@ def goods_window_totals(spark: SparkSession, folder: str) -> DataFrame:
 GOODS_WINDOW_TOTALS_SQL = _window_sql(5000, 5000, "", "sum(qty) AS units, count(DISTINCT order_id) AS orders")
 
 
-def moving_avg_rows(spark: SparkSession, folder: str, block_ms: int = TIME_BLOCK_MS) -> DataFrame:
+def moving_avg_rows(spark: SparkSession, folder: str, blocks: int = SALE_BLOCKS) -> DataFrame:
     """Per goods type, the mean price of each sale and the two before it by
-    (sale_ts, order_id): rows are numbered per type, then each row joins the
+    (sale_ts, order_id): rows are numbered per type (in time blocks of similar
+    size, so neither a hot type nor a burst is one task), then each row joins the
     windows ending at it and at the next two row numbers."""
-    sales = _sales(spark, folder).where(F.col("gtype").isNotNull())
-    numbered = number_rows(sales, ["gtype"], ["sale_ts", "order_id"], time_blocks("sale_ts", block_ms))
+    raw = read_table(spark, folder, "goods_sales")
+    sales = balanced_blocks(
+        _sales(spark, folder).where(F.col("gtype").isNotNull()), F.unix_micros("sale_ts"), blocks, sample=raw
+    )
+    numbered = number_rows(sales, ["gtype"], ["sale_ts", "order_id"], F.col("_balanced_block")).drop("_balanced_block")
     this = F.col("rn") == F.col("r")
     windows = count_sliding(
         numbered,

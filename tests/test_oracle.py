@@ -112,7 +112,7 @@ SMALL_BLOCKS = [
     (lambda s, p: kv.count_slide(s, p, block=37), kv.COUNT_SLIDE_SQL),
     (lambda s, p: kv.every_n_last_m(s, p, block=37), kv.EVERY_N_LAST_M_SQL),
     (lambda s, p: kv.count_window_all(s, p, block=37), kv.COUNT_WINDOW_ALL_SQL),
-    (lambda s, p: sales.moving_avg_rows(s, p, block_ms=11_000), sales.MOVING_AVG_ROWS_SQL),
+    (lambda s, p: sales.moving_avg_rows(s, p, blocks=113), sales.MOVING_AVG_ROWS_SQL),
     (lambda s, p: sales.top_two_trace(s, p, block=29), sales.TOP_TWO_TRACE_SQL),
 ]
 
