@@ -166,13 +166,18 @@ def row_numbers(
     return prefix_scan(df, {name: running_count()}, order=order, block=block, keys=keys)
 
 
+# Rows per block when the number of blocks is sized from the data.
+ROWS_PER_BLOCK = 1 << 20
+
+
 def balanced_blocks(
     df: DataFrame,
     value: Column,
-    blocks: int,
+    blocks: int | None = None,
     name: str = "_balanced_block",
     error: float = 0.001,
     sample: DataFrame | None = None,
+    rows_per_block: int = ROWS_PER_BLOCK,
 ) -> DataFrame:
     """Add ``name``: a block number that never decreases with ``value`` and splits
     the rows into about ``blocks`` blocks of similar size, however bursty ``value``
@@ -180,12 +185,17 @@ def balanced_blocks(
 
     The boundaries come from ``sample`` (default ``df``), any frame on which
     ``value`` can be computed, such as the raw input before deduplication; only the
-    ``blocks - 1`` boundaries reach the driver."""
+    ``blocks - 1`` boundaries reach the driver. Without ``blocks``, the sample's
+    row count decides: one block per ``rows_per_block`` rows."""
     from pyspark.ml.feature import Bucketizer
 
     source = (df if sample is None else sample).select(value.cast("double").alias("_bb_value"))
+    if blocks is None:
+        blocks = max(1, -(-source.count() // rows_per_block))
     probs = [i / blocks for i in range(1, blocks)]
     cuts = sorted(set(source.approxQuantile("_bb_value", probs, error))) if blocks > 1 else []
+    if not cuts:
+        return df.withColumn(name, F.lit(0).cast("bigint"))
     splits = [float("-inf"), *cuts, float("inf")]
     staged = df.withColumn("_bb_value", value.cast("double"))
     bucketed = Bucketizer(splits=splits, inputCol="_bb_value", outputCol="_bb_block", handleInvalid="keep").transform(staged)

@@ -35,8 +35,9 @@ ARRIVAL = ["ktime", "kpartition", "koffset"]
 # Arrival-time blocks for running values in arrival order; lower it as the feed's
 # rate grows so that one block stays a modest task.
 ARRIVAL_BLOCK_MS = 1000
-# Blocks of similar row counts for running values over the whole arrival order.
-ARRIVAL_BLOCKS = 64
+# Blocks of similar row counts for running values over the whole arrival order
+# (None: one per million rows of the feed).
+ARRIVAL_BLOCKS = None
 
 
 def _chat(spark: SparkSession, folder: str) -> DataFrame:
@@ -221,7 +222,7 @@ FROM tok
 """
 
 
-def chat_event_lag(spark: SparkSession, folder: str, blocks: int = ARRIVAL_BLOCKS) -> DataFrame:
+def chat_event_lag(spark: SparkSession, folder: str, blocks: int | None = ARRIVAL_BLOCKS) -> DataFrame:
     """Per record, the progress marker (last and largest earlier timestamp, less 3,001 ms).
 
     A running value over the global arrival order: the rows are cut into ``blocks``

@@ -9,7 +9,7 @@ bucket with a halo, and running top-two uses the blocked scans.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.aggregates import register_sql_aggregate, weighted_avg, weighted_avg_pandas
@@ -17,11 +17,12 @@ from rivulet.functions.records import sales_records
 from rivulet.operators.counts import count_sliding, number_rows
 from rivulet.operators.ranking import running_top_two, top_n
 from rivulet.operators.scan import balanced_blocks, seq_blocks
-from rivulet.operators.windows import cumulate_sums, hop, tumble
+from rivulet.operators.windows import cumulate_sums, hop, range_mean, tumble
 from rivulet.sources.tables import read_table
 
-# Blocks of similar row counts for per-type running values in sale-time order.
-SALE_BLOCKS = 64
+# Blocks of similar row counts for per-type running values in sale-time order
+# (None: one per million rows of the table).
+SALE_BLOCKS = None
 ORDER_BLOCK = 1 << 20
 
 
@@ -102,7 +103,7 @@ def goods_window_totals(spark: SparkSession, folder: str) -> DataFrame:
 GOODS_WINDOW_TOTALS_SQL = _window_sql(5000, 5000, "", "sum(qty) AS units, count(DISTINCT order_id) AS orders")
 
 
-def moving_avg_rows(spark: SparkSession, folder: str, blocks: int = SALE_BLOCKS) -> DataFrame:
+def moving_avg_rows(spark: SparkSession, folder: str, blocks: int | None = SALE_BLOCKS) -> DataFrame:
     """Per goods type, the mean price of each sale and the two before it by
     (sale_ts, order_id): rows are numbered per type (in time blocks of similar
     size, so neither a hot type nor a burst is one task), then each row joins the
@@ -135,20 +136,13 @@ FROM s WHERE gtype IS NOT NULL
 """
 
 
-def moving_avg_range(spark: SparkSession, folder: str, range_ms: int = 10_000) -> DataFrame:
+def moving_avg_range(spark: SparkSession, folder: str, range_ms: int = 10_000, blocks: int | None = SALE_BLOCKS) -> DataFrame:
     """Per goods type, the mean price over the ``range_ms`` up to each sale, peers
-    included. Rows are bucketed by time; each bucket also receives the previous
-    bucket's rows as a read-only halo, so every frame lies inside one bucket."""
+    included (see ``rivulet.operators.windows.range_mean``)."""
+    raw = read_table(spark, folder, "goods_sales")
     sales = _sales(spark, folder).where(F.col("gtype").isNotNull())
-    us = F.unix_micros("sale_ts")
-    width = range_ms * 1000
-    bucket = us - F.pmod(us, F.lit(width))
-    own = sales.withColumns({"_bucket": bucket, "_halo": F.lit(False)})
-    halo = sales.withColumns({"_bucket": bucket + F.lit(width), "_halo": F.lit(True)})
-    framed = own.unionByName(halo).withColumn("_us", us)
-    frame = Window.partitionBy("gtype", "_bucket").orderBy("_us").rangeBetween(-width, 0)
-    averaged = framed.withColumn("avg10", F.avg("price").over(frame))
-    return averaged.where(~F.col("_halo")).select("order_id", "gtype", "sale_ts", "price", "avg10")
+    out = range_mean(sales, key="gtype", ts="sale_ts", value="price", range_ms=range_ms, out="avg10", blocks=blocks, sample=raw)
+    return out.select("order_id", "gtype", "sale_ts", "price", "avg10")
 
 
 MOVING_AVG_RANGE_SQL = SALES_SQL + """

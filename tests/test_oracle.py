@@ -114,6 +114,8 @@ SMALL_BLOCKS = [
     (lambda s, p: kv.count_window_all(s, p, block=37), kv.COUNT_WINDOW_ALL_SQL),
     (lambda s, p: sales.moving_avg_rows(s, p, blocks=113), sales.MOVING_AVG_ROWS_SQL),
     (lambda s, p: sales.top_two_trace(s, p, block=29), sales.TOP_TWO_TRACE_SQL),
+    (lambda s, p: sales.moving_avg_range(s, p, blocks=37), sales.MOVING_AVG_RANGE_SQL),
+    (lambda s, p: chat.chat_event_lag(s, p, blocks=1), chat.CHAT_EVENT_LAG_SQL),
 ]
 
 
