@@ -195,7 +195,9 @@ def balanced_blocks(
     probs = [i / blocks for i in range(1, blocks)]
     cuts = sorted(set(source.approxQuantile("_bb_value", probs, error))) if blocks > 1 else []
     if not cuts:
-        return df.withColumn(name, F.lit(0).cast("bigint"))
+        # One block. Derived from the value rather than a literal, so the scan's
+        # block join stays an equi-join instead of being folded into a cross join.
+        return df.withColumn(name, F.floor(value.cast("double") * F.lit(0.0)).cast("bigint"))
     splits = [float("-inf"), *cuts, float("inf")]
     staged = df.withColumn("_bb_value", value.cast("double"))
     bucketed = Bucketizer(splits=splits, inputCol="_bb_value", outputCol="_bb_block", handleInvalid="keep").transform(staged)

@@ -201,15 +201,17 @@ CHAT_TOKENS_SQL = CHAT_RECORDS_SQL + """
 WORD_COUNT_SQL = CHAT_TOKENS_SQL + "SELECT word, count(*) AS cnt FROM tok GROUP BY word"
 
 
-def running_word_count(spark: SparkSession, folder: str, block_ms: int = ARRIVAL_BLOCK_MS) -> DataFrame:
-    """Per word occurrence in arrival order, the word's count so far."""
-    toks = _tokens(_chat(spark, folder))
+def running_word_count(spark: SparkSession, folder: str, blocks: int | None = ARRIVAL_BLOCKS) -> DataFrame:
+    """Per word occurrence in arrival order, the word's count so far (a frequent word
+    is counted in arrival blocks of similar size, so it never lands in one task)."""
+    feed = read_table(spark, folder, "chat_feed")
+    toks = balanced_blocks(_tokens(_chat(spark, folder)), F.unix_micros("ktime"), blocks, sample=feed)
     counted = prefix_scan(
         toks,
         {"running": running_count()},
         keys=["word"],
         order=[*ARRIVAL, "pos"],
-        block=time_blocks("ktime", block_ms),
+        block=F.col("_balanced_block"),
     )
     return counted.select("kpartition", "koffset", F.col("pos").cast("int").alias("pos"), "word", "running")
 
