@@ -72,12 +72,15 @@ def prefix_scan(
     block: Column,
     keys: list[str] | tuple[str, ...] = (),
     inclusive: bool = True,
+    totals: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Add one column per entry of ``aggs``: its running value within ``keys``.
 
     ``order`` lists the columns that order rows within a key (unique per key);
     ``block`` must not decrease along that order. ``inclusive`` includes the current
     row; otherwise only earlier rows count. Key columns must not be null.
+    ``totals`` adds whole-key sums of the given expressions to every row, read from
+    the same block summary.
     """
     keys = list(keys)
     blk = "_scan_block"
@@ -91,35 +94,41 @@ def prefix_scan(
     before = by_block.rowsBetween(Window.unboundedPreceding, -1)
 
     inner: dict[str, Column] = {}
-    totals: list[Column] = []
+    totals_list: list[Column] = []
     prefix: dict[str, Column] = {}
     for name, agg in aggs.items():
         t, p = f"_scan_total_{name}", f"_scan_prefix_{name}"
         i = f"_scan_in_{name}"
         if agg.kind == "sum":
             inner[i] = F.sum(agg.expr).over(frame)
-            totals.append(F.sum(agg.expr).alias(t))
+            totals_list.append(F.sum(agg.expr).alias(t))
             prefix[p] = F.sum(t).over(before)
         elif agg.kind == "count":
             inner[i] = F.count(agg.expr).over(frame)
-            totals.append(F.count(agg.expr).alias(t))
+            totals_list.append(F.count(agg.expr).alias(t))
             prefix[p] = F.sum(t).over(before)
         elif agg.kind == "max":
             inner[i] = F.max(agg.expr).over(frame)
-            totals.append(F.max(agg.expr).alias(t))
+            totals_list.append(F.max(agg.expr).alias(t))
             prefix[p] = F.max(t).over(before)
         elif agg.kind == "min":
             inner[i] = F.min(agg.expr).over(frame)
-            totals.append(F.min(agg.expr).alias(t))
+            totals_list.append(F.min(agg.expr).alias(t))
             prefix[p] = F.min(t).over(before)
         else:  # previous
             inner[i] = F.lag(agg.expr, 1).over(ordered)
             inner[f"_scan_first_{name}"] = F.row_number().over(ordered) == 1
-            totals.append(F.max_by(agg.expr, F.struct(*order)).alias(t))
+            totals_list.append(F.max_by(agg.expr, F.struct(*order)).alias(t))
             prefix[p] = F.lag(t, 1).over(by_block)
 
+    whole = Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    for name, expr in (totals or {}).items():
+        part_total = f"_scan_total_whole_{name}"
+        totals_list.append(F.sum(expr).alias(part_total))
+        prefix[name] = F.sum(part_total).over(whole)
+
     rows = base.withColumns(inner)
-    summary = base.groupBy(*part).agg(*totals).select(*part, *[v.alias(k) for k, v in prefix.items()])
+    summary = base.groupBy(*part).agg(*totals_list).select(*part, *[v.alias(k) for k, v in prefix.items()])
     joined = rows.join(summary, on=part, how="inner")
 
     out: dict[str, Column] = {}

@@ -21,10 +21,9 @@ from rivulet.operators.scan import (
     balanced_blocks,
     prefix_scan,
     previous_value,
-    row_numbers,
     running_count,
     running_max,
-    time_blocks,
+    running_sum,
 )
 from rivulet.operators.windows import tumble
 from rivulet.sinks.jdbc import record_id
@@ -32,9 +31,6 @@ from rivulet.sinks.topics import value_records
 from rivulet.sources.tables import read_table
 
 ARRIVAL = ["ktime", "kpartition", "koffset"]
-# Arrival-time blocks for running values in arrival order; lower it as the feed's
-# rate grows so that one block stays a modest task.
-ARRIVAL_BLOCK_MS = 1000
 # Blocks of similar row counts for running values over the whole arrival order
 # (None: one per million rows of the feed).
 ARRIVAL_BLOCKS = None
@@ -360,27 +356,37 @@ FROM s WHERE status = 'on_time' GROUP BY uname, ws
 """
 
 
-def chat_window_refires(spark: SparkSession, folder: str, block_ms: int = ARRIVAL_BLOCK_MS) -> DataFrame:
-    """Each user window's count at its first firing and again for every late row."""
-    status = classify_chat(_chat(spark, folder), 10_000, 1_000, 5_000, _chat_with_copies(spark, folder))
+def chat_window_refires(spark: SparkSession, folder: str, blocks: int | None = ARRIVAL_BLOCKS) -> DataFrame:
+    """Each user window's count at its first firing and again for every late row.
+
+    One blocked scan over the labelled rows of each (user, window) gives every late
+    row its rank among the window's late rows and every row the window's on-time
+    total; the first on-time row carries firing 0."""
     keys = ["uname", "window_start", "window_end"]
-    on_time = (
-        status.where(F.col("status") == ON_TIME).groupBy(*keys).agg(F.count(F.lit(1)).alias("on_time_n"))
+    status = classify_chat(_chat(spark, folder), 10_000, 1_000, 5_000, _chat_with_copies(spark, folder))
+    flags = status.where(F.col("status") != TOO_LATE).select(
+        *keys,
+        *ARRIVAL,
+        (F.col("status") == LATE).cast("int").alias("is_late"),
+        (F.col("status") == ON_TIME).cast("int").alias("is_on"),
     )
-    late = row_numbers(
-        status.where(F.col("status") == LATE).select(*keys, *ARRIVAL),
-        "firing",
+    feed = read_table(spark, folder, "chat_feed")
+    flags = balanced_blocks(flags, F.unix_micros("ktime"), blocks, sample=feed)
+    scanned = prefix_scan(
+        flags,
+        {"late_k": running_sum(F.col("is_late").cast("bigint")), "on_k": running_sum(F.col("is_on").cast("bigint"))},
         keys=keys,
         order=ARRIVAL,
-        block=time_blocks("ktime", block_ms),
+        block=F.col("_balanced_block"),
+        totals={"on_total": F.col("is_on").cast("bigint")},
     )
-    refires = late.join(on_time, on=keys, how="left").select(
+    fires = scanned.where((F.col("is_late") == 1) | ((F.col("is_on") == 1) & (F.col("on_k") == 1)))
+    late = F.col("is_late") == 1
+    return fires.select(
         *keys,
-        F.col("firing").cast("int").alias("firing"),
-        (F.coalesce(F.col("on_time_n"), F.lit(0)) + F.col("firing")).alias("n"),
+        F.when(late, F.col("late_k")).otherwise(F.lit(0)).cast("int").alias("firing"),
+        F.when(late, F.col("on_total") + F.col("late_k")).otherwise(F.col("on_total")).alias("n"),
     )
-    first = on_time.select(*keys, F.lit(0).alias("firing"), F.col("on_time_n").alias("n"))
-    return first.unionByName(refires)
 
 
 CHAT_WINDOW_REFIRES_SQL = CHAT_STATUS_SQL.format(delay=1000, lateness=5000) + """

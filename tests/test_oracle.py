@@ -100,7 +100,7 @@ def test_matches_duckdb(spark, data_root, folder, job, sql):
 SMALL_BLOCKS = [
     (lambda s, p: chat.running_word_count(s, p, blocks=41), chat.RUNNING_WORD_COUNT_SQL),
     (lambda s, p: chat.chat_event_lag(s, p, blocks=97), chat.CHAT_EVENT_LAG_SQL),
-    (lambda s, p: chat.chat_window_refires(s, p, block_ms=3_000), chat.CHAT_WINDOW_REFIRES_SQL),
+    (lambda s, p: chat.chat_window_refires(s, p, blocks=53), chat.CHAT_WINDOW_REFIRES_SQL),
     (lambda s, p: kv.running_sum_job(s, p, block=37), kv.RUNNING_SUM_SQL),
     (lambda s, p: kv.running_min_max(s, p, block=37), kv.RUNNING_MIN_MAX_SQL),
     (lambda s, p: kv.running_arg_extreme(s, p, block=37), kv.RUNNING_ARG_EXTREME_SQL),
