@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.operators.changelog import apply_changes, changelog_bag
+from rivulet.operators.changelog import apply_changes, changelog_bag, retraction_log
 from rivulet.sinks.topics import upsert_records
 from rivulet.sources.tables import read_table
 
@@ -58,3 +58,19 @@ SELECT CAST(deptno AS VARCHAR) AS key, '{"deptno":' || deptno || ',"sumsale":' |
        deptno, sumsale
 FROM t
 """
+
+
+def dept_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The change records as a changelog: ``+I`` for snapshot reads and creates,
+    ``-U`` / ``+U`` for the two images of an update, ``-D`` for deletes, each with
+    its log position, for consumers that apply retractions."""
+    return retraction_log(_changes(spark, folder)).select("op", "pos", "deptno", "dname", "loc")
+
+
+DEPT_CHANGE_LOG_SQL = """
+WITH d AS (SELECT DISTINCT ON (pos) * FROM dept_changes ORDER BY pos)
+SELECT '+I' AS op, pos, after.deptno AS deptno, after.dname AS dname, after.loc AS loc FROM d WHERE op IN ('r', 'c')
+UNION ALL SELECT '-U', pos, before.deptno, before.dname, before.loc FROM d WHERE op = 'u'
+UNION ALL SELECT '+U', pos, after.deptno, after.dname, after.loc FROM d WHERE op = 'u'
+UNION ALL SELECT '-D', pos, before.deptno, before.dname, before.loc FROM d WHERE op = 'd'
+"""

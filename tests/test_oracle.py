@@ -76,6 +76,7 @@ JOBS = [
     (staff.salary_cube, staff.SALARY_CUBE_SQL),
     (depts.dept_cdc_apply, depts.DEPT_CDC_APPLY_SQL),
     (depts.dept_changelog_bag, depts.DEPT_CHANGELOG_BAG_SQL),
+    (depts.dept_change_log, depts.DEPT_CHANGE_LOG_SQL),
     (depts.dept_sales_upsert, depts.DEPT_SALES_UPSERT_SQL),
     (shop.pv_uv, shop.PV_UV_SQL),
     (shop.pv_uv_per_minute, shop.PV_UV_PER_MINUTE_SQL),
