@@ -61,6 +61,11 @@ class VersionedTable:
             merged = self._latest(base.unionByName(updates))
         merged.write.mode("overwrite").parquet(self._version_path(batch_id))
 
+    def replace(self, rows: DataFrame, batch_id: int) -> None:
+        """Write ``rows`` as the complete version ``batch_id`` (for callers that build
+        the whole new state themselves, including removals)."""
+        rows.write.mode("overwrite").parquet(self._version_path(batch_id))
+
     def _latest(self, df: DataFrame) -> DataFrame:
         if self.order is None:
             return df.dropDuplicates(self.keys)

@@ -9,7 +9,7 @@ through their metadata log, ``foreachBatch`` sinks write versions keyed by batch
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from rivulet.functions.records import kv_split, topic_fields
 from rivulet.functions.text import java_split_tokens
 from rivulet.operators.changelog import change_key
-from rivulet.operators.lateness import lateness_status
+from rivulet.operators.lateness import LATE, ON_TIME, lateness_status
 from rivulet.operators.windows import hop, tumble
 from rivulet.session import ship_package
 from rivulet.sinks.topics import upsert_records
@@ -574,3 +574,74 @@ def start_top_two_trace(sales: DataFrame, out_path: str, checkpoint: str, *, ava
         timeMode="None",
     )
     return _start(trace, checkpoint, fmt="parquet", path=out_path, available_now=available_now)
+
+
+class RefiringRouter(LatenessRouter):
+    """``LatenessRouter`` that also emits window firings as a stream would: firing 0
+    with the on-time count when the high-water mark first closes a window, and
+    firing ``k`` (on-time count + k) for the k-th late row of a window.
+
+    Per-window counts live in a versioned table under ``<path>/windows``; a window
+    leaves it once the mark passes its end plus delay and lateness, so the state is
+    bounded by the open windows. Firings go to ``<path>/firings/batch=<id>``;
+    ``flush`` fires the windows still open when the input ends.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, *, size_ms: int, delay_ms: int, lateness_ms: int):
+        super().__init__(spark, path, size_ms=size_ms, delay_ms=delay_ms, lateness_ms=lateness_ms)
+        self.windows = VersionedTable(spark, f"{self.path}/windows", ["uname", "window_end_ms"])
+
+    def _label(self, batch: DataFrame, batch_id: int) -> None:
+        super()._label(batch, batch_id)
+        labelled = self.spark.read.parquet(f"{self.path}/rows/batch={batch_id}")
+        high = self.marks.read(before=batch_id + 1).first()["high"]
+        keys = ["uname", "window_end_ms"]
+        counts = labelled.groupBy(*keys).agg(
+            F.sum((F.col("status") == ON_TIME).cast("long")).alias("on_b"),
+            F.sum((F.col("status") == LATE).cast("long")).alias("late_b"),
+        )
+        prior = self.windows.read(before=batch_id)
+        if prior is None:
+            prior = self.spark.createDataFrame([], "uname STRING, window_end_ms BIGINT, on_n BIGINT, late_n BIGINT, fired BOOLEAN")
+        merged = prior.join(counts, on=keys, how="full").select(
+            *keys,
+            F.coalesce("on_n", F.lit(0)).alias("on_prev"),
+            F.coalesce("late_n", F.lit(0)).alias("late_prev"),
+            F.coalesce("fired", F.lit(False)).alias("fired_prev"),
+            (F.coalesce("on_n", F.lit(0)) + F.coalesce("on_b", F.lit(0))).alias("on_n"),
+            (F.coalesce("late_n", F.lit(0)) + F.coalesce("late_b", F.lit(0))).alias("late_n"),
+        )
+        closed = F.lit(high) >= F.col("window_end_ms") + F.lit(self.delay_ms)
+        first = merged.where(~F.col("fired_prev") & closed & (F.col("on_n") > 0)).select(
+            *keys, F.lit(0).alias("firing"), F.col("on_n").alias("n")
+        )
+        rank = F.row_number().over(Window.partitionBy(*keys).orderBy("ktime", "kpartition", "koffset"))
+        late = (
+            labelled.where(F.col("status") == LATE)
+            .withColumn("_k", rank)
+            .join(merged.select(*keys, "on_n", "late_prev"), on=keys)
+            .select(*keys, (F.col("late_prev") + F.col("_k")).cast("int").alias("firing"), (F.col("on_n") + F.col("late_prev") + F.col("_k")).alias("n"))
+        )
+        first.unionByName(late).write.mode("overwrite").parquet(f"{self.path}/firings/batch={batch_id}")
+        final = F.lit(high) >= F.col("window_end_ms") + F.lit(self.delay_ms + self.lateness_ms)
+        state = merged.select(*keys, "on_n", "late_n", (F.col("fired_prev") | closed).alias("fired")).where(~(final & F.col("fired")))
+        self.windows.replace(state, batch_id)
+
+    def flush(self, batch_id: int) -> None:
+        """Fire the windows still open (as an end-of-input mark would), as batch ``batch_id``."""
+        state = self.windows.read(before=batch_id)
+        if state is None:
+            return
+        rest = state.where(~F.col("fired") & (F.col("on_n") > 0)).select("uname", "window_end_ms", F.lit(0).alias("firing"), F.col("on_n").alias("n"))
+        rest.write.mode("overwrite").parquet(f"{self.path}/firings/batch={batch_id}")
+
+    def firings(self) -> DataFrame:
+        """All firings so far: uname, window_start, window_end, firing, n."""
+        df = self.spark.read.parquet(f"{self.path}/firings")
+        return df.select(
+            "uname",
+            F.timestamp_millis(F.col("window_end_ms") - F.lit(self.size_ms)).alias("window_start"),
+            F.timestamp_millis("window_end_ms").alias("window_end"),
+            F.col("firing").cast("int").alias("firing"),
+            "n",
+        )

@@ -236,3 +236,14 @@ def test_outer_join_changelog_materializes_to_the_join(spark, small, how):
         F.col("empno").cast("bigint"), "ename", F.col("s_deptno").cast("bigint"), F.col("d_deptno").cast("bigint"), "dname", "loc"
     )
     same_rows(got, staff.staff_dept_join(spark, small, how))
+
+
+def test_refiring_stream_equals_batch(spark, small):
+    replay = Replay(spark, os.path.join(small, "chat_feed.parquet"), "ktime", parts=6)
+    router = jobs.RefiringRouter(spark, replay.path("late"), size_ms=10_000, delay_ms=1_000, lateness_ms=5_000)
+    run_in_two_parts(
+        replay,
+        lambda: jobs.start_lateness_routing(jobs.read_stream(spark, replay.src, replay.schema, 1), router, replay.path("ck")),
+    )
+    router.flush(10_000)
+    same_rows(router.firings(), chat.chat_window_refires(spark, small))
