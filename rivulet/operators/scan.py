@@ -195,12 +195,16 @@ def balanced_blocks(
     The boundaries come from ``sample`` (default ``df``), any frame on which
     ``value`` can be computed, such as the raw input before deduplication; only the
     ``blocks - 1`` boundaries reach the driver. Without ``blocks``, the sample's
-    row count decides: one block per ``rows_per_block`` rows."""
+    row count decides: one block per ``rows_per_block`` rows, and at least two per
+    core of the cluster."""
     from pyspark.ml.feature import Bucketizer
 
     source = (df if sample is None else sample).select(value.cast("double").alias("_bb_value"))
     if blocks is None:
-        blocks = max(1, -(-source.count() // rows_per_block))
+        # About one block per ``rows_per_block`` rows, but at least two per core, so
+        # a small input is still scanned in parallel.
+        parallel = 2 * df.sparkSession.sparkContext.defaultParallelism
+        blocks = max(parallel, -(-source.count() // rows_per_block))
     probs = [i / blocks for i in range(1, blocks)]
     cuts = sorted(set(source.approxQuantile("_bb_value", probs, error))) if blocks > 1 else []
     if not cuts:
