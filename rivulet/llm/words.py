@@ -65,10 +65,18 @@ class Words:
     starts: np.ndarray  # byte offsets within ``data``
     ends: np.ndarray
     data: np.ndarray
+    offsets: np.ndarray  # of each text within ``data``
+    sums: np.ndarray  # prefix sums of the bytes' polynomial
 
     def text_of_word(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
+    def stems(self, n: int) -> np.ndarray:
+        """Hash of the first ``n`` bytes of each word, unlike that of any whole word."""
+        _, down = _power_tables(len(self.data) + 1)
+        ends = np.minimum(self.starts + n, self.ends)
+        return mix((self.sums[ends] - self.sums[self.starts]) * down[self.starts] ^ _BASE)
+
     def text_end(self) -> np.ndarray:
         """For each word, the index after the last word of its text."""
         return np.repeat(self.first[1:], np.diff(self.first))
@@ -112,7 +120,7 @@ def split_words(data: np.ndarray, bounds: np.ndarray, letters: np.ndarray) -> Wo
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUE[data] * up[: len(data)], out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
-    return Words(hashes, np.searchsorted(starts, bounds), starts, ends, data)
+    return Words(hashes, np.searchsorted(starts, bounds), starts, ends, data, bounds, sums)
 
 
 def words_of(texts: pa.Array, letters: np.ndarray) -> Iterator[tuple[int, int, Words]]:
@@ -132,8 +140,9 @@ def grams(hashes: np.ndarray, n: int) -> np.ndarray:
     return mix(out)
 
 
-def lists(values: np.ndarray, counts: np.ndarray, kind: pa.DataType | None = None) -> pa.ListArray:
+def lists(values: np.ndarray | pa.Array, counts: np.ndarray, kind: pa.DataType | None = None) -> pa.ListArray:
     """Consecutive runs of ``values`` as one list per count."""
     offsets = np.zeros(len(counts) + 1, np.int32)
     np.cumsum(counts, out=offsets[1:])
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, kind))
+    values = values if isinstance(values, pa.Array) else pa.array(values, kind)
+    return pa.ListArray.from_arrays(pa.array(offsets), values)
