@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import rivulet
 from rivulet.session import fresh_path
 
 
@@ -56,4 +60,9 @@ def held_out(doc_id: Column, folds: int, fold: int) -> Column:
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents table; Python workers learn where this package lies."""
+    home = str(Path(rivulet.__file__).parents[1])
+    known = spark.sparkContext.environment.get("PYTHONPATH", "")
+    if home not in known.split(os.pathsep):
+        spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join(filter(None, [known, home]))
     return spark.read.parquet(f"{folder}/documents.parquet")
