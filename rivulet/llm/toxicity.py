@@ -145,9 +145,10 @@ def fit_on_labels(documents: DataFrame, labels: DataFrame, folds: int = 5, fold:
     Rows are taken in the order of a hash of ``doc_id``; null marks are passed over.
     """
     marked = labels.where(~held_out(F.col("doc_id"), folds, fold)).select("doc_id", (F.col("toxic") == 1).alias("toxic"))
-    taken = documents.select("doc_id", F.col("text").cast("string")).where(F.length("text") <= SAMPLE_CHARS).join(marked, "doc_id")
-    rows = [taken.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample) for kind in (True, False)]
-    both = rows[0].unionByName(rows[1]).select("text", "toxic").toArrow()
+    taken = [marked.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample) for kind in (True, False)]
+    # At most 2 * sample ids, so the texts stay where they are.
+    both = documents.select("doc_id", F.col("text").cast("string")).where(F.length("text") <= SAMPLE_CHARS).join(F.broadcast(taken[0].unionByName(taken[1])), "doc_id")
+    both = both.select("text", "toxic").toArrow()
     return fit_tagger(both["text"].combine_chunks().cast(pa.string()), both["toxic"].to_numpy().astype(bool))
 
 
