@@ -85,10 +85,21 @@ def licence_places(documents: DataFrame, seen: dict[str, int], notices: tuple[No
     sizes = index.groupBy("notice").agg(
         F.count("*").alias("asked"), F.sum(F.col("in_key").cast("int")).alias("key_words"), F.min(F.when(F.col("in_key"), F.col("at"))).alias("key_at")
     )
-    lookup = F.array(*(F.lit(w) for w in sorted({p[1] for p in postings})))
-    hits = F.filter(F.transform(words_in(F.col(text)), lambda w, i: F.struct(w.alias("word"), i.alias("pos"))), lambda h: F.array_contains(lookup, h.word))
+    asked = [(sorted(set(n.key.split())), sorted({p[1] for p in postings if p[0] == i})) for i, n in enumerate(notices)]
+    strings = lambda words: F.array(*(F.lit(w) for w in words))
+    wanted = F.array(*(F.struct(strings(key_words).alias("key"), strings(words).alias("asked")) for key_words, words in asked))
+    # Only notices whose key words all occur somewhere in the text are looked up in it.
+    possible = F.filter(wanted, lambda n: F.size(F.array_except(n.key, F.col("present"))) == 0)
+    places = F.transform("words", lambda w, i: F.struct(w.alias("word"), i.alias("pos")))
+    # Passing values through inline keeps the optimizer from copying their expressions
+    # into every lambda that uses them.
+    words = likely.select(F.col(key).alias("key"), F.inline(F.array(F.struct(words_in(F.col(text)).alias("words")))))
+    present = F.array_intersect("words", strings(sorted({w for key_words, _ in asked for w in key_words})))
     return (
-        likely.select(F.col(key).alias("key"), F.explode(hits).alias("hit"))
+        words.select("key", F.inline(F.array(F.struct("words", present.alias("present")))))
+        .select("key", F.inline(F.array(F.struct("words", F.flatten(F.transform(possible, lambda n: n.asked)).alias("lookup")))))
+        .where(F.size("lookup") > 0)
+        .select("key", F.explode(F.filter(places, lambda h: F.array_contains(F.col("lookup"), h.word))).alias("hit"))
         .select("key", "hit.*")
         .join(F.broadcast(index), "word")
         .groupBy("key", "notice", (F.col("pos") - F.col("at")).alias("start"))
