@@ -43,6 +43,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
+_EXACT_VALUE = mix(_byte.astype(np.uint64) * _BASE + np.uint64(2))
 _BYTE_VALUE = mix(_folded.astype(np.uint64) * _BASE + np.uint64(1))
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
@@ -56,6 +57,23 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers["up"], _powers["down"]
 
 
+def byte_sums(data: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
+    """Prefix sums from which ``substrings`` tells the hash of any part of ``data``."""
+    up, _ = _power_tables(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((_EXACT_VALUE if values is None else values)[data] * up[: len(data)], out=sums[1:])
+    return sums
+
+
+def substrings(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of the bytes from each start to its end, the same wherever they stand."""
+    _, down = _power_tables(len(sums))
+    found = (sums[ends] - sums[starts]) * down[starts]
+    found ^= found >> np.uint64(32)
+    found *= _BASE
+    return found
+
+
 @dataclass
 class Words:
     """Words of consecutive texts: ``hashes[first[i]:first[i + 1]]`` belong to text i."""
@@ -116,9 +134,8 @@ def split_words(data: np.ndarray, bounds: np.ndarray, letters: np.ndarray) -> Wo
     start[cuts] = inside[cuts]
     end[cuts - 1] = inside[cuts - 1]
     starts, ends = np.flatnonzero(start), np.flatnonzero(end) + 1
-    up, down = _power_tables(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUE[data] * up[: len(data)], out=sums[1:])
+    sums = byte_sums(data, _BYTE_VALUE)
+    _, down = _power_tables(len(sums))
     hashes = mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
     return Words(hashes, np.searchsorted(starts, bounds), starts, ends, data, bounds, sums)
 
