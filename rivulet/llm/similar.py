@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.llm.components import connected
+from rivulet.llm.sums import summed
 from rivulet.llm.tables import KeyFilter, read_documents, written
 from rivulet.llm.words import SPACED, Words, grams, lists, mix, words_of
 
@@ -36,7 +37,6 @@ SIMILAR = (3, 4)
 BLOCK = 4096
 
 _SKETCH = 1 << 20
-_SLICE = 1 << 14
 #: Sets below this size have their own band, in which nearly every part holds one shingle.
 _SMALL = 64
 
@@ -113,27 +113,12 @@ def _sets(texts: pa.Array, n: int) -> Iterator[tuple[int, int, np.ndarray, np.nd
 def _frequencies(texts: DataFrame, n: int) -> np.ndarray:
     """How often signatures occur, in a table of fixed size that they share by hash."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(_SKETCH, np.int64)
-        for batch in batches:
-            for _, _, shingles, sizes, _ in _sets(batch.column(0), n):
-                seen += np.bincount((signatures(shingles, sizes)[1] >> np.uint64(44)).astype(np.int64), minlength=_SKETCH)
-        parts = seen.reshape(-1, _SLICE).astype("<u4")
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(parts))), pa.array([p.tobytes() for p in parts])], ["slice", "counts"])
+    def count(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for _, _, shingles, sizes, _ in _sets(batch.column(0), n):
+            yield np.bincount((signatures(shingles, sizes)[1] >> np.uint64(44)).astype(np.int64), minlength=_SKETCH)
 
-    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for number, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                sums[number] = sums.get(number, 0) + np.frombuffer(counts, "<u4").astype(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array([*sums], pa.int64()), pa.array([s.tobytes() for s in sums.values()], pa.binary())], ["slice", "counts"])
-
-    kind = "slice long, counts binary"
-    out = np.zeros((_SKETCH // _SLICE, _SLICE), np.int64)
-    for number, counts in texts.mapInArrow(count, kind).repartition("slice").mapInArrow(total, kind).collect():
-        out[number] = np.frombuffer(counts, np.int64)
     # Powers of two: how rare a signature is matters, not by how little.
-    return np.log2(out.ravel() + 1).astype(np.uint8)
+    return np.log2(summed(texts, _SKETCH, count) + 1).astype(np.uint8)
 
 
 def _buckets(texts: DataFrame, n: int, frequency: np.ndarray) -> DataFrame:
