@@ -26,7 +26,7 @@ import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm.tables import KeyFilter, read_documents, written
+from rivulet.llm.tables import read_documents, split_by_keys, written
 from rivulet.llm.words import PIECE_BYTES, byte_sums, mix, substrings, text_bytes
 
 LENGTH = 100
@@ -154,14 +154,10 @@ def _by_document(runs: DataFrame) -> DataFrame:
 
 
 def _with_runs(documents: DataFrame, runs: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """Documents that may have runs joined with them, and those that have none.
-
-    A bit table of the keys tells most of the latter apart, whose texts then stay put.
-    """
+    """Documents that may have runs joined with them, and those that have none."""
     listed = written(_by_document(runs), "repeat-runs")
-    has = KeyFilter(listed.select(F.xxhash64("doc").alias("hash")), "hash")
-    maybe = F.arrow_udf(lambda hashes: pa.array(has.may_hold(hashes.to_numpy().view(np.uint64))), "boolean")(F.xxhash64(F.col(key).cast("long")))
-    return documents.where(maybe).join(listed, F.col(key).cast("long") == F.col("doc"), "left").drop("doc"), documents.where(~maybe)
+    maybe, clean = split_by_keys(documents.withColumn(key, F.col(key).cast("long")), listed, "doc", key)
+    return maybe.join(listed, F.col(key) == F.col("doc"), "left").drop("doc"), clean
 
 
 def _places(runs: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:

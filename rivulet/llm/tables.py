@@ -6,6 +6,7 @@ import os
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,6 +50,23 @@ class KeyFilter:
         return (self.cells[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) != 0
 
 
+def split_by_keys(documents: DataFrame, keys: DataFrame, column: str, key: str = "doc_id") -> tuple[DataFrame, DataFrame]:
+    """Documents that may have their key in ``keys``, and those that surely have not.
+
+    Only the former need to be joined with what is known of the keys, so the other
+    texts stay where they are.
+    """
+    known = KeyFilter(keys.select(F.xxhash64(column).alias("hash")), "hash")
+    maybe = F.arrow_udf(lambda hashes: pa.array(known.may_hold(hashes.to_numpy().view(np.uint64))), "boolean")(F.xxhash64(key))
+    return documents.where(maybe), documents.where(~maybe)
+
+
+def without_keys(documents: DataFrame, keys: DataFrame, key: str = "doc_id") -> DataFrame:
+    """``documents`` whose key is not in ``keys`` (a column of the same name)."""
+    maybe, others = split_by_keys(documents, keys, key, key)
+    return maybe.join(keys.select(key), key, "left_anti").select(documents.columns).unionByName(others)
+
+
 def fold_ascii(text: Column) -> Column:
     """Lower-case A-Z and nothing else."""
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
