@@ -17,13 +17,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.llm.chains import filtered
 from rivulet.llm.sums import summed
 from rivulet.llm.tables import held_out, read_documents, written
-from rivulet.llm.words import SPACED, lists, words_of
+from rivulet.llm.words import SPACED, lists, pieces, words_of
 
 STATES = 8
 FREQUENT = 1 << 15
@@ -98,35 +99,40 @@ def _expected(model: HiddenStates, symbols: np.ndarray, first: np.ndarray) -> np
     """
     k = len(model.start)
     rows = -(-len(symbols) // WINDOW)
-    real = np.zeros(rows * WINDOW, bool)
-    real[: len(symbols)] = True
-    padded = np.zeros(rows * WINDOW, np.int64)
-    padded[: len(symbols)] = symbols
-    fresh = np.zeros(rows * WINDOW, bool)
-    fresh[: len(symbols)] = first
-    emit = np.where(real[:, None], model.emit[padded], 1.0).reshape(rows, WINDOW, k).transpose(1, 0, 2)
-    fresh = fresh.reshape(rows, WINDOW).T
-    ahead = np.empty((WINDOW, rows, k))
+    fill = rows * WINDOW - len(symbols)
+    # Step t of all windows lies together; ``held`` is false behind the last token.
+    turned = lambda values, end: np.ascontiguousarray(np.concatenate([values, np.full(fill, end, values.dtype)]).reshape(rows, WINDOW).T)
+    symbols, fresh, held = turned(symbols, 0), turned(first, True), turned(np.ones(len(symbols), bool), False)
+    emit, start, onward = model.emit[symbols], model.start, model.steps
+    ahead = np.empty_like(emit)
+    ahead[0] = start * emit[0]
     for t in range(WINDOW):
-        state = np.where(fresh[t][:, None] | (t == 0), model.start, ahead[t - 1] @ model.steps) * emit[t]
-        ahead[t] = state / state.sum(axis=1, keepdims=True)
-    steps, back = np.zeros((k, k)), np.ones((rows, k))
-    held = real.reshape(rows, WINDOW).T
-    shares = np.empty((WINDOW, rows, k))
+        if t:
+            np.matmul(ahead[t - 1], onward, out=ahead[t])
+            ahead[t][fresh[t]] = start
+            ahead[t] *= emit[t]
+        ahead[t] /= ahead[t].sum(axis=1, keepdims=True)
+    steps, back = np.zeros((k, k)), np.ones_like(emit[0])
+    shares = np.empty_like(emit)
     for t in range(WINDOW - 1, -1, -1):
-        share = ahead[t] * back
-        shares[t] = share / share.sum(axis=1, keepdims=True)
+        np.multiply(ahead[t], back, out=shares[t])
+        shares[t] /= shares[t].sum(axis=1, keepdims=True)
         if t:
-            onward = emit[t] * back
-            going = held[t] & ~fresh[t]
-            weight = ((ahead[t - 1] @ model.steps) * onward).sum(axis=1)
-            steps += ahead[t - 1][going].T @ (onward[going] / weight[going][:, None])
-            back = np.where(fresh[t][:, None], 1.0, onward @ model.steps.T)
+            back *= emit[t]
+            weight = ((ahead[t - 1] @ onward) * back).sum(axis=1, keepdims=True)
+            weight[fresh[t] | ~held[t]] = np.inf
+            steps += ahead[t - 1].T @ (back / weight)
+            back = back @ onward.T
+            back[fresh[t]] = 1
             back /= back.sum(axis=1, keepdims=True)
-    starts = shares[0][held[0]].sum(axis=0) + shares[1:][(fresh & held)[1:]].sum(axis=0)
-    flat = shares.transpose(1, 0, 2).reshape(-1, k)[: len(symbols)]
-    emissions = np.stack([np.bincount(symbols, flat[:, j], len(model.emit)) for j in range(k)], axis=1)
-    return np.concatenate([emissions.ravel(), (model.steps * steps).ravel(), starts])
+    shares[~held] = 0
+    starts = shares[0].sum(axis=0, dtype=float) + shares[1:][fresh[1:]].sum(axis=0, dtype=float)
+    symbols, shares = symbols.ravel(), shares.reshape(-1, k)
+    order = np.argsort(symbols, kind="stable")
+    opens = np.flatnonzero(np.append(True, np.diff(symbols[order]) != 0))
+    emissions = np.zeros((len(model.emit), k))
+    emissions[symbols[order][opens]] = np.add.reduceat(shares[order], opens, axis=0)
+    return np.concatenate([emissions.ravel(), (onward * steps).ravel(), starts])
 
 
 def _first(counts: np.ndarray) -> np.ndarray:
@@ -135,19 +141,37 @@ def _first(counts: np.ndarray) -> np.ndarray:
     return first
 
 
+def coded(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Each text of a column as its tokens' symbol numbers, the end included."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, tokens, kinds, counts in _tokens(batch.column(0)):
+                yield pa.RecordBatch.from_arrays([lists(lexicon.symbol(tokens, kinds).astype(np.int32), counts)], ["symbols"])
+
+    return texts.mapInArrow(run, "symbols array<int>")
+
+
 def train(texts: DataFrame, lexicon: Lexicon, states: int = STATES, rounds: int = ROUNDS, seed: int = 1) -> HiddenStates:
     """Baum-Welch over all rows of a text column, from states that differ by chance.
 
-    Every symbol keeps a small share in every state, so unseen ones have a probability.
+    Texts are turned into symbols once, which all rounds read. Every symbol keeps a small
+    share in every state, so unseen ones have a probability.
     """
     size = lexicon.symbols
-    model = HiddenStates(np.full(states, 1 / states), np.full((states, states), 0.1 / states) + 0.9 * np.eye(states), np.random.default_rng(seed).uniform(0.5, 1.5, (size, states)))
-    model.emit /= model.emit.sum(axis=0)
+    kind = np.uint16 if size <= 1 << 16 else np.int64
+    texts = written(coded(texts, lexicon), "text-symbols")
+    emit = np.random.default_rng(seed).uniform(0.5, 1.5, (size, states))
+    model = HiddenStates(np.full(states, 1 / states), np.full((states, states), 0.1 / states) + 0.9 * np.eye(states), emit / emit.sum(axis=0))
     for _ in range(rounds):
-
-        def parts(batch: pa.RecordBatch, model: HiddenStates = model) -> Iterator[np.ndarray]:
-            for _, _, tokens, kinds, counts in _tokens(batch.column(0)):
-                yield _expected(model, lexicon.symbol(tokens, kinds), _first(counts))
+        # Single precision is enough for expected counts.
+        short = HiddenStates(*(part.astype(np.float32) for part in (model.start, model.steps, model.emit)))
+
+        def parts(batch: pa.RecordBatch, model: HiddenStates = short) -> Iterator[np.ndarray]:
+            counts = pa.compute.list_value_length(batch.column(0)).to_numpy()
+            symbols, ends = batch.column(0).flatten().to_numpy().astype(kind), np.cumsum(counts)
+            for a, b in pieces(np.append(0, ends), 1 << 18):
+                yield _expected(model, symbols[ends[a] - counts[a] : ends[b - 1]], _first(counts[a:b]))
 
         total = summed(texts, size * states + states * states + states, parts)
         emit, steps, start = total[: size * states].reshape(size, states), total[size * states : -states].reshape(states, states), total[-states:]
