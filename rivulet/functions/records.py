@@ -16,9 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # An integer as written on the wire: an optional leading minus, then digits only.
-INTEGER_TEXT = r"^-?[0-9]+$"
+# ``\\z`` is the very end of the text; ``$`` would also match before a final line break.
+INTEGER_TEXT = r"^-?[0-9]+\z"
 
-KV_JSON_SCHEMA = "key STRING, value STRING, createTime STRING"
+KV_JSON_SCHEMA = "key: STRING, value: STRING, createTime: STRING"
+
+# Event times further out than this (year 9999) have no timestamp.
+LAST_MS = 253_402_300_799_999
 
 
 def integer_text(text: Column, type_name: str = "bigint") -> Column:
@@ -26,6 +30,11 @@ def integer_text(text: Column, type_name: str = "bigint") -> Column:
     return F.when(text.rlike(INTEGER_TEXT), text.try_cast(type_name))
 
 
+def millis_timestamp(ms: Column) -> Column:
+    """Epoch milliseconds as a timestamp; null for times beyond the year 9999 either way."""
+    return F.when(ms.between(-LAST_MS, LAST_MS), F.timestamp_millis(F.when(ms.between(-LAST_MS, LAST_MS), ms)))
+
+
 def topic_fields(value: Column, names: tuple[str, str] = ("f1", "f2")) -> Column:
     """Split ``a:b:ts`` into ``struct(<names[0]>, <names[1]>, ts_ms)``.
 
@@ -62,7 +71,9 @@ def kv_fields(value: Column) -> Column:
 def _kv_raw(value: Column) -> Column:
     """``struct(key, raw, created)`` text fields of a line, before validation."""
     is_json = value.startswith("{")
-    obj = F.from_json(value, KV_JSON_SCHEMA)
+    # Read as the only element of an array: text behind the object then spoils the whole.
+    listed = F.from_json(F.concat(F.lit("["), value, F.lit("]")), f"array<struct<{KV_JSON_SCHEMA}>>")
+    obj = F.when(F.size(listed) == 1, F.get(listed, 0))
     parts = F.split(value, F.when(value.contains(":"), F.lit(":")).otherwise(F.lit(",")), -1)
     return F.when(
         is_json, F.struct(obj["key"].alias("key"), obj["value"].alias("raw"), obj["createTime"].alias("created"))

@@ -13,7 +13,7 @@ def java_split_tokens(text: Column, sep: str) -> Column:
     other empty tokens stay; an empty string gives one empty token, and a string of
     only separators gives none."""
     quoted = re.escape(sep)
-    stripped = F.regexp_replace(text, f"(?:{quoted})+$", "")
+    stripped = F.regexp_replace(text, rf"(?:{quoted})+\z", "")
     return (
         F.when(text == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))

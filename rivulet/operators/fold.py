@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
+from rivulet.operators.scan import same_values
 from rivulet.session import ship_package
 
 
@@ -74,7 +75,10 @@ def running_fold(
         totals.groupBy(F.lit(0).alias("_fold_all")).applyInPandas(before_blocks, seed_schema)
     )
 
-    seeded = base.join(seeds, on=part, how="inner")
+    for i, column in enumerate(part):
+        seeds = seeds.withColumnRenamed(column, f"_fold_part_{i}")
+    matched = base.join(seeds, same_values(part, "_fold_part_"), "inner")
+    seeded = matched.drop(*(f"_fold_part_{i}" for i in range(len(part))))
     out_schema = StructType([*seeded.schema.fields, StructField(result, rtype)])
 
     def replay(pdf: pd.DataFrame) -> pd.DataFrame:

@@ -78,7 +78,7 @@ def prefix_scan(
 
     ``order`` lists the columns that order rows within a key (unique per key);
     ``block`` must not decrease along that order. ``inclusive`` includes the current
-    row; otherwise only earlier rows count. Key columns must not be null.
+    row; otherwise only earlier rows count. Null keys form a key of their own.
     ``totals`` adds whole-key sums of the given expressions to every row, read from
     the same block summary.
     """
@@ -128,8 +128,10 @@ def prefix_scan(
         prefix[name] = F.sum(part_total).over(whole)
 
     rows = base.withColumns(inner)
-    summary = base.groupBy(*part).agg(*totals_list).select(*part, *[v.alias(k) for k, v in prefix.items()])
-    joined = rows.join(summary, on=part, how="inner")
+    summary = base.groupBy(*part).agg(*totals_list).select(
+        *[F.col(k).alias(f"_scan_part_{i}") for i, k in enumerate(part)], *[v.alias(k) for k, v in prefix.items()]
+    )
+    joined = rows.join(summary, same_values(part, "_scan_part_"), "inner")
 
     out: dict[str, Column] = {}
     for name, agg in aggs.items():
@@ -148,16 +150,19 @@ def prefix_scan(
     return joined.withColumns(out).drop(*helper)
 
 
+def same_values(columns: list[str], prefix: str) -> Column:
+    """Join condition: ``columns`` equal ``<prefix>0``, ``<prefix>1``, ..., null like null."""
+    condition = F.lit(True)
+    for i, name in enumerate(columns):
+        condition = condition & F.col(name).eqNullSafe(F.col(f"{prefix}{i}"))
+    return condition
+
+
 def seq_blocks(seq: str, rows_per_block: int) -> Column:
     """Blocks of ``rows_per_block`` consecutive sequence numbers, named by their first."""
     return floor_to(F.col(seq).cast("bigint"), rows_per_block)
 
 
-def time_blocks(ts: str, block_ms: int) -> Column:
-    """Blocks of ``block_ms`` milliseconds of a timestamp column, named by their start."""
-    return floor_to(F.unix_millis(F.col(ts)), block_ms)
-
-
 def floor_to(value: Column, step: int, origin: int = 0) -> Column:
     """The largest ``origin + k * step`` not above ``value`` (exact integer arithmetic)."""
     return value - F.pmod(value - F.lit(origin), F.lit(step))
@@ -179,39 +184,63 @@ def row_numbers(
 ROWS_PER_BLOCK = 1 << 20
 
 
+# Histogram buckets per block: a block's size is off by at most about one bucket.
+_BUCKETS = 8
+
+
 def balanced_blocks(
     df: DataFrame,
     value: Column,
+    ties: list[str] | tuple[str, ...] = (),
     blocks: int | None = None,
     name: str = "_balanced_block",
-    error: float = 0.001,
     sample: DataFrame | None = None,
     rows_per_block: int = ROWS_PER_BLOCK,
 ) -> DataFrame:
-    """Add ``name``: a block number that never decreases with ``value`` and splits
-    the rows into about ``blocks`` blocks of similar size, however bursty ``value``
-    is (approximate quantiles as boundaries, assigned by binary search in the JVM).
-
-    The boundaries come from ``sample`` (default ``df``), any frame on which
-    ``value`` can be computed, such as the raw input before deduplication; only the
-    ``blocks - 1`` boundaries reach the driver. Without ``blocks``, the sample's
-    row count decides: one block per ``rows_per_block`` rows, and at least two per
-    core of the cluster."""
-    from pyspark.ml.feature import Bucketizer
-
-    source = (df if sample is None else sample).select(value.cast("double").alias("_bb_value"))
+    """Add ``name``: a block that never decreases along ``value`` and then ``ties``, and
+    cuts the rows into about ``blocks`` blocks of similar size, however bursty they are.
+
+    Rows are counted per small range of ``value`` (a whole number, such as microseconds)
+    and the counts summed up in order; a block ends where its share is reached. A range
+    with more than a block's share is cut finer, and its most frequent value, if that is
+    crowded itself, by ``ties``: whole numbers of which the last one counts up. Only two
+    quantiles and the number of rows reach the driver.
+
+    The counts come from ``sample`` (default ``df``), which must hold every value of
+    ``df``, such as the raw input before copies are removed. Without ``blocks`` there is
+    one per ``rows_per_block`` rows, and at least two per core of the cluster.
+    """
+    source = (df if sample is None else sample).select(value.cast("bigint").alias("_bb_value"))
+    ends, rows = source.agg(F.percentile_approx("_bb_value", [0.001, 0.999], 1000), F.count("_bb_value")).first()
+    low, high = ends or (0, 0)
     if blocks is None:
-        # About one block per ``rows_per_block`` rows, but at least two per core, so
-        # a small input is still scanned in parallel.
-        parallel = 2 * df.sparkSession.sparkContext.defaultParallelism
-        blocks = max(parallel, -(-source.count() // rows_per_block))
-    probs = [i / blocks for i in range(1, blocks)]
-    cuts = sorted(set(source.approxQuantile("_bb_value", probs, error))) if blocks > 1 else []
-    if not cuts:
-        # One block. Derived from the value rather than a literal, so the scan's
-        # block join stays an equi-join instead of being folded into a cross join.
-        return df.withColumn(name, F.floor(value.cast("double") * F.lit(0.0)).cast("bigint"))
-    splits = [float("-inf"), *cuts, float("inf")]
-    staged = df.withColumn("_bb_value", value.cast("double"))
-    bucketed = Bucketizer(splits=splits, inputCol="_bb_value", outputCol="_bb_block", handleInvalid="keep").transform(staged)
-    return bucketed.withColumn(name, F.col("_bb_block").cast("bigint")).drop("_bb_value", "_bb_block")
+        blocks = max(2 * df.sparkSession.sparkContext.defaultParallelism, -(-rows // rows_per_block))
+    share = max(1, -(-rows // blocks))
+    width = (high - low) // (_BUCKETS * blocks) + 1
+    # Values far out fall into the first or last bucket.
+    last = (high - low) // width + 1
+    bucket = F.greatest(F.lit(-1), F.least(F.lit(last), F.floor((F.col("_bb_value") - low) / width))).cast("bigint")
+    earlier = Window.orderBy("_bb_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    cuts = (
+        source.where("_bb_value IS NOT NULL")
+        .groupBy(bucket.alias("_bb_bucket"), "_bb_value")
+        .agg(F.count("*").alias("n"))
+        .groupBy("_bb_bucket")
+        .agg(F.sum("n").alias("_bb_rows"), F.max(F.struct("n", F.col("_bb_value").alias("value")))["value"].alias("_bb_top"))
+        .withColumn("_bb_cut", F.floor(F.coalesce(F.sum("_bb_rows").over(earlier), F.lit(0)) / share).cast("bigint"))
+    )
+    crowded = F.col("_bb_rows") > share
+    top = crowded & (F.col("_bb_value") == F.col("_bb_top"))
+    finer = F.greatest(F.lit(1), F.floor(F.lit(width) * share / (_BUCKETS * F.col("_bb_rows"))))
+    parts = [
+        F.coalesce("_bb_cut", F.lit(-1)).alias("cut"),
+        F.when(crowded, F.signum(F.col("_bb_value") - F.col("_bb_top")).cast("int") + 1).otherwise(0).alias("side"),
+        F.when(crowded & ~top, F.floor((F.col("_bb_value") - low) / finer).cast("bigint")).otherwise(0).alias("within"),
+    ]
+    for i, tie in enumerate(ties):
+        place = F.col(tie).cast("bigint")
+        if i == len(ties) - 1:
+            place = F.floor(place / share).cast("bigint")
+        parts.append(F.when(top, place).otherwise(0).alias(f"tie{i}"))
+    staged = df.withColumn("_bb_value", value.cast("bigint")).withColumn("_bb_bucket", bucket)
+    return staged.join(cuts, "_bb_bucket", "left").withColumn(name, F.struct(*parts)).drop("_bb_value", "_bb_bucket", "_bb_rows", "_bb_top", "_bb_cut")

@@ -7,7 +7,7 @@ typed columns ``window_start`` and ``window_end``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -15,11 +15,6 @@ def _seconds(ms: int) -> str:
     return f"{ms} milliseconds"
 
 
-def ms_to_timestamp(ms: Column) -> Column:
-    """Epoch milliseconds to a timestamp, keeping the milliseconds."""
-    return F.timestamp_millis(ms)
-
-
 def tumble(df: DataFrame, ts: str | Column, size_ms: int, offset_ms: int = 0) -> DataFrame:
     """Assign each row its tumbling window: adds ``window_start`` and ``window_end``."""
     col = F.col(ts) if isinstance(ts, str) else ts
@@ -74,60 +69,26 @@ def cumulate_sums(
     )
 
 
-def range_mean(
-    df: DataFrame,
-    *,
-    key: str,
-    ts: str,
-    value: str,
-    range_ms: int,
-    out: str,
-    blocks: int | None = None,
-    sample: DataFrame | None = None,
-) -> DataFrame:
+def range_mean(df: DataFrame, *, key: str, ts: str, value: str, range_ms: int, out: str) -> DataFrame:
     """Add ``out``: the mean of non-null ``value`` over rows of the same ``key`` with
     ``ts`` in ``[ts - range, ts]`` (rows with equal ``ts`` included), as a double.
 
-    A range window partitioned by the key would hold a key's whole history in one
-    task. Instead, with ``S(t)`` and ``C(t)`` the sum and count of values at times
-    up to ``t``, the mean is ``(S(ts) - S(< ts - range)) / (C(ts) - C(< ts - range))``:
-    per (key, time) totals and one probe per time at ``ts - range`` are accumulated
-    in a single blocked ``prefix_scan``, so every step stays spread over (key, block)
-    tasks whatever the size of a key or a burst.
+    A range window partitioned by the key would hold a key's whole history in one task.
+    Rows are first summed per key and time, and time is cut into stretches of six ranges;
+    each stretch also gets the last range before it, so a window within (key, stretch)
+    sees all it needs.
     """
-    from rivulet.operators.scan import balanced_blocks, prefix_scan, running_sum
-
-    us = F.unix_micros(F.col(ts))
-    width = range_ms * 1000
+    us, width = F.unix_micros(F.col(ts)), range_ms * 1000
     per_time = df.groupBy(key, us.alias("_t")).agg(
-        F.sum(F.col(value).cast("bigint")).alias("_s"), F.count(value).alias("_c")
-    )
-    # Data rows (kind 1) and, per data time t, a probe (kind 0) at t - range that sorts
-    # before data of its own time, so its running totals cover times < t - range.
-    data = per_time.withColumn("_kind", F.lit(1))
-    probes = per_time.select(
-        key, (F.col("_t") - F.lit(width)).alias("_t"), F.lit(0).cast("bigint").alias("_s"),
-        F.lit(0).cast("bigint").alias("_c"), F.lit(0).alias("_kind"),
-    )
-    points = data.unionByName(probes)
-    sampled = None if sample is None else sample.select(us.alias("_t"))
-    blocked = balanced_blocks(points, F.col("_t"), blocks, name="_blk", sample=sampled)
-    totals = prefix_scan(
-        blocked,
-        {"_S": running_sum(F.col("_s")), "_C": running_sum(F.col("_c"))},
-        keys=[key],
-        order=["_t", "_kind"],
-        block=F.col("_blk"),
-    )
-    upto = totals.where(F.col("_kind") == 1).select(key, "_t", "_S", "_C")
-    before = totals.where(F.col("_kind") == 0).select(
-        key, (F.col("_t") + F.lit(width)).alias("_t"), F.col("_S").alias("_S0"), F.col("_C").alias("_C0")
+        F.sum(F.col(value).cast("double")).alias("_s"), F.count(value).alias("_c")
     )
-    window = upto.join(before, on=[key, "_t"], how="left").select(
-        key,
-        "_t",
-        (F.col("_S") - F.coalesce(F.col("_S0"), F.lit(0))).alias("_sum"),
-        (F.col("_C") - F.coalesce(F.col("_C0"), F.lit(0))).alias("_cnt"),
+    stretch = F.floor(F.col("_t") / F.lit(6 * width))
+    ahead = F.floor((F.col("_t") + F.lit(width)) / F.lit(6 * width))
+    placed = per_time.withColumn("_own", stretch).withColumn("_part", F.explode(F.array_distinct(F.array("_own", ahead))))
+    frame = Window.partitionBy(key, "_part").orderBy("_t").rangeBetween(-width, 0)
+    summed = placed.withColumns({"_sum": F.sum("_s").over(frame), "_cnt": F.sum("_c").over(frame)}).where("_part = _own")
+    means = summed.select(
+        F.col(key).alias("_mean_key"), F.col("_t").alias("_mean_t"), F.when(F.col("_cnt") > 0, F.col("_sum") / F.col("_cnt")).alias(out)
     )
-    means = window.select(key, "_t", F.when(F.col("_cnt") > 0, F.col("_sum").cast("double") / F.col("_cnt")).alias(out))
-    return df.withColumn("_t", us).join(means, on=[key, "_t"], how="left").drop("_t")
+    matched = df.join(means, F.col(key).eqNullSafe(F.col("_mean_key")) & (us == F.col("_mean_t")), "left")
+    return matched.drop("_mean_key", "_mean_t")

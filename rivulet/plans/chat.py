@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.functions.records import chat_records, chat_split
+from rivulet.functions.records import chat_records, chat_split, millis_timestamp
 from rivulet.functions.text import java_split_tokens
 from rivulet.operators.lateness import LATE, ON_TIME, TOO_LATE, first_arrival_at_or_after, lateness_status
 from rivulet.operators.ranking import top_n
@@ -47,7 +47,7 @@ def _chat_with_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _ms_ts(col: str) -> F.Column:
-    return F.timestamp_millis(F.col(col))
+    return millis_timestamp(F.col(col))
 
 
 # Valid distinct chat records in DuckDB, shared by the SQL statements below.
@@ -119,7 +119,7 @@ def chat_event_seconds(spark: SparkSession, folder: str) -> DataFrame:
     """Event times truncated to whole seconds (toward minus infinity)."""
     chat = _chat(spark, folder)
     whole = F.col("ts_ms") - F.pmod(F.col("ts_ms"), F.lit(1000))
-    return chat.select("kpartition", "koffset", "uname", "ts_ms", F.timestamp_millis(whole).alias("event_sec"))
+    return chat.select("kpartition", "koffset", "uname", "ts_ms", millis_timestamp(whole).alias("event_sec"))
 
 
 CHAT_EVENT_SECONDS_SQL = CHAT_RECORDS_SQL + """
@@ -201,7 +201,7 @@ def running_word_count(spark: SparkSession, folder: str, blocks: int | None = AR
     """Per word occurrence in arrival order, the word's count so far (a frequent word
     is counted in arrival blocks of similar size, so it never lands in one task)."""
     feed = read_table(spark, folder, "chat_feed")
-    toks = balanced_blocks(_tokens(_chat(spark, folder)), F.unix_micros("ktime"), blocks, sample=feed)
+    toks = balanced_blocks(_tokens(_chat(spark, folder)), F.unix_micros("ktime"), ARRIVAL[1:], blocks, sample=feed)
     counted = prefix_scan(
         toks,
         {"running": running_count()},
@@ -226,7 +226,7 @@ def chat_event_lag(spark: SparkSession, folder: str, blocks: int | None = ARRIVA
     A running value over the global arrival order: the rows are cut into ``blocks``
     arrival ranges of similar size (bursts included), each scanned in its own task."""
     feed = read_table(spark, folder, "chat_feed")
-    chat = balanced_blocks(_chat(spark, folder), F.unix_micros("ktime"), blocks, sample=feed)
+    chat = balanced_blocks(_chat(spark, folder), F.unix_micros("ktime"), ARRIVAL[1:], blocks, sample=feed)
     scanned = prefix_scan(
         chat,
         {"prev_ts": previous_value(F.col("ts_ms")), "max_before": running_max(F.col("ts_ms"))},
@@ -356,37 +356,17 @@ FROM s WHERE status = 'on_time' GROUP BY uname, ws
 """
 
 
-def chat_window_refires(spark: SparkSession, folder: str, blocks: int | None = ARRIVAL_BLOCKS) -> DataFrame:
+def chat_window_refires(spark: SparkSession, folder: str) -> DataFrame:
     """Each user window's count at its first firing and again for every late row.
 
-    One blocked scan over the labelled rows of each (user, window) gives every late
-    row its rank among the window's late rows and every row the window's on-time
-    total; the first on-time row carries firing 0."""
+    No firing names a row, so windows are only counted: the on-time rows make firing 0,
+    and the k-th late row makes firing k with k more."""
     keys = ["uname", "window_start", "window_end"]
     status = classify_chat(_chat(spark, folder), 10_000, 1_000, 5_000, _chat_with_copies(spark, folder))
-    flags = status.where(F.col("status") != TOO_LATE).select(
-        *keys,
-        *ARRIVAL,
-        (F.col("status") == LATE).cast("int").alias("is_late"),
-        (F.col("status") == ON_TIME).cast("int").alias("is_on"),
-    )
-    feed = read_table(spark, folder, "chat_feed")
-    flags = balanced_blocks(flags, F.unix_micros("ktime"), blocks, sample=feed)
-    scanned = prefix_scan(
-        flags,
-        {"late_k": running_sum(F.col("is_late").cast("bigint")), "on_k": running_sum(F.col("is_on").cast("bigint"))},
-        keys=keys,
-        order=ARRIVAL,
-        block=F.col("_balanced_block"),
-        totals={"on_total": F.col("is_on").cast("bigint")},
-    )
-    fires = scanned.where((F.col("is_late") == 1) | ((F.col("is_on") == 1) & (F.col("on_k") == 1)))
-    late = F.col("is_late") == 1
-    return fires.select(
-        *keys,
-        F.when(late, F.col("late_k")).otherwise(F.lit(0)).cast("int").alias("firing"),
-        F.when(late, F.col("on_total") + F.col("late_k")).otherwise(F.col("on_total")).alias("n"),
-    )
+    counts = status.groupBy(*keys).agg(F.count_if(F.col("status") == ON_TIME).alias("on"), F.count_if(F.col("status") == LATE).alias("late"))
+    first = F.when(F.col("on") > 0, F.lit(0)).otherwise(F.lit(1)).cast("bigint")
+    fired = counts.where((F.col("on") > 0) | (F.col("late") > 0)).withColumn("firing", F.explode(F.sequence(first, F.col("late"))))
+    return fired.select(*keys, F.col("firing").cast("int").alias("firing"), (F.col("on") + F.col("firing")).alias("n"))
 
 
 CHAT_WINDOW_REFIRES_SQL = CHAT_STATUS_SQL.format(delay=1000, lateness=5000) + """

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.functions.records import goods_records
+from rivulet.functions.records import goods_records, millis_timestamp
 from rivulet.operators.joins import cogroup_windows, interval_join, window_join
 from rivulet.sources.tables import read_table
 
@@ -110,8 +110,8 @@ def goods_tumbling_join(spark: SparkSession, folder: str) -> DataFrame:
         info,
         price,
         key="gid",
-        left_ts=F.timestamp_millis("info_ts"),
-        right_ts=F.timestamp_millis("price_ts"),
+        left_ts=millis_timestamp(F.col("info_ts")),
+        right_ts=millis_timestamp(F.col("price_ts")),
         size_ms=10_000,
     )
     return pairs.select("window_start", "window_end", *PAIR_COLUMNS)
@@ -148,8 +148,8 @@ def goods_sliding_join(spark: SparkSession, folder: str) -> DataFrame:
         info,
         price,
         key="gid",
-        left_ts=F.timestamp_millis("info_ts"),
-        right_ts=F.timestamp_millis("price_ts"),
+        left_ts=millis_timestamp(F.col("info_ts")),
+        right_ts=millis_timestamp(F.col("price_ts")),
         size_ms=10_000,
         slide_ms=3_000,
     )
@@ -166,7 +166,7 @@ def goods_cogroup(spark: SparkSession, folder: str) -> DataFrame:
         infos,
         prices,
         key="gid",
-        ts=F.timestamp_millis("ts_ms"),
+        ts=millis_timestamp(F.col("ts_ms")),
         size_ms=10_000,
         order=["ts_ms", "kpartition", "koffset"],
         payload="payload",

@@ -26,8 +26,10 @@ SALE_BLOCKS = None
 ORDER_BLOCK = 1 << 20
 
 
-def _sales(spark: SparkSession, folder: str) -> DataFrame:
-    return sales_records(read_table(spark, folder, "goods_sales"))
+def _sales(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """Distinct orders with ``order_id`` and the given columns only, so that neither the
+    scan nor the removal of copies handles the others."""
+    return sales_records(read_table(spark, folder, "goods_sales").select("order_id", *columns))
 
 
 SALES_SQL = """
@@ -55,7 +57,7 @@ GROUP BY ws{keys}
 
 def goods_tumble_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Units sold per good in 5-second tumbling event-time windows."""
-    sales = _sales(spark, folder).where(F.col("gid").isNotNull())
+    sales = _sales(spark, folder, "sale_ts", "gid", "qty").where(F.col("gid").isNotNull())
     w = tumble(sales, "sale_ts", 5_000)
     return w.groupBy("window_start", "window_end", "gid").agg(F.sum(F.col("qty").cast("bigint")).alias("units"))
 
@@ -65,7 +67,7 @@ GOODS_TUMBLE_SALES_SQL = _window_sql(5000, 5000, ", gid", "sum(qty) AS units", "
 
 def goods_hop_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Units sold per good in 10-second windows sliding every 5 seconds."""
-    sales = _sales(spark, folder).where(F.col("gid").isNotNull())
+    sales = _sales(spark, folder, "sale_ts", "gid", "qty").where(F.col("gid").isNotNull())
     w = hop(sales, "sale_ts", 10_000, 5_000)
     return w.groupBy("window_start", "window_end", "gid").agg(F.sum(F.col("qty").cast("bigint")).alias("units"))
 
@@ -75,7 +77,7 @@ GOODS_HOP_SALES_SQL = _window_sql(10000, 5000, ", gid", "sum(qty) AS units", "gi
 
 def goods_cumulate_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Cumulative units per good in each 30-second period, at every 5-second step."""
-    sales = _sales(spark, folder).where(F.col("gid").isNotNull())
+    sales = _sales(spark, folder, "sale_ts", "gid", "qty").where(F.col("gid").isNotNull())
     return cumulate_sums(sales, "sale_ts", ["gid"], {"units": F.col("qty").cast("bigint")}, 5_000, 30_000)
 
 
@@ -94,7 +96,7 @@ FROM w GROUP BY ps, we, gid
 
 def goods_window_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Units and orders across all goods per 5-second tumbling window."""
-    w = tumble(_sales(spark, folder), "sale_ts", 5_000)
+    w = tumble(_sales(spark, folder, "sale_ts", "qty"), "sale_ts", 5_000)
     return w.groupBy("window_start", "window_end").agg(
         F.sum(F.col("qty").cast("bigint")).alias("units"), F.count(F.lit(1)).alias("orders")
     )
@@ -110,7 +112,11 @@ def moving_avg_rows(spark: SparkSession, folder: str, blocks: int | None = SALE_
     windows ending at it and at the next two row numbers."""
     raw = read_table(spark, folder, "goods_sales")
     sales = balanced_blocks(
-        _sales(spark, folder).where(F.col("gtype").isNotNull()), F.unix_micros("sale_ts"), blocks, sample=raw
+        _sales(spark, folder, "sale_ts", "gtype", "price").where(F.col("gtype").isNotNull()),
+        F.unix_micros("sale_ts"),
+        ["order_id"],
+        blocks,
+        sample=raw,
     )
     numbered = number_rows(sales, ["gtype"], ["sale_ts", "order_id"], F.col("_balanced_block")).drop("_balanced_block")
     this = F.col("rn") == F.col("r")
@@ -136,12 +142,11 @@ FROM s WHERE gtype IS NOT NULL
 """
 
 
-def moving_avg_range(spark: SparkSession, folder: str, range_ms: int = 10_000, blocks: int | None = SALE_BLOCKS) -> DataFrame:
+def moving_avg_range(spark: SparkSession, folder: str, range_ms: int = 10_000) -> DataFrame:
     """Per goods type, the mean price over the ``range_ms`` up to each sale, peers
     included (see ``rivulet.operators.windows.range_mean``)."""
-    raw = read_table(spark, folder, "goods_sales")
-    sales = _sales(spark, folder).where(F.col("gtype").isNotNull())
-    out = range_mean(sales, key="gtype", ts="sale_ts", value="price", range_ms=range_ms, out="avg10", blocks=blocks, sample=raw)
+    sales = _sales(spark, folder, "sale_ts", "gtype", "price").where(F.col("gtype").isNotNull())
+    out = range_mean(sales, key="gtype", ts="sale_ts", value="price", range_ms=range_ms, out="avg10")
     return out.select("order_id", "gtype", "sale_ts", "price", "avg10")
 
 
@@ -153,13 +158,13 @@ FROM s WHERE gtype IS NOT NULL
 """
 
 
-def _priced(spark: SparkSession, folder: str) -> DataFrame:
-    return _sales(spark, folder).where(F.col("gtype").isNotNull() & F.col("price").isNotNull())
+def _priced(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    return _sales(spark, folder, "gtype", "price", *columns).where(F.col("gtype").isNotNull() & F.col("price").isNotNull())
 
 
 def top_n_prices(spark: SparkSession, folder: str) -> DataFrame:
     """The three highest-priced sales per goods type (ties by order_id)."""
-    ranked = top_n(_priced(spark, folder), ["gtype"], [F.col("price").desc(), F.col("order_id").asc()], 3)
+    ranked = top_n(_priced(spark, folder, "gid"), ["gtype"], [F.col("price").desc(), F.col("order_id").asc()], 3)
     return ranked.select("gtype", "rownum", "order_id", "gid", "price")
 
 
@@ -174,7 +179,7 @@ SELECT gtype, CAST(rn AS INTEGER) AS rownum, order_id, gid, price FROM r WHERE r
 
 def window_top_n(spark: SparkSession, folder: str) -> DataFrame:
     """The three highest-priced sales per goods type in each 10-second window."""
-    w = tumble(_priced(spark, folder), "sale_ts", 10_000)
+    w = tumble(_priced(spark, folder, "sale_ts", "gid"), "sale_ts", 10_000)
     ranked = top_n(w, ["window_start", "gtype"], [F.col("price").desc(), F.col("order_id").asc()], 3)
     return ranked.select("window_start", "window_end", "gtype", "rownum", "order_id", "gid", "price")
 
@@ -194,7 +199,7 @@ FROM r WHERE rn <= 3
 
 def window_top_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The three goods types with the highest summed price per 10-second window."""
-    w = tumble(_priced(spark, folder), "sale_ts", 10_000)
+    w = tumble(_priced(spark, folder, "sale_ts"), "sale_ts", 10_000)
     sums = w.groupBy("window_start", "window_end", "gtype").agg(F.sum(F.col("price").cast("bigint")).alias("sp"))
     ranked = top_n(sums, ["window_start"], [F.col("sp").desc(), F.col("gtype").asc()], 3)
     return ranked.select("window_start", "window_end", "rownum", "gtype", "sp")
@@ -222,7 +227,7 @@ def weighted_avg_price(spark: SparkSession, folder: str) -> DataFrame:
     """Weighted mean price per goods type (weights from the order's weight); the
     aggregate is merged from partial sums, so a type with most rows stays spread."""
     register_weighted_avg(spark)
-    return _priced(spark, folder).groupBy("gtype").agg(weighted_avg(F.col("weight"), F.col("price")))
+    return _priced(spark, folder, "weight").groupBy("gtype").agg(weighted_avg(F.col("weight"), F.col("price")))
 
 
 WEIGHTED_AVG_PRICE_SQL = SALES_SQL + """
@@ -293,7 +298,7 @@ WHERE rn = 1 OR pf IS DISTINCT FROM first OR ps IS DISTINCT FROM second
 
 def sales_catalog_join(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct sale with its catalogue entry; ``known`` flags a matching good."""
-    sales = _sales(spark, folder).select("order_id", "gid", "qty", "price")
+    sales = _sales(spark, folder, "gid", "qty", "price")
     goods = read_table(spark, folder, "goods").select("gid", "gname", "list_price", F.lit(True).alias("_hit"))
     joined = sales.join(goods, on="gid", how="left")
     return joined.select(

@@ -25,7 +25,8 @@ def json_records(df: DataFrame, fields: list[str]) -> DataFrame:
 def upsert_records(df: DataFrame, keys: list[str], fields: list[str]) -> DataFrame:
     """Upsert-sink records: ``key`` is the key columns as CSV text, ``value`` the row
     as a JSON object (a deletion would be a null value)."""
-    key = F.to_csv(F.struct(*keys))
+    # White space is part of a key: " a" and "a" are different rows.
+    key = F.to_csv(F.struct(*keys), {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"})
     value = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
     return df.withColumns({"key": key, "value": value})
 

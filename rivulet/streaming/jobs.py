@@ -9,12 +9,12 @@ through their metadata log, ``foreachBatch`` sinks write versions keyed by batch
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from rivulet.functions.records import kv_split, topic_fields
+from rivulet.functions.records import kv_split, millis_timestamp, topic_fields
 from rivulet.functions.text import java_split_tokens
 from rivulet.operators.changelog import change_key
 from rivulet.operators.lateness import LATE, ON_TIME, lateness_status
@@ -51,9 +51,22 @@ def read_stream(spark: SparkSession, path: str, schema: StructType, files_per_ba
     return reader.parquet(path)
 
 
-def _redelivered_once(feed: DataFrame, keys: list[str], time_col: str, delay: str) -> DataFrame:
-    """Drop redelivered copies that arrive within ``delay`` of the first (bounded state)."""
-    return feed.withWatermark(time_col, delay).dropDuplicatesWithinWatermark(keys)
+def _redelivered_once(feed: DataFrame, keys: list[str], delay: str) -> DataFrame:
+    """Drop copies read within ``delay`` of the first, and no other row.
+
+    The watermark that bounds the state runs on the time a row is read, not on a time it
+    carries, so a row is never too late for it however old its own times are.
+    """
+    read_at = feed.withColumn("_read_at", F.current_timestamp()).withWatermark("_read_at", delay)
+    return read_at.dropDuplicatesWithinWatermark(keys).drop("_read_at")
+
+
+def _utc_hour(ms: Column) -> Column:
+    """``yyyy-MM-dd-HH`` of epoch milliseconds in UTC, whatever the session's time zone."""
+    hours = F.floor(ms / 3_600_000)
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(hours / 24).cast("int"))
+    hour = F.lpad(F.pmod(hours, F.lit(24)).cast("string"), 2, "0")
+    return F.when(millis_timestamp(ms).isNotNull(), F.concat_ws("-", day.cast("string"), hour))
 
 
 def _start(df: DataFrame, checkpoint: str, *, fmt: str, path: str, mode: str = "append", partition: list[str] | None = None, available_now: bool = True) -> StreamingQuery:
@@ -87,10 +100,10 @@ def start_chat_table(
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Parse the chat topic into a table partitioned by event hour, and invalid
     records into a reject table with their raw value; redelivered copies once."""
-    distinct = _redelivered_once(feed, ["kpartition", "koffset"], "ktime", copy_delay)
+    distinct = _redelivered_once(feed, ["kpartition", "koffset"], copy_delay)
     rec = topic_fields(F.col("value"), ("uname", "msg"))
     tagged = distinct.withColumn("_rec", rec)
-    event_ts = F.timestamp_millis(F.col("_rec.ts_ms"))
+    event_ts = millis_timestamp(F.col("_rec.ts_ms"))
     valid = tagged.where(F.col("_rec").isNotNull()).select(
         "kpartition",
         "koffset",
@@ -99,7 +112,7 @@ def start_chat_table(
         F.col("_rec.msg").alias("msg"),
         F.col("_rec.ts_ms").alias("ts_ms"),
         event_ts.alias("event_ts"),
-        F.date_format(event_ts, "yyyy-MM-dd-HH").alias("event_hour"),
+        _utc_hour(F.col("_rec.ts_ms")).alias("event_hour"),
     )
     rejects = tagged.where(F.col("_rec").isNull()).select("kpartition", "koffset", "ktime", "value")
     q1 = _start(valid, f"{checkpoint}/valid", fmt="parquet", path=table_path, partition=["event_hour"], available_now=available_now)
@@ -140,17 +153,18 @@ def start_sequence_numbers(lines: DataFrame, out_path: str, checkpoint: str, *,
     return _start(numbered, checkpoint, fmt="parquet", path=out_path, available_now=available_now)
 
 
-def start_expiring_count(lines: DataFrame, out_path: str, checkpoint: str, *, idle_ms: int = 60_000, ttl_ms: int | None = 60_000, available_now: bool = True) -> StreamingQuery:
-    """Per valid line, its key's counter that restarts after ``idle_ms`` without a
-    line of the key; idle keys also expire from the state store after ``ttl_ms``."""
+def start_expiring_count(lines: DataFrame, out_path: str, checkpoint: str, *, idle_ms: int = 60_000, available_now: bool = True) -> StreamingQuery:
+    """Per valid line, its key's counter that restarts after more than ``idle_ms`` of
+    ``arrived`` time without a line of the key. Only arrival times decide: a paused or
+    replayed stream counts the same. State is two numbers per key."""
     use_rocksdb_state(lines.sparkSession)
     valid, _ = kv_split(lines)
     columns = ["seq", "key", "arrived", "cnt"]
     counted = valid.select("seq", "key", "arrived").groupBy("key").transformWithStateInPandas(
-        statefulProcessor=ExpiringCounter(idle_ms, ttl_ms, columns),
+        statefulProcessor=ExpiringCounter(idle_ms, columns),
         outputStructType="seq LONG, key STRING, arrived TIMESTAMP, cnt LONG",
         outputMode="Append",
-        timeMode="ProcessingTime" if ttl_ms else "None",
+        timeMode="None",
     )
     return _start(counted, checkpoint, fmt="parquet", path=out_path, available_now=available_now)
 
@@ -159,7 +173,7 @@ def start_running_word_count(feed: DataFrame, out_path: str, checkpoint: str, *,
     """For every word occurrence in arrival order, the word's count so far; the
     counts are keyed state, so a restart continues without recounting."""
     use_rocksdb_state(feed.sparkSession)
-    distinct = _redelivered_once(feed, ["kpartition", "koffset"], "ktime", copy_delay)
+    distinct = _redelivered_once(feed, ["kpartition", "koffset"], copy_delay)
     rec = topic_fields(F.col("value"), ("uname", "msg"))
     chat = distinct.withColumn("_rec", rec).where(F.col("_rec").isNotNull())
     tokens = chat.select(
@@ -179,7 +193,7 @@ def start_top_n_prices(sales: DataFrame, table: VersionedTable, checkpoint: str,
     """The ``n`` highest-priced sales per goods type, kept as keyed state and
     upserted by ``(gtype, rownum)`` whenever a rank changes."""
     use_rocksdb_state(sales.sparkSession)
-    distinct = _redelivered_once(sales, ["order_id"], "sale_ts", copy_delay)
+    distinct = _redelivered_once(sales, ["order_id"], copy_delay)
     priced = distinct.where(F.col("gtype").isNotNull() & F.col("price").isNotNull()).select(
         "gtype", F.col("price").cast("long").alias("price"), F.col("order_id").cast("long").alias("order_id"), "gid"
     )
@@ -196,10 +210,10 @@ def start_top_n_prices(sales: DataFrame, table: VersionedTable, checkpoint: str,
 def start_user_window_counts(feed: DataFrame, table: VersionedTable, checkpoint: str, *, copy_delay: str = "10 minutes", available_now: bool = True) -> StreamingQuery:
     """Valid chat messages per user and 10-second event-time window, every row
     counted however late (window state is never dropped), upserted per window."""
-    distinct = _redelivered_once(feed, ["kpartition", "koffset"], "ktime", copy_delay)
+    distinct = _redelivered_once(feed, ["kpartition", "koffset"], copy_delay)
     rec = topic_fields(F.col("value"), ("uname", "msg"))
     chat = distinct.withColumn("_rec", rec).where(F.col("_rec").isNotNull()).select(
-        F.col("_rec.uname").alias("uname"), F.timestamp_millis(F.col("_rec.ts_ms")).alias("event_ts")
+        F.col("_rec.uname").alias("uname"), millis_timestamp(F.col("_rec.ts_ms")).alias("event_ts")
     )
     counts = tumble(chat, "event_ts", 10_000).groupBy("uname", "window_start", "window_end").agg(
         F.count(F.lit(1)).alias("n")
@@ -236,10 +250,11 @@ def current_rows(table: VersionedTable) -> DataFrame | None:
     return None if df is None else df.where(F.col("op") != "d").select("deptno", "dname", "loc")
 
 
-def goods_record_stream(feed: DataFrame, delay: str = "2 hours") -> tuple[DataFrame, DataFrame]:
-    """``(infos, prices)`` of a goods topic stream: valid records with an event-time
-    watermark of ``delay``, redelivered copies once (a copy repeats its event time);
-    columns gid, payload, ts_ms, kpartition, koffset and ``event_time``."""
+def goods_record_stream(feed: DataFrame, delay: str | None = None, copy_delay: str = "10 minutes") -> tuple[DataFrame, DataFrame]:
+    """``(infos, prices)`` of a goods topic stream: valid records, redelivered copies
+    once; columns gid, payload, ts_ms, kpartition, koffset and ``event_time``. With
+    ``delay``, event times carry a watermark, which bounds the state of joins: a record
+    whose event time lies further back than that takes no part in them."""
     rec = topic_fields(F.col("value"), ("gid", "payload"))
     parsed = feed.withColumn("_rec", rec).where(F.col("_rec").isNotNull()).select(
         "topic",
@@ -248,9 +263,14 @@ def goods_record_stream(feed: DataFrame, delay: str = "2 hours") -> tuple[DataFr
         F.col("_rec.ts_ms").alias("ts_ms"),
         "kpartition",
         "koffset",
-        F.timestamp_millis(F.col("_rec.ts_ms")).alias("event_time"),
+        millis_timestamp(F.col("_rec.ts_ms")).alias("event_time"),
     )
-    distinct = _redelivered_once(parsed, ["topic", "kpartition", "koffset"], "event_time", delay)
+    identity = ["topic", "kpartition", "koffset"]
+    if delay:
+        # A stream has one watermark, so the join's bound also bounds the search for copies.
+        distinct = parsed.withWatermark("event_time", delay).dropDuplicatesWithinWatermark(identity)
+    else:
+        distinct = _redelivered_once(parsed, identity, copy_delay)
     cols = ["gid", "payload", "ts_ms", "kpartition", "koffset", "event_time"]
     return (
         distinct.where(F.col("topic") == "goodinfo").select(*cols),
@@ -385,7 +405,7 @@ def start_cumulate(
 
 def sales_stream(sales: DataFrame, copy_delay: str = "10 minutes") -> DataFrame:
     """Goods orders with redelivered copies once (bounded state)."""
-    return _redelivered_once(sales, ["order_id"], "sale_ts", copy_delay)
+    return _redelivered_once(sales, ["order_id"], copy_delay)
 
 
 def start_count_windows(
@@ -481,7 +501,7 @@ def start_lateness_routing(
 ) -> StreamingQuery:
     """Label chat records on_time / late / too_late as they stream in; window
     contents and the side output of too-late rows follow from ``router.rows()``."""
-    distinct = _redelivered_once(feed, ["kpartition", "koffset"], "ktime", copy_delay)
+    distinct = _redelivered_once(feed, ["kpartition", "koffset"], copy_delay)
     rec = topic_fields(F.col("value"), ("uname", "msg"))
     chat = distinct.withColumn("_rec", rec).where(F.col("_rec").isNotNull()).select(
         "kpartition", "koffset", "ktime", F.col("_rec.uname").alias("uname"), F.col("_rec.msg").alias("msg"),

@@ -45,14 +45,13 @@ class RunningCounter(StatefulProcessor):
 
 class ExpiringCounter(StatefulProcessor):
     """Per key, a counter that restarts when a row arrives more than ``idle_ms`` after
-    the key's previous row (by the ``arrived`` column). The state also carries a
-    processing-time TTL, so keys that go quiet leave the state store."""
+    the key's previous row, by the ``arrived`` column alone."""
 
-    def __init__(self, idle_ms: int, ttl_ms: int | None, columns: list[str]):
-        self.idle_ms, self.ttl_ms, self.columns = idle_ms, ttl_ms, columns
+    def __init__(self, idle_ms: int, columns: list[str]):
+        self.idle_ms, self.columns = idle_ms, columns
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState("last", "arrived_us LONG, cnt LONG", self.ttl_ms)
+        self.state = handle.getValueState("last", "arrived_us LONG, cnt LONG")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         pdf = _batch(rows, ["seq"])

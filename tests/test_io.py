@@ -38,8 +38,15 @@ def test_csv_reads_declared_schema(spark, folder):
 @pytest.mark.parametrize("bad", ["x,SALES,CHICAGO", "30,SALES", "30,SALES,CHICAGO,EXTRA"])
 def test_csv_fails_on_malformed_lines(spark, folder, bad):
     write_text(folder, ["10,ACCOUNTING,NEW YORK", bad])
-    with pytest.raises(Exception):
-        read_csv(spark, folder, "deptno BIGINT, dname STRING, loc STRING").collect()
+    table = read_csv(spark, folder, "deptno BIGINT, dname STRING, loc STRING")
+    for use in (table.collect, table.count, table.select("dname").collect):
+        with pytest.raises(Exception):
+            use()
+
+
+def test_upsert_keys_keep_their_spaces(spark):
+    rows = spark.createDataFrame([(" a ", 1), ("a", 2)], "k string, n int")
+    assert sorted(r.key for r in upsert_records(rows, ["k"], ["n"]).collect()) == [" a ", "a"]
 
 
 def test_json_reads_nulls_absent_fields_and_decimals(spark, folder):

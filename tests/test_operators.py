@@ -3,6 +3,7 @@
 import random
 from datetime import datetime, timezone
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -185,7 +186,7 @@ def test_running_top_two_accepts_negative_values(spark):
 
 
 def test_running_extremes_keep_first_row_fields(spark):
-    rows = [(1, "math2", 200), (2, "math1", 100), (3, "math4", 400), (4, "math3", 300)]
+    rows = [(1, "fig", 31), (2, "yam", 8), (3, "pea", 57), (4, "nut", 44), (5, "oat", 57)]
     df = spark.createDataFrame(rows, "seq long, name string, v int").withColumn("k", F.length("name"))
     out = prefix_scan(
         df,
@@ -199,18 +200,19 @@ def test_running_extremes_keep_first_row_fields(spark):
         block=seq_blocks("seq", 2),
     )
     last = out.orderBy(F.desc("seq")).first()
-    assert (last.mx, last.first_seq, last.arg.n, last.arg.v) == (400, 1, "math4", 400)
+    assert (last.mx, last.first_seq, last.arg.n, last.arg.v) == (57, 1, "pea", 57)
 
 
 def test_running_leaders_strict_ties(spark):
-    rows = [(1, "Alice", 85), (2, "Bob", 92), (3, "Charlie", 78), (4, "David", 90), (5, "Eve", 92)]
+    rows = [(1, "elm", 6), (2, "ash", -2), (3, "oak", 9), (4, "fir", -2), (5, "yew", 9), (6, "box", 3)]
     df = spark.createDataFrame(rows, "seq long, name string, v int")
     top = F.struct(F.col("v").alias("v"), (-F.col("seq")).alias("s"), F.col("name").alias("n"))
     low = F.struct(F.col("v").alias("v"), F.col("seq").alias("s"), F.col("name").alias("n"))
     out = prefix_scan(df, {"hi": running_max(top), "lo": running_min(low)}, order=["seq"], block=seq_blocks("seq", 2))
     got = [(r.hi.n, r.hi.v, r.lo.n, r.lo.v) for r in out.orderBy("seq").collect()]
-    assert got[3] == ("Bob", 92, "Charlie", 78)
-    assert got[4] == ("Bob", 92, "Charlie", 78)
+    assert got[0] == ("elm", 6, "elm", 6)
+    assert got[3] == ("oak", 9, "ash", -2)
+    assert got[5] == ("oak", 9, "ash", -2)
 
 
 def test_weighted_average_is_not_inverted(spark):
@@ -227,10 +229,10 @@ def test_salted_sum_equals_plain_sum(spark):
 
 
 def test_stock_days_closed_form(spark):
-    df = spark.createDataFrame([(q,) for q in [51, 101, 202, 103, 100, 5, 11, 10]], "q int")
+    df = spark.createDataFrame([(q,) for q in [23, 40, 7, 12, 10, 95]], "q int")
     days, rest = stock_days(F.col("q"))
     got = {r.q: (r.rest, r.days) for r in df.select("q", rest.alias("rest"), days.alias("days")).collect()}
-    assert got == {51: (1, 5), 101: (1, 10), 202: (2, 20), 103: (3, 10), 100: (10, 9), 5: (-5, 1), 11: (1, 1), 10: (0, 1)}
+    assert got == {23: (3, 2), 40: (10, 3), 7: (-3, 1), 12: (2, 1), 10: (0, 1), 95: (5, 9)}
 
 
 def test_merge_streams_keeps_both_sides(spark):
@@ -252,34 +254,35 @@ def _changes(spark, rows):
 
 
 def test_changelog_bag(spark):
-    rows = [(1, "c", None, ("Alice", 12)), (2, "c", None, ("Bob", 5)), (3, "u", ("Alice", 12), ("Alice", 100))]
+    rows = [(1, "c", None, ("kiln", 3)), (2, "c", None, ("loom", 8)), (3, "c", None, ("loom", 8)), (4, "u", ("kiln", 3), ("kiln", 4))]
     got = sorted(tuple(r) for r in changelog_bag(_changes(spark, rows), ["name", "score"]).collect())
-    assert got == [("Alice", 100), ("Bob", 5)]
+    assert got == [("kiln", 4), ("loom", 8), ("loom", 8)]
 
 
 def test_apply_changes_orders_before_deleting(spark):
     rows = [
-        (4, "d", ("Bob", 5), None),
-        (1, "r", None, ("Alice", 1)),
-        (2, "c", None, ("Bob", 5)),
-        (3, "u", ("Alice", 1), ("Alice", 2)),
-        (5, "u", ("Carl", 0), ("Carl", 9)),
+        (4, "d", ("loom", 5), None),
+        (1, "r", None, ("kiln", 1)),
+        (2, "c", None, ("loom", 5)),
+        (3, "u", ("kiln", 1), ("kiln", 2)),
+        (5, "u", ("vice", 0), ("vice", 9)),
     ]
     got = sorted(tuple(r) for r in apply_changes(_changes(spark, rows), key="name", position="pos").collect())
-    assert got == [("Alice", 2), ("Carl", 9)]
+    assert got == [("kiln", 2), ("vice", 9)]
 
 
 def test_grouping_totals_row_counts(spark):
-    # Three-level rows in the shape of a province / city / county table.
-    rows = [("p1", "c1", "x1", 100), ("p1", "c2", "x2", 101), ("p1", "c2", "x1", 102), ("p2", "c1", "x4", 103),
-            ("p2", "c2", "x1", 104), ("p2", "c2", "x1", 105), ("p3", "c1", "x1", 106), ("p3", "c2", "x1", 107),
-            ("p3", "c2", "x2", 108), ("p4", "c1", "x1", 109), ("p4", "c2", "x1", 110)]
-    df = spark.createDataFrame(rows, "pid string, cid string, xid string, num int")
-    cols = ["pid", "cid", "xid"]
-    rollup = grouped_totals(df, cols, "rollup", {"total": F.sum("num")})
-    cube = grouped_totals(df, cols, "cube", {"total": F.sum("num")})
-    assert rollup.count() == 23 and cube.count() == 39
-    assert rollup.where("agg_mask = 7").first().total == 1155
+    rows = [("north", "n1", "tea", 7), ("north", "n1", "tea", 5), ("north", "n2", "oil", 2), ("south", "s1", "oil", 11), ("south", "s1", "tea", 1)]
+    df = spark.createDataFrame(rows, "region string, shop string, item string, sold int")
+    cols = ["region", "shop", "item"]
+    rollup = grouped_totals(df, cols, "rollup", {"total": F.sum("sold")})
+    cube = grouped_totals(df, cols, "cube", {"total": F.sum("sold")})
+    # Rollup: 4 leaves, 3 shops, 2 regions, 1 grand total. The cube adds 4 region-item and
+    # 4 shop-item pairs, 3 shops and 2 items on their own.
+    assert rollup.count() == 10 and cube.count() == 23
+    assert sorted(r.total for r in rollup.collect()) == [1, 2, 2, 11, 12, 12, 12, 12, 14, 26]
+    assert rollup.where("agg_mask = 7").first().total == 26
+    assert sorted(r.total for r in cube.where("region IS NULL AND shop IS NULL AND item IS NOT NULL").collect()) == [13, 13]
 
 
 def test_top_n_breaks_ties(spark):
@@ -347,3 +350,53 @@ def test_scale_settings_keep_what_the_session_set(spark):
     use_scale_settings(spark)
     assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "128MB"
     assert spark.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
+
+
+def test_integers_and_json_lines_are_whole(spark):
+    from rivulet.functions.records import kv_fields, millis_timestamp, topic_fields
+
+    lines = {"a:5": 5, "a:5\n": None, "a:5\r": None, "a:-7": -7, '{"key":"a","value":"5"} junk': None,
+             '{"key":"a","value":"5"}{}': None, '{"key":"a}","value":"5","x":{"y":1}} ': 5, '{"key":"a","value":"5"},{"key":"b"}': None, "{": None}
+    df = spark.createDataFrame([(k,) for k in lines], "s string")
+    assert {r.s: r.v for r in df.select("s", kv_fields(F.col("s"))["value"].alias("v")).collect()} == lines
+    # A valid record whose time is beyond all timestamps keeps its number.
+    (far,) = spark.createDataFrame([("u:hi:99999999999999999",)], "s string").select(topic_fields(F.col("s"))["ts_ms"].alias("ms")).withColumn("at", millis_timestamp(F.col("ms"))).collect()
+    assert far.ms == 99999999999999999 and far.at is None
+
+
+def test_split_keeps_a_final_line_break(spark):
+    df = spark.createDataFrame([("a b \n",), ("a  ",)], "s string")
+    assert [r.t for r in df.select(java_split_tokens(F.col("s"), " ").alias("t")).collect()] == [["a", "b", "\n"], ["a"]]
+
+
+def test_null_keys_stay_in_a_scan(spark):
+    df = spark.createDataFrame([(1, None, 5), (2, "a", 1), (3, None, 2)], "seq long, k string, v long")
+    out = prefix_scan(df, {"s": running_sum(F.col("v"))}, keys=["k"], order=["seq"], block=seq_blocks("seq", 2))
+    assert sorted((r.seq, r.s) for r in out.collect()) == [(1, 5), (2, 1), (3, 7)]
+
+
+def _block_sizes(spark, rows, **options):
+    from rivulet.operators.scan import balanced_blocks
+
+    df = spark.createDataFrame(rows, "t long, part int, place long").repartition(8)
+    out = balanced_blocks(df, F.col("t"), ["part", "place"], name="b", **options)
+    found = sorted((r.t, r.part, r.place, tuple(r.b)) for r in out.collect())
+    blocks = [b for *_, b in found]
+    assert len(found) == len(rows) and blocks == sorted(blocks)
+    return [blocks.count(b) for b in sorted(set(blocks))] if len(set(blocks)) < 200 else list(pd.Series(blocks).value_counts())
+
+
+def test_thousands_of_even_blocks(spark):
+    sizes = _block_sizes(spark, [(i * 7, 0, i) for i in range(50_000)], blocks=5_000)
+    assert 4_500 <= len(sizes) <= 5_500 and max(sizes) <= 20
+
+
+def test_a_burst_at_one_time_is_split(spark):
+    rows = [(i, 0, i) for i in range(1_000)] + [(500, p, i) for p in (1, 2) for i in range(10_000)] + [(10**12, 0, 1)]
+    sizes = _block_sizes(spark, rows, blocks=20)
+    assert max(sizes) <= 2 * len(rows) / 20
+
+
+def test_blocks_of_no_rows_and_of_nulls(spark):
+    assert _block_sizes(spark, []) == []
+    assert sum(_block_sizes(spark, [(5, 0, 1)] * 3)) == 3

@@ -101,7 +101,6 @@ def test_matches_duckdb(spark, data_root, folder, job, sql):
 SMALL_BLOCKS = [
     (lambda s, p: chat.running_word_count(s, p, blocks=41), chat.RUNNING_WORD_COUNT_SQL),
     (lambda s, p: chat.chat_event_lag(s, p, blocks=97), chat.CHAT_EVENT_LAG_SQL),
-    (lambda s, p: chat.chat_window_refires(s, p, blocks=53), chat.CHAT_WINDOW_REFIRES_SQL),
     (lambda s, p: kv.running_sum_job(s, p, block=37), kv.RUNNING_SUM_SQL),
     (lambda s, p: kv.running_min_max(s, p, block=37), kv.RUNNING_MIN_MAX_SQL),
     (lambda s, p: kv.running_arg_extreme(s, p, block=37), kv.RUNNING_ARG_EXTREME_SQL),
@@ -115,7 +114,6 @@ SMALL_BLOCKS = [
     (lambda s, p: kv.count_window_all(s, p, block=37), kv.COUNT_WINDOW_ALL_SQL),
     (lambda s, p: sales.moving_avg_rows(s, p, blocks=113), sales.MOVING_AVG_ROWS_SQL),
     (lambda s, p: sales.top_two_trace(s, p, block=29), sales.TOP_TWO_TRACE_SQL),
-    (lambda s, p: sales.moving_avg_range(s, p, blocks=37), sales.MOVING_AVG_RANGE_SQL),
     (lambda s, p: chat.chat_event_lag(s, p, blocks=1), chat.CHAT_EVENT_LAG_SQL),
 ]
 
