@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.functions.records import sales_records
 from rivulet.functions.scores import explode_scores
+from rivulet.operators.scan import floor_to, prefix_scan, previous_value, running_max
 from rivulet.operators.sets import merge_streams
 from rivulet.operators.windows import tumble
 from rivulet.sources.tables import read_table
@@ -86,3 +88,67 @@ SELECT read_ts, sensor_id, kind, reading,
        CASE WHEN kind = 'smoke' THEN reading = 'yes' ELSE TRY_CAST(reading AS DOUBLE) <= 50 END AS safe
 FROM sensor_readings WHERE kind IN ('smoke', 'temp')
 """
+
+
+def shop_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """Views and visitors of every good in the catalogue against its orders and units sold.
+
+    A page belongs to a good when its address, without regard to case and one final
+    slash, ends in ``/item/`` and the good's id."""
+    url = F.regexp_replace(F.lower("url"), r"/\z", "")
+    views = (
+        _hits(spark, folder)
+        .where(F.contains(url, F.lit("/item/")))
+        .groupBy(F.substring_index(url, "/item/", -1).alias("gid"))
+        .agg(F.count("*").alias("views"), F.count_distinct("uid").alias("visitors"))
+    )
+    sales = sales_records(read_table(spark, folder, "goods_sales").select("order_id", "gid", "qty"))
+    sold = sales.groupBy("gid").agg(F.count("*").alias("orders"), F.sum(F.col("qty").cast("bigint")).alias("units"))
+    goods = read_table(spark, folder, "goods").select("gid", "gname").join(views, "gid", "left").join(sold, "gid", "left")
+    counts = goods.select("gid", "gname", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("views", "visitors", "orders", "units")))
+    return counts.withColumn("conversion", F.when(F.col("visitors") > 0, F.col("orders").cast("double") / F.col("visitors")))
+
+
+SHOP_CONVERSION_SQL = """
+WITH v AS (SELECT regexp_replace(lower(url), '/$', '') AS u, uid FROM page_hits),
+i AS (SELECT string_split(u, '/item/')[-1] AS gid, count(*) AS views, count(DISTINCT uid) AS visitors
+      FROM v WHERE contains(u, '/item/') GROUP BY 1),
+s AS (SELECT gid, count(*) AS orders, sum(qty) AS units
+      FROM (SELECT order_id, any_value(gid) AS gid, any_value(qty) AS qty FROM goods_sales GROUP BY order_id) GROUP BY gid)
+SELECT g.gid, g.gname, coalesce(views, 0) AS views, coalesce(visitors, 0) AS visitors, coalesce(orders, 0) AS orders,
+       coalesce(units, 0) AS units, CASE WHEN visitors > 0 THEN coalesce(orders, 0)::DOUBLE / visitors END AS conversion
+FROM goods g LEFT JOIN i ON i.gid = g.gid LEFT JOIN s ON s.gid = g.gid
+"""
+
+
+def visit_sessions(spark: SparkSession, folder: str, idle_ms: int = 1_800_000) -> DataFrame:
+    """Each visitor's page hits cut into visits where more than ``idle_ms`` pass without one.
+
+    Visits are found on the distinct times of each visitor, by running values in hourly
+    blocks, so that no visitor's whole history is one task."""
+    hits = _hits(spark, folder).where(F.col("uid").isNotNull())
+    times = hits.select("uid", F.unix_micros("hit_ts").alias("t")).distinct()
+    scan = {"keys": ["uid"], "order": ["t"], "block": floor_to(F.col("t"), 3_600_000_000)}
+    before = prefix_scan(times, {"previous": previous_value(F.col("t"))}, **scan)
+    opens = F.when(F.col("previous").isNull() | (F.col("t") - F.col("previous") > idle_ms * 1000), F.col("t"))
+    visits = prefix_scan(before, {"visit": running_max(opens)}, **scan).select("uid", F.timestamp_micros("t").alias("hit_ts"), "visit")
+    return (
+        hits.join(visits, ["uid", "hit_ts"])
+        .groupBy("uid", F.timestamp_micros("visit").alias("session_start"))
+        .agg(
+            F.max("hit_ts").alias("session_end"),
+            F.count("*").alias("hits"),
+            F.count_distinct("url").alias("pages"),
+            F.min(F.struct("hit_ts", "url"))["url"].alias("entry_url"),
+        )
+    )
+
+
+VISIT_SESSIONS_SQL = """
+WITH p AS (SELECT uid, hit_ts, url, lag(hit_ts) OVER (PARTITION BY uid ORDER BY hit_ts) AS prev FROM page_hits WHERE uid IS NOT NULL),
+n AS (SELECT *, sum(CASE WHEN prev IS NULL OR hit_ts - prev > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+             OVER (PARTITION BY uid ORDER BY hit_ts RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS visit FROM p)
+SELECT uid, min(hit_ts) AS session_start, max(hit_ts) AS session_end, count(*) AS hits, count(DISTINCT url) AS pages,
+       min(struct_pack(t := hit_ts, u := url)).u AS entry_url
+FROM n GROUP BY uid, visit
+"""

@@ -78,6 +78,8 @@ JOBS = [
     (depts.dept_changelog_bag, depts.DEPT_CHANGELOG_BAG_SQL),
     (depts.dept_change_log, depts.DEPT_CHANGE_LOG_SQL),
     (depts.dept_sales_upsert, depts.DEPT_SALES_UPSERT_SQL),
+    (shop.shop_conversion, shop.SHOP_CONVERSION_SQL),
+    (shop.visit_sessions, shop.VISIT_SESSIONS_SQL),
     (shop.pv_uv, shop.PV_UV_SQL),
     (shop.pv_uv_per_minute, shop.PV_UV_PER_MINUTE_SQL),
     (shop.movie_genre_scores, shop.MOVIE_GENRE_SCORES_SQL),
