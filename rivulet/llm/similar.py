@@ -34,9 +34,11 @@ SHINGLE = 5
 SIMILAR = (3, 4)
 
 #: Sets compared with others at a time, which bounds a task's memory.
-BLOCK = 4096
+BLOCK = 2048
 
 _SKETCH = 1 << 20
+#: Bytes of a set's sketch, and the sets of one hub that are compared by it at most.
+_BINS, _SKETCHED = 128, 8192
 #: Sets below this size have their own band, in which nearly every part holds one shingle.
 _SMALL = 64
 
@@ -150,6 +152,12 @@ def _buckets(texts: DataFrame, n: int, frequency: np.ndarray) -> DataFrame:
 
 
 def _whole_sets(texts: DataFrame, n: int, wanted: KeyFilter) -> DataFrame:
+    """``set`` and ``shingles`` of the wanted sets, each shingle by 32 bits of its hash.
+
+    Among two sets of 300, one pair in 50,000 has a chance equality, which moves their
+    similarity by one shingle. A set may come once per batch that holds it.
+    """
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, _, shingles, sizes, prints in _sets(batch.column(0), n):
@@ -157,28 +165,98 @@ def _whole_sets(texts: DataFrame, n: int, wanted: KeyFilter) -> DataFrame:
                 take = np.zeros(len(prints), bool)
                 take[once] = True
                 take &= (prints != 0) & wanted.may_hold(mix(prints))
-                values = shingles[np.repeat(take, sizes)]
-                yield pa.RecordBatch.from_arrays([pa.array(prints[take].view(np.int64)), lists(values.view(np.int64), sizes[take])], ["set", "shingles"])
+                values = (shingles[np.repeat(take, sizes)] >> np.uint64(32)).astype(np.uint32)
+                yield pa.RecordBatch.from_arrays([pa.array(prints[take].view(np.int64)), lists(values.view(np.int32), sizes[take])], ["set", "shingles"])
+
+    return texts.mapInArrow(run, "set long, shingles array<int>")
 
-    return texts.mapInArrow(run, "set long, shingles array<long>").dropDuplicates(["set"])
 
+def _alike(shared: np.ndarray, a: np.ndarray, b: int) -> np.ndarray:
+    return shared * SIMILAR[1] >= (a + b - shared) * SIMILAR[0]
 
-def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The ``set`` and ``hub`` pairs whose shingles reach the threshold."""
+
+def _sketches(texts: DataFrame, n: int, wanted: KeyFilter) -> DataFrame:
+    """``set`` and ``sketch``: a byte for each of ``_BINS`` parts of the domain, 0 for none.
+
+    The byte is that of the part's first shingle in a fixed order, so two sets agree in a
+    part as often as their similarity.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sides = []
-            for column in (2, 3):
-                size = pa.compute.list_value_length(batch.column(column)).to_numpy()
-                sides.append((size, mix(batch.column(column).flatten().to_numpy().view(np.uint64) + np.repeat(np.arange(len(size), dtype=np.uint64), size) * np.uint64(0x9E3779B97F4A7C15))))
-            (a, left), (b, right) = sides
-            shared = np.bincount(np.repeat(np.arange(len(a)), a)[np.isin(left, right)], minlength=len(a))
-            keep = pa.array(shared * SIMILAR[1] >= (a + b - shared) * SIMILAR[0])
-            yield pa.RecordBatch.from_arrays([batch.column(0).filter(keep), batch.column(1).filter(keep)], ["set", "hub"])
+            for _, _, shingles, sizes, prints in _sets(batch.column(0), n):
+                place = np.repeat(np.arange(len(sizes)), sizes) * _BINS + (shingles % np.uint64(_BINS)).astype(np.int64)
+                places, first = np.unique(place, return_index=True)
+                sketch = np.zeros(len(sizes) * _BINS, np.uint8)
+                sketch[places] = 1 + (shingles[first] >> np.uint64(40)) % np.uint64(255)
+                _, once = np.unique(prints, return_index=True)
+                take = once[(prints[once] != 0) & wanted.may_hold(mix(prints[once]))]
+                rows = sketch.reshape(-1, _BINS)
+                yield pa.RecordBatch.from_arrays([pa.array(prints[take].view(np.int64)), pa.array([rows[i].tobytes() for i in take], pa.binary())], ["set", "sketch"])
+
+    return texts.mapInArrow(run, "set long, sketch binary")
+
+
+def _row_sums(flags: np.ndarray) -> np.ndarray:
+    """True values per row of ``_BINS`` (fewer than 256), summed eight at a time."""
+    return ((flags.view(np.uint64).sum(axis=1) * np.uint64(0x0101010101010101)) >> np.uint64(56)).astype(np.int64)
+
 
-    hubs = sets.select(F.col("set").alias("hub"), F.col("shingles").alias("hub_shingles"))
-    return pairs.join(sets, "set").join(hubs, "hub").select("set", "hub", "shingles", "hub_shingles").mapInArrow(run, "set long, hub long")
+def _with_company(sketches: np.ndarray) -> np.ndarray:
+    """Which of the sketched sets may be similar to another one of them.
+
+    A set is left out only if its estimate lies 5.5 standard deviations below the
+    threshold for every other set: one similar pair in 50 million.
+    """
+    filled = (sketches != 0).astype(np.float32)
+    counts = filled.sum(axis=1)
+    out = np.zeros(len(sketches), bool)
+    least = SIMILAR[0] / SIMILAR[1]
+    for start in range(0, len(sketches), 256):
+        either = counts[start : start + 256, None] + counts - filled[start : start + 256] @ filled.T
+        enough = either * least - 5.5 * np.sqrt(either * least * (1 - least)) + _BINS - either
+        for i in range(start, min(start + 256, len(sketches))):
+            if not out[i]:
+                # Parts that are empty in both sets are equal too; ``enough`` counts them.
+                close = _row_sums(sketches == sketches[i]) >= enough[i - start]
+                close[i] = False
+                if close.any():
+                    out[i] = True
+                    out |= close
+    return out
+
+
+def _promising(members: DataFrame, sketches: DataFrame) -> DataFrame:
+    """``members`` without the sets that resemble no other set of their hub.
+
+    What shares only a common passage with its hub goes here, for the price of a short
+    sketch. Hubs with more than ``_SKETCHED`` sets keep all of them.
+    """
+
+    def settle(hub: int, prints: list[int], parts: list[bytes]) -> list[tuple[int, int]]:
+        if len(prints) > _SKETCHED:
+            return [(p, hub) for p in prints]
+        kept = _with_company(np.frombuffer(b"".join(parts), np.uint8).reshape(-1, _BINS))
+        return [(p, hub) for p, k in zip(prints, kept) if k]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at, group = None, {}
+        for batch in batches:
+            found = []
+            for hub, own, sketch in zip(*(column.to_pylist() for column in batch.columns)):
+                if hub != at:
+                    found += settle(at, [*group], [*group.values()]) if group else []
+                    at, group = hub, {}
+                if len(group) > _SKETCHED:
+                    found.append((own, hub))
+                else:
+                    group[own] = sketch
+            yield _links(found)
+        yield _links(settle(at, [*group], [*group.values()]) if group else [])
+
+    every = members.select("hub", "set").union(members.select("hub", F.col("hub").alias("set")).distinct())
+    rows = every.join(sketches, "set").select("hub", "set", "sketch")
+    return rows.repartition("hub").sortWithinPartitions("hub").mapInArrow(run, "set long, hub long").where("set != hub").distinct()
 
 
 class _Block:
@@ -198,17 +276,62 @@ class _Block:
         count = high - low
         at = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(low, count)
         shared = np.bincount(self.owner[at], minlength=len(self.sizes))
-        alike = np.flatnonzero(shared * SIMILAR[1] >= (self.sizes + len(shingles) - shared) * SIMILAR[0])
+        alike = np.flatnonzero(_alike(shared, self.sizes, len(shingles)))
         for group in np.unique(self.group[alike]):
             yield own, self.prints[group]
         if len(alike):
             self.group[np.isin(self.group, self.group[alike])] = self.group[alike].min()
 
 
-def _among_themselves(members: DataFrame, linked: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links between sets held against one hub of which at least one is unlike it."""
-    unlike = written(members.join(linked, ["set", "hub"], "left_anti"), "similar-unlike")
-    blocks = unlike.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+def _rows(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """Rows of hub, block, role, set and shingles."""
+    flat, ends = batch.column(4).flatten().to_numpy().view(np.uint32), np.cumsum(pa.compute.list_value_length(batch.column(4)).to_numpy())
+    for *row, start, end in zip(*(batch.column(i).to_pylist() for i in range(4)), np.append(0, ends), ends):
+        yield *row, flat[start:end]
+
+
+def _links(found: list[tuple[int, int]]) -> pa.RecordBatch:
+    a, b = zip(*found) if found else ((), ())
+    return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["set", "hub"])
+
+
+def _in_blocks(members: DataFrame, blocks: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links of a block's sets to its hub, and among them where one is unlike the hub."""
+
+    def settle(group: dict[int, np.ndarray]) -> list[tuple[int, int]]:
+        hub, *others = group
+        same = [int(np.isin(group[o], group[hub], assume_unique=True).sum()) for o in others]
+        like = _alike(np.array(same), np.array([len(group[o]) for o in others], np.int64), len(group[hub])) if others else []
+        found = [(o, hub) for o, linked in zip(others, like) if linked]
+        unlike = [o for o, linked in zip(others, like) if not linked]
+        if unlike and len(others) > 1:
+            block = _Block(unlike, [group[o] for o in unlike])
+            found += [link for o in others for link in block.links(o, group[o])]
+        return found
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at, group = None, {}
+        for batch in batches:
+            found = []
+            for hub, number, role, own, shingles in _rows(batch):
+                if (hub, number) != at:
+                    found += settle(group) if group else []
+                    at, group = (hub, number), {}
+                if role == 0 or group:  # without its hub's set there is nothing to compare
+                    group.setdefault(own, shingles.copy())
+            yield _links(found)
+        yield _links(settle(group) if group else [])
+
+    number = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
+    inside = members.join(blocks, "hub").select("hub", number.alias("block"), F.lit(1).alias("role"), "set")
+    hubs = blocks.select("hub", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.lit(0).alias("role"), F.col("hub").alias("set"))
+    rows = inside.union(hubs).join(sets, "set").select("hub", "block", "role", "set", "shingles")
+    return rows.repartition("hub", "block").sortWithinPartitions("hub", "block", "role").mapInArrow(run, "set long, hub long").where("set != hub")
+
+
+def _across_blocks(members: DataFrame, blocks: DataFrame, linked: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links of sets unlike their hub to those of all blocks of that hub."""
+    unlike = members.join(linked, ["set", "hub"], "left_anti")
     number = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
     inside = unlike.join(blocks, "hub").select("hub", number.alias("block"), F.lit(0).alias("role"), "set")
     against = members.join(blocks, "hub").select("hub", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.lit(1).alias("role"), "set")
@@ -217,33 +340,58 @@ def _among_themselves(members: DataFrame, linked: DataFrame, sets: DataFrame) ->
         at, prints, held, block = None, [], [], None
         for batch in batches:
             found = []
-            flat, ends = batch.column(4).flatten().to_numpy().view(np.uint64), np.cumsum(pa.compute.list_value_length(batch.column(4)).to_numpy())
-            for hub, number, role, own, end, start in zip(*(batch.column(i).to_pylist() for i in range(4)), ends, np.append(0, ends)):
+            for hub, number, role, own, shingles in _rows(batch):
                 if (hub, number) != at:
                     at, prints, held, block = (hub, number), [], [], None
                 if role == 0:
                     prints.append(own)
-                    held.append(flat[start:end].copy())
-                    continue
-                block = block or _Block(prints, held)
-                found += block.links(own, flat[start:end])
-            a, b = zip(*found) if found else ((), ())
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["set", "hub"])
+                    held.append(shingles.copy())
+                elif prints:  # a block may have drawn no set
+                    block = block or _Block(prints, held)
+                    found += block.links(own, shingles)
+            yield _links(found)
 
     rows = inside.union(against).join(sets, "set").select("hub", "block", "role", "set", "shingles")
     return rows.repartition("hub", "block").sortWithinPartitions("hub", "block", "role").mapInArrow(run, "set long, hub long").where("set != hub")
 
 
+def _held_against_hubs(buckets: DataFrame) -> DataFrame:
+    """``set`` and ``hub`` for every member of a bucket but its first, the hub.
+
+    Buckets are sorted and streamed, never held; most hold a single set and vanish here.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
+        for batch in batches:
+            signature, own = batch.column(0).to_numpy(), batch.column(2).to_numpy()
+            if not len(own):
+                continue
+            opens = np.append(last is None or signature[0] != last[0], signature[1:] != signature[:-1])
+            lead = np.maximum.accumulate(np.where(opens, np.arange(len(own)), -1))
+            hub = np.where(lead >= 0, own[lead], last[1] if last else 0)
+            last = (signature[-1], hub[-1])
+            kept = own != hub
+            yield pa.RecordBatch.from_arrays([pa.array(own[kept]), pa.array(hub[kept])], ["set", "hub"])
+
+    rows = buckets.repartition("signature").sortWithinPartitions("signature", "common", "set")
+    return rows.mapInArrow(run, "set long, hub long").distinct()
+
+
 def similar_sets(texts: DataFrame, n: int = SHINGLE) -> DataFrame:
     """Links ``a``, ``b`` that connect all similar shingle sets of a text column, as fingerprints."""
-    every = written(_buckets(texts, n, _frequencies(texts, n)), "similar-signatures")
-    hubs = every.groupBy("signature").agg(F.min(F.struct("common", "set")).alias("hub"), F.max("set").alias("high"), F.min("set").alias("low")).where("low != high")
-    members = written(every.join(hubs.select("signature", F.col("hub.set").alias("hub")), "signature").where("set != hub").select("set", "hub").distinct(), "similar-members")
+    members = written(_held_against_hubs(_buckets(texts, n, _frequencies(texts, n))), "similar-members")
     hashed = F.arrow_udf(lambda prints: pa.array(mix(prints.to_numpy().view(np.uint64)).view(np.int64)), "long")
     candidates = members.select("set").union(members.select("hub")).distinct()
-    sets = written(_whole_sets(texts, n, KeyFilter(candidates.select(hashed("set").alias("hash")), "hash")), "similar-sets")
-    linked = written(_similar(members, sets), "similar-links")
-    return linked.union(_among_themselves(members, linked, sets)).select(F.col("set").alias("a"), F.col("hub").alias("b"))
+    members = written(_promising(members, _sketches(texts, n, KeyFilter(candidates.select(hashed("set").alias("hash")), "hash"))), "similar-members")
+    candidates = members.select("set").union(members.select("hub")).distinct()
+    sets = _whole_sets(texts, n, KeyFilter(candidates.select(hashed("set").alias("hash")), "hash"))
+    blocks = members.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    linked = written(_in_blocks(members, blocks, sets), "similar-links")
+    many = written(blocks.where("blocks > 1"), "similar-blocks")
+    if not many.isEmpty():
+        linked = linked.union(_across_blocks(members.join(many.select("hub"), "hub").select("set", "hub"), many, linked, sets))
+    return linked.select(F.col("set").alias("a"), F.col("hub").alias("b"))
 
 
 def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text", n: int = SHINGLE) -> DataFrame:
