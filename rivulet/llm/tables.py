@@ -21,7 +21,7 @@ def written(df: DataFrame, name: str) -> DataFrame:
     is computed once.
     """
     path = fresh_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
