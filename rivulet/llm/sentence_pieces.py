@@ -28,7 +28,7 @@ from rivulet.llm.words import lists, pieces, text_bytes
 
 MARK = "▁"
 #: Words whose ids a worker remembers at most.
-REMEMBERED = 600_000
+REMEMBERED = 450_000
 
 _NEVER = float("inf")
 _codecs: dict[str, PieceCodec] = {}
@@ -163,7 +163,7 @@ def encode_pieces(documents: DataFrame, model: str, key: str = "doc_id", text: s
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = PieceCodec.of(model)
         for batch in batches:
-            for a, b in pieces(text_bytes(batch.column(1))[1], 4 << 20):
+            for a, b in pieces(text_bytes(batch.column(1))[1]):
                 found = codec.encode([t or "" for t in batch.column(1).slice(a, b - a).to_pylist()])
                 ids = np.frombuffer(b"".join(found), codec.kind).astype(np.int32)
                 counts = np.array([len(f) for f in found]) // codec.kind.itemsize
