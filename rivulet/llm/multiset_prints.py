@@ -58,8 +58,12 @@ def vectors(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return exact, lanes.reshape(texts, NEAR).astype(np.int64).astype(np.int32)
 
 
+def _packed(exact: np.ndarray, near: np.ndarray) -> list[bytes]:
+    return [a.tobytes() + b.tobytes() for a, b in zip(exact.astype("<u8"), near.astype("<i4"))]
+
+
 def _written_out(exact: np.ndarray, near: np.ndarray) -> list[str]:
-    return [a.tobytes().hex() + b.tobytes().hex() for a, b in zip(exact.astype("<u8"), near.astype("<i4"))]
+    return [packed.hex() for packed in _packed(exact, near)]
 
 
 def _read_in(prints: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -100,7 +104,9 @@ def likeness(a: Column | str, b: Column | str) -> Column:
     return F.arrow_udf(lambda a, b: pa.array(_likeness(_read_in(a)[1], _read_in(b)[1])), "double")(a, b)
 
 
-_RESULT = "key long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
+# Hashes are bytes until the end, which halves what is written in between.
+_HASHES = ("edited_sha256", "fingerprint", "edited_fingerprint")
+_RESULT = "key long, n_chars long, edited_sha256 binary, fingerprint binary, edited_fingerprint binary, near_edited double, near_next double"
 
 
 def _compare(keys: list[int], texts: list[bytes], of: np.ndarray, after: np.ndarray) -> dict[str, list]:
@@ -119,9 +125,9 @@ def _compare(keys: list[int], texts: list[bytes], of: np.ndarray, after: np.ndar
     return {
         "key": [keys[i] for i in of],
         "n_chars": n[of],
-        "edited_sha256": [hashlib.sha256(t).hexdigest() for t in edited],
-        "fingerprint": _written_out(exact[of], near[of]),
-        "edited_fingerprint": _written_out(edited_exact, edited_near),
+        "edited_sha256": [hashlib.sha256(t).digest() for t in edited],
+        "fingerprint": _packed(exact[of], near[of]),
+        "edited_fingerprint": _packed(edited_exact, edited_near),
         "near_edited": _likeness(near[of], edited_near),
         "near_next": _likeness(near[of], near[after]),
     }
@@ -159,7 +165,7 @@ def compare_with_next(documents: DataFrame, key: str = "doc_id", text: str = "te
 
     kinds = pa.schema(
         [("role", pa.int32()), ("text", pa.binary()), ("key", pa.int64()), ("n_chars", pa.int64())]
-        + [(c, pa.string()) for c in ("edited_sha256", "fingerprint", "edited_fingerprint")]
+        + [(c, pa.binary()) for c in _HASHES]
         + [(c, pa.float64()) for c in ("near_edited", "near_next")]
     )
 
@@ -183,7 +189,8 @@ def compare_with_next(documents: DataFrame, key: str = "doc_id", text: str = "te
                 found = _compare([row["key"]], [row["text"], row["next_text"]], np.array([0]), np.array([1]))
                 yield shaped(found).select([f.name for f in kinds][2:])
 
-    return rows.where("role IS NULL").drop("role", "text").unionByName(border.mapInArrow(meet, _RESULT)).withColumnRenamed("key", key)
+    every = rows.where("role IS NULL").drop("role", "text").unionByName(border.mapInArrow(meet, _RESULT))
+    return every.withColumns({name: F.lower(F.hex(name)) for name in _HASHES}).withColumnRenamed("key", key)
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
