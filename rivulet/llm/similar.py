@@ -44,23 +44,28 @@ _SMALL = 64
 
 
 def shingle_sets(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingles of each text, sorted, and their number per text.
+    """Distinct shingles of each text, in an order of their own, and their number per text.
 
     A text of fewer words than ``n`` has one shingle of all its words, an empty one none.
+    A text's shingles are the same whatever texts lie beside it.
     """
     counts = np.diff(words.first)
     whole = grams(words.hashes, n)
-    at = np.flatnonzero(np.arange(len(whole)) + n <= words.text_end()[: len(whole)])
-    text, found = words.text_of_word()[at], whole[at]
+    found = whole[np.arange(len(whole)) + n <= words.text_end()[: len(whole)]]
+    held = np.maximum(counts - n + 1, 0)
     short = np.flatnonzero((counts > 0) & (counts < n))
     if len(short):
         own = [grams(words.hashes[words.first[i] : words.first[i + 1]], counts[i])[0] for i in short]
-        text, found = np.concatenate([text, short]), np.concatenate([found, np.array(own, np.uint64)])
-    # The text's number takes the high bits, so that one sort serves all texts.
-    bits = np.uint64(max(1, int(len(counts)).bit_length()))
-    keys = np.unique((text.astype(np.uint64) << (np.uint64(64) - bits)) | (found >> bits))
-    sizes = np.bincount((keys >> (np.uint64(64) - bits)).astype(np.int64), minlength=len(counts))
-    return mix(keys << bits), sizes
+        found = np.insert(found, np.cumsum(held)[short], np.array(own, np.uint64))
+        held[short] = 1
+    # Many short sorts cost less than one of all texts, and need no bits for a text's number.
+    ends = np.cumsum(held)
+    for i in np.flatnonzero(held > 1):
+        found[ends[i] - held[i] : ends[i]].sort()
+    text = np.repeat(np.arange(len(counts)), held)
+    new = np.ones(len(found), bool)
+    new[1:] = (found[1:] != found[:-1]) | (text[1:] != text[:-1])
+    return mix(found[new]), np.bincount(text[new], minlength=len(counts))
 
 
 def fingerprints(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:

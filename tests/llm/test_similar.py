@@ -62,6 +62,23 @@ def test_groups_equal_brute_force(spark, monkeypatch, block):
     assert found == expected(docs)
 
 
+def grouped(spark, parts):
+    """Groups found in a table whose partitions hold the given rows."""
+    rows = spark.sparkContext.parallelize(parts, len(parts)).flatMap(list)
+    return {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+
+
+def test_copies_among_few_and_many_texts(spark):
+    rng = random.Random(4)
+    text = lambda size: [f"w{rng.randrange(3000)}" for _ in range(size)]
+    bases, docs = [text(size) for size in (3, 30, 90, 200)], []
+    for others in (0, 2, 40, 700):
+        part = [" ".join(text(12)) for _ in range(others)]
+        part += [" ".join(edited(rng, base, len(base) // 90)) for base in (bases if others else bases[-1:])]
+        docs.append([(1000 * len(docs) + i, t) for i, t in enumerate(part)])
+    assert grouped(spark, docs) == expected(sum(docs, []))
+
+
 def test_repeated_rows_and_empty_table(spark):
     table = spark.createDataFrame([(5, "a b c d e f"), (5, "a b c d e f"), (3, "A b c d e f"), (9, None)], "doc_id long, text string")
     assert sorted(tuple(r) for r in near_duplicates(table).collect()) == [(3, 2, 3), (5, 2, 3), (5, 2, 3), (9, 0, 9)]
