@@ -83,16 +83,17 @@ def _band(sizes: np.ndarray) -> np.ndarray:
     return np.where(sizes < _SMALL, 1 << 16, 2 * 4**power)
 
 
-def signatures(shingles: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All signatures: set number, signature, and how many of the set's must be handed out.
+def signatures(shingles: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All signatures: set number, signature, how many must be handed out, and for which band.
 
     A set whose larger partner may lie in the next band has signatures for that band too.
+    Bands are 0, the set's own, and 1; the number to hand out holds for each of them.
     """
     p, q = SIMILAR
     apart = (sizes + sizes * q // p) * (q - p) // (p + q)
     own, above = _band(sizes), _band(sizes * q // p)
     found = []
-    for chosen, parts in ((np.flatnonzero(sizes > 0), own), (np.flatnonzero(above != own), above)):
+    for band, (chosen, parts) in enumerate(((np.flatnonzero(sizes > 0), own), (np.flatnonzero(above != own), above))):
         if not len(chosen):
             continue
         take = np.zeros(len(sizes), bool)
@@ -107,8 +108,8 @@ def signatures(shingles: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.
         opens = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
         owner = (place[opens] >> np.uint64(36)).astype(np.int64)
         salt = part[order][opens] * np.uint64(1 << 32) + parts[owner].astype(np.uint64)
-        found.append((owner, mix(np.add.reduceat(mix(values), opens) ^ mix(salt)), apart[owner] + 1))
-    return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64))
+        found.append((owner, mix(np.add.reduceat(mix(values), opens) ^ mix(salt)), apart[owner] + 1, np.full(len(owner), band)))
+    return tuple(np.concatenate(x) for x in zip(*found)) if found else tuple(np.zeros(0, kind) for kind in (np.int64, np.uint64, np.int64, np.int64))
 
 
 def _sets(texts: pa.Array, n: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -137,12 +138,10 @@ def _buckets(texts: DataFrame, n: int, frequency: np.ndarray) -> DataFrame:
                 _, once = np.unique(prints, return_index=True)
                 first = np.zeros(len(prints), bool)
                 first[once] = True
-                owner, signature, least = signatures(shingles, np.asarray(sizes))
+                owner, signature, least, band = signatures(shingles, np.asarray(sizes))
                 seen = frequency[(signature >> np.uint64(44)).astype(np.int64)]
                 typical = np.bincount(owner, seen, len(sizes)) / np.maximum(np.bincount(owner, minlength=len(sizes)), 1)
                 # One set may have two bands; each has its own k + 1 rarest.
-                band = least * 0
-                band[1:] = np.cumsum(owner[1:] < owner[:-1])
                 order = np.lexsort((signature, seen, owner, band))
                 group = owner[order] + band[order] * len(sizes)
                 opens = np.flatnonzero(np.append(True, group[1:] != group[:-1])) if len(group) else np.zeros(0, np.int64)

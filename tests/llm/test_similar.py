@@ -79,6 +79,14 @@ def test_copies_among_few_and_many_texts(spark):
     assert grouped(spark, docs) == expected(sum(docs, []))
 
 
+def test_lone_text_just_below_a_band_limit(spark):
+    # 255 and 257 shingles, 220 of them shared; the larger text has copies, so what is shared is common.
+    shared = [f"s{i}" for i in range(224)]
+    smaller, larger = (" ".join(shared + [f"{kind}{i}" for i in range(n)]) for kind, n in (("a", 35), ("b", 37)))
+    docs = [(i, text) for i, text in enumerate([smaller] + [larger] * 7)]
+    assert grouped(spark, [[row] for row in docs]) == expected(docs) == {i: (257 if i else 255, 0) for i in range(8)}
+
+
 def test_repeated_rows_and_empty_table(spark):
     table = spark.createDataFrame([(5, "a b c d e f"), (5, "a b c d e f"), (3, "A b c d e f"), (9, None)], "doc_id long, text string")
     assert sorted(tuple(r) for r in near_duplicates(table).collect()) == [(3, 2, 3), (5, 2, 3), (5, 2, 3), (9, 0, 9)]
