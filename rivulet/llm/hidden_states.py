@@ -30,8 +30,8 @@ STATES = 8
 FREQUENT = 1 << 15
 CLASSES = 1 << 12
 ROUNDS = 6
-#: Tokens per training window: a window's first state is drawn anew.
-WINDOW = 64
+#: Tokens per training window; windows advance together, and the result is the same for any size.
+WINDOW = 256
 
 #: Stands for the end of a text; no word hashes to it but by chance.
 END = np.uint64(0xE4D0F7E47)
@@ -92,41 +92,67 @@ class HiddenStates:
     emit: np.ndarray  # symbols x states
 
 
+def _borders(model: HiddenStates, emit: np.ndarray, fresh: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What each window is entered with: the states before it, and the weights behind it."""
+    steps, rows, k = emit.shape
+    effect = np.broadcast_to(np.eye(k, dtype=emit.dtype), (rows, k, k)).copy()
+    for t in range(steps):
+        after = (effect.reshape(-1, k) @ model.steps).reshape(rows, k, k)
+        new = np.flatnonzero(fresh[t])
+        if len(new):
+            after[new] = effect[new].sum(axis=2, keepdims=True) * model.start
+        after *= emit[t][:, None, :]
+        if t % 4 == 3 or t == steps - 1:
+            after /= after.max(axis=(1, 2), keepdims=True)
+        effect = after
+    entry, behind = np.empty_like(emit[0]), np.ones_like(emit[0])
+    entry[0] = model.start
+    for b in range(1, rows):
+        state = entry[b - 1] @ effect[b - 1]
+        entry[b] = state / state.sum()
+    for b in range(rows - 1, 0, -1):
+        weight = effect[b] @ behind[b]
+        behind[b - 1] = weight / weight.sum()
+    return entry, behind
+
+
 def _expected(model: HiddenStates, symbols: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Expected emissions, steps and starts of consecutive tokens, as one array.
+    """Expected emissions, steps and starts of consecutive whole texts, as one array.
 
-    Tokens are cut into windows that advance together, forward and back.
+    Tokens are cut into windows that advance together, forward and back, each from the
+    states that its neighbours lead to.
     """
     k = len(model.start)
+    if not len(symbols):
+        return np.zeros(model.emit.size + k * k + k)
     rows = -(-len(symbols) // WINDOW)
     fill = rows * WINDOW - len(symbols)
     # Step t of all windows lies together; ``held`` is false behind the last token.
     turned = lambda values, end: np.ascontiguousarray(np.concatenate([values, np.full(fill, end, values.dtype)]).reshape(rows, WINDOW).T)
     symbols, fresh, held = turned(symbols, 0), turned(first, True), turned(np.ones(len(symbols), bool), False)
-    emit, start, onward = model.emit[symbols], model.start, model.steps
+    # Only the ratio between states matters; scaled, products stay in range.
+    emit, start, onward = (model.emit / model.emit.max(axis=1, keepdims=True))[symbols], model.start, model.steps
+    entry, back = _borders(model, emit, fresh)
     ahead = np.empty_like(emit)
-    ahead[0] = start * emit[0]
     for t in range(WINDOW):
-        if t:
-            np.matmul(ahead[t - 1], onward, out=ahead[t])
-            ahead[t][fresh[t]] = start
-            ahead[t] *= emit[t]
+        np.matmul(ahead[t - 1] if t else entry, onward, out=ahead[t])
+        ahead[t][fresh[t]] = start
+        ahead[t] *= emit[t]
         ahead[t] /= ahead[t].sum(axis=1, keepdims=True)
-    steps, back = np.zeros((k, k)), np.ones_like(emit[0])
-    shares = np.empty_like(emit)
+    steps, shares = np.zeros((k, k)), np.empty_like(emit)
     for t in range(WINDOW - 1, -1, -1):
         np.multiply(ahead[t], back, out=shares[t])
         shares[t] /= shares[t].sum(axis=1, keepdims=True)
-        if t:
-            back *= emit[t]
-            weight = ((ahead[t - 1] @ onward) * back).sum(axis=1, keepdims=True)
-            weight[fresh[t] | ~held[t]] = np.inf
-            steps += ahead[t - 1].T @ (back / weight)
-            back = back @ onward.T
-            back[fresh[t]] = 1
-            back /= back.sum(axis=1, keepdims=True)
+        before = ahead[t - 1] if t else entry
+        back *= emit[t]
+        weight = ((before @ onward) * back).sum(axis=1, keepdims=True)
+        weight[fresh[t] | ~held[t]] = np.inf
+        steps += before.T @ (back / weight)
+        back = back @ onward.T
+        back[fresh[t]] = 1
+        back /= back.sum(axis=1, keepdims=True)
     shares[~held] = 0
-    starts = shares[0].sum(axis=0, dtype=float) + shares[1:][fresh[1:]].sum(axis=0, dtype=float)
+    starts = shares[fresh].sum(axis=0, dtype=float)
     symbols, shares = symbols.ravel(), shares.reshape(-1, k)
     order = np.argsort(symbols, kind="stable")
     opens = np.flatnonzero(np.append(True, np.diff(symbols[order]) != 0))

@@ -71,16 +71,16 @@ def test_empty_training_table(spark):
     assert row.n_known == 0 and row.base_score == 0 and row.score < 0
 
 
-def test_expected_counts_equal_path_sums(monkeypatch):
-    monkeypatch.setattr(hidden_states, "WINDOW", 4)
+@pytest.mark.parametrize("window", [1, 4, 64])
+def test_expected_counts_equal_path_sums(monkeypatch, window):
+    monkeypatch.setattr(hidden_states, "WINDOW", window)
     rng = np.random.default_rng(3)
     emit, steps, start = rng.random((5, 2)), rng.random((2, 2)), np.array([0.3, 0.7])
     symbols = rng.integers(0, 5, 10)
     first = np.isin(np.arange(10), [0, 3, 9])
     total = hidden_states._expected(HiddenStates(start, steps, emit), symbols, first)
     emissions, moves, starts = np.zeros((5, 2)), np.zeros((2, 2)), np.zeros(2)
-    # A text's tokens are also parted where a window of four ends.
-    for a, b in ((0, 3), (3, 4), (4, 8), (8, 9), (9, 10)):
+    for a, b in ((0, 3), (3, 9), (9, 10)):
         paths = [(p, start[p[0]] * np.prod([emit[s, q] for s, q in zip(symbols[a:b], p)]) * np.prod([steps[x, y] for x, y in zip(p, p[1:])])) for p in np.ndindex(*[2] * (b - a))]
         whole = sum(w for _, w in paths)
         for path, weight in paths:
