@@ -77,10 +77,10 @@ def held_out(doc_id: Column, folds: int, fold: int) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % folds == fold
 
 
-def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents table; Python workers learn where this package lies."""
+def read_documents(spark: SparkSession, folder: str, table: str = "documents") -> DataFrame:
+    """The documents (or another table); Python workers learn where this package lies."""
     home = str(Path(rivulet.__file__).parents[1])
     known = spark.sparkContext.environment.get("PYTHONPATH", "")
     if home not in known.split(os.pathsep):
         spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join(filter(None, [known, home]))
-    return spark.read.parquet(f"{folder}/documents.parquet")
+    return spark.read.parquet(f"{folder}/{table}.parquet")
