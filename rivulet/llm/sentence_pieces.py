@@ -27,8 +27,8 @@ from rivulet.llm.tables import read_documents
 from rivulet.llm.words import lists, pieces, text_bytes
 
 MARK = "▁"
-#: Words whose ids a worker remembers at most.
-REMEMBERED = 450_000
+#: Words whose ids a worker remembers at most, and pairs of pieces it has compared.
+REMEMBERED, COMPARED = 300_000, 150_000
 
 _NEVER = float("inf")
 _codecs: dict[str, PieceCodec] = {}
@@ -104,6 +104,8 @@ class PieceCodec:
         last, before = [""], ""
         ids, follows, longest = self.ids, self.follows, self.longest
         for word in sorted(words):
+            if follows.cache_info().currsize > COMPARED:
+                follows.cache_clear()
             shared = len(os.path.commonprefix((before, word)))
             del last[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
@@ -145,7 +147,6 @@ class PieceCodec:
         marked = [self._marked(text) if text else [] for text in texts]
         if len(self.words) > REMEMBERED:
             self.words.clear()
-            self.follows.cache_clear()
         new = set().union(*marked) - self.words.keys()
         spaced = {word for word in new if word.startswith(MARK * 2)}
         self._learn((new - spaced | {MARK + word.lstrip(MARK) for word in spaced}) - self.words.keys())
@@ -157,8 +158,11 @@ class PieceCodec:
         return b"".join(map(self.bytes.__getitem__, ids.tolist())).decode(errors="replace").removeprefix(" ")
 
 
-def encode_pieces(documents: DataFrame, model: str, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key`` and ``ids`` of every row; null texts count as empty, which have no ids."""
+def encode_pieces(documents: DataFrame, model: str, key: str = "doc_id", text: str = "text", decoded: str | None = None) -> DataFrame:
+    """``key`` and ``ids`` of every row; null texts count as empty, which have no ids.
+
+    ``decoded`` names a further column with the text that the ids decode to.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = PieceCodec.of(model)
@@ -167,10 +171,13 @@ def encode_pieces(documents: DataFrame, model: str, key: str = "doc_id", text: s
                 found = codec.encode([t or "" for t in batch.column(1).slice(a, b - a).to_pylist()])
                 ids = np.frombuffer(b"".join(found), codec.kind).astype(np.int32)
                 counts = np.array([len(f) for f in found]) // codec.kind.itemsize
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), lists(ids, counts)], [key, "ids"])
+                columns = {key: batch.column(0).slice(a, b - a), "ids": lists(ids, counts)}
+                if decoded:
+                    columns[decoded] = pa.array([codec.decode(np.frombuffer(f, codec.kind)) for f in found], pa.string())
+                yield pa.RecordBatch.from_arrays([*columns.values()], [*columns])
 
-    kind = documents.schema[key].dataType.simpleString()
-    return documents.select(key, F.col(text).cast("string")).mapInArrow(run, f"`{key}` {kind}, ids array<int>")
+    kind = f"`{key}` {documents.schema[key].dataType.simpleString()}, ids array<int>" + f", `{decoded}` string" * bool(decoded)
+    return documents.select(key, F.col(text).cast("string")).mapInArrow(run, kind)
 
 
 def decode_pieces(encoded: DataFrame, model: str, ids: str = "ids") -> DataFrame:
@@ -186,5 +193,5 @@ def decode_pieces(encoded: DataFrame, model: str, ids: str = "ids") -> DataFrame
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Every document as SentencePiece ids, with the hash of the text they decode to."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    decoded = decode_pieces(encode_pieces(read_documents(spark, folder), model), model)
+    decoded = encode_pieces(read_documents(spark, folder), model, decoded="text")
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))

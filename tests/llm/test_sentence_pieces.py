@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 
+from rivulet.llm import sentence_pieces
 from rivulet.llm.sentence_pieces import PieceCodec, decode_pieces, encode_pieces
 
 
@@ -34,3 +35,15 @@ def test_columns_with_odd_rows(spark, model):
     found = decode_pieces(encode_pieces(table, model), model).collect()
     assert sorted((r.doc_id, r.text) for r in found) == [(1, "Hello wörld"), (1, "Hello wörld"), (2, ""), (3, ""), (4, " a  b ")]
     assert encode_pieces(table.limit(0), model).count() == 0
+    at_once = encode_pieces(table, model, decoded="back").collect()
+    assert sorted((r.doc_id, r.ids, r.back) for r in at_once) == sorted((r.doc_id, r.ids, r.text) for r in found)
+
+
+def test_memory_stays_bounded_with_ever_new_words(model, monkeypatch):
+    monkeypatch.setattr(sentence_pieces, "REMEMBERED", 3000)
+    monkeypatch.setattr(sentence_pieces, "COMPARED", 2000)
+    codec, library, rng = PieceCodec(model), SentencePieceProcessor(model_file=model), random.Random(2)
+    for _ in range(20):
+        text = " ".join("".join(rng.choices("abcdefghijklmnop", k=7)) for _ in range(1000))
+        assert np.frombuffer(codec.encode([text])[0], codec.kind).tolist() == library.encode(text)
+        assert len(codec.words) <= 4100 and codec.follows.cache_info().currsize <= 2300
