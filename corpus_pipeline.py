@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rivulet.llm.decontamination import benchmark_overlap
 from rivulet.llm.repeats import without_repeats
-from rivulet.llm.sentence_pieces import decode_pieces, encode_pieces
+from rivulet.llm.sentence_pieces import encode_pieces
 from rivulet.llm.similar import near_duplicates
 from rivulet.llm.tables import read_documents, without_keys, written
 from rivulet.llm.toxicity import THRESHOLD, fit_on_labels, toxicity
@@ -48,7 +48,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def to_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """SentencePiece ids of every document, and the text they decode to."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return decode_pieces(encode_pieces(docs, model), model)
+    return encode_pieces(docs, model, decoded="text")
 
 
 STAGES = [
