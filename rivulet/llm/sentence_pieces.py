@@ -28,7 +28,7 @@ from rivulet.llm.words import lists, pieces, text_bytes
 
 MARK = "▁"
 #: Words whose ids a worker remembers at most, and pairs of pieces it has compared.
-REMEMBERED, COMPARED = 300_000, 150_000
+REMEMBERED, COMPARED = 100_000, 100_000
 
 _NEVER = float("inf")
 _codecs: dict[str, PieceCodec] = {}
@@ -153,6 +153,12 @@ class PieceCodec:
         self._learn_spaced(spaced)
         return [b"".join(map(self.words.__getitem__, words)) for words in marked]
 
+    def forget(self) -> None:
+        """Free what was learned: other tasks of this worker need the memory, and meet other words."""
+        self.words.clear()
+        self.follows.cache_clear()
+        self.parts.cache_clear()
+
     def decode(self, ids: np.ndarray) -> str:
         """The text of ids; the space put before the first word goes. Broken characters are replaced."""
         return b"".join(map(self.bytes.__getitem__, ids.tolist())).decode(errors="replace").removeprefix(" ")
@@ -175,6 +181,7 @@ def encode_pieces(documents: DataFrame, model: str, key: str = "doc_id", text: s
                 if decoded:
                     columns[decoded] = pa.array([codec.decode(np.frombuffer(f, codec.kind)) for f in found], pa.string())
                 yield pa.RecordBatch.from_arrays([*columns.values()], [*columns])
+        codec.forget()
 
     kind = f"`{key}` {documents.schema[key].dataType.simpleString()}, ids array<int>" + f", `{decoded}` string" * bool(decoded)
     return documents.select(key, F.col(text).cast("string")).mapInArrow(run, kind)
