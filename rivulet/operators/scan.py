@@ -24,7 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_KINDS = ("sum", "count", "max", "min", "previous")
+_KINDS = ("sum", "count", "max", "min", "previous", "last")
 
 
 @dataclass(frozen=True)
@@ -33,11 +33,13 @@ class Running:
 
     ``sum``, ``count``, ``max`` and ``min`` accumulate over the rows so far;
     ``max``/``min`` accept structs, which gives arg-max with tie-breaks.
-    ``previous`` is the value of the row just before (null for the first row).
+    ``previous`` is the value of the row just before (null for the first row), and
+    ``last`` an array of the latest ``n`` values, oldest first, fewer at the start.
     """
 
     kind: str
     expr: Column
+    n: int = 1
 
     def __post_init__(self) -> None:
         if self.kind not in _KINDS:
@@ -64,6 +66,11 @@ def previous_value(expr: Column) -> Running:
     return Running("previous", expr)
 
 
+def running_last(expr: Column, n: int) -> Running:
+    """The latest ``n`` values, the current row's included; null values are left out."""
+    return Running("last", expr, n)
+
+
 def prefix_scan(
     df: DataFrame,
     aggs: dict[str, Running],
@@ -96,6 +103,7 @@ def prefix_scan(
     inner: dict[str, Column] = {}
     totals_list: list[Column] = []
     prefix: dict[str, Column] = {}
+    ends: dict[str, Column] = {}
     for name, agg in aggs.items():
         t, p = f"_scan_total_{name}", f"_scan_prefix_{name}"
         i = f"_scan_in_{name}"
@@ -115,6 +123,13 @@ def prefix_scan(
             inner[i] = F.min(agg.expr).over(frame)
             totals_list.append(F.min(agg.expr).alias(t))
             prefix[p] = F.min(t).over(before)
+        elif agg.kind == "last":
+            latest = ordered.rowsBetween(1 - agg.n, 0) if inclusive else ordered.rowsBetween(-agg.n, -1)
+            inner[i] = F.collect_list(agg.expr).over(latest)
+            # A block's own last values, held by its last row; at most n blocks before one matter.
+            ends[t] = F.collect_list(agg.expr).over(ordered.rowsBetween(1 - agg.n, 0))
+            totals_list.append(F.max_by(t, F.struct(*order)).alias(t))
+            prefix[p] = F.flatten(F.collect_list(t).over(by_block.rowsBetween(-agg.n, -1)))
         else:  # previous
             inner[i] = F.lag(agg.expr, 1).over(ordered)
             inner[f"_scan_first_{name}"] = F.row_number().over(ordered) == 1
@@ -128,7 +143,7 @@ def prefix_scan(
         prefix[name] = F.sum(part_total).over(whole)
 
     rows = base.withColumns(inner)
-    summary = base.groupBy(*part).agg(*totals_list).select(
+    summary = base.withColumns(ends).groupBy(*part).agg(*totals_list).select(
         *[F.col(k).alias(f"_scan_part_{i}") for i, k in enumerate(part)], *[v.alias(k) for k, v in prefix.items()]
     )
     joined = rows.join(summary, same_values(part, "_scan_part_"), "inner")
@@ -144,6 +159,8 @@ def prefix_scan(
             out[name] = F.greatest(p, i)
         elif agg.kind == "min":
             out[name] = F.least(p, i)
+        elif agg.kind == "last":
+            out[name] = F.reverse(F.slice(F.reverse(F.concat(p, i)), 1, agg.n))
         else:
             out[name] = F.when(F.col(f"_scan_first_{name}"), p).otherwise(i)
     helper = [c for c in joined.columns if c.startswith("_scan_")]
