@@ -158,6 +158,7 @@ class PieceCodec:
         self.words.clear()
         self.follows.cache_clear()
         self.parts.cache_clear()
+        pa.default_memory_pool().release_unused()
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ids; the space put before the first word goes. Broken characters are replaced."""
