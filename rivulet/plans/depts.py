@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.operators.changelog import apply_changes, changelog_bag, retraction_log
+from rivulet.functions.records import millis_timestamp
+from rivulet.operators.changelog import apply_changes, change_key, changelog_bag, retraction_log
+from rivulet.operators.scan import balanced_blocks, prefix_scan, running_max
 from rivulet.sinks.topics import upsert_records
 from rivulet.sources.tables import read_table
 
@@ -74,3 +76,36 @@ UNION ALL SELECT '-U', pos, before.deptno, before.dname, before.loc FROM d WHERE
 UNION ALL SELECT '+U', pos, after.deptno, after.dname, after.loc FROM d WHERE op = 'u'
 UNION ALL SELECT '-D', pos, before.deptno, before.dname, before.loc FROM d WHERE op = 'd'
 """
+
+
+def location_sales(spark: SparkSession, folder: str, blocks: int | None = None) -> DataFrame:
+    """Units sold per hour and location, each sale at the place its department had then.
+
+    What held at a time is the change with the largest position made until then. Changes
+    and sales are put in one order of time and scanned in blocks, so a department with
+    most of the sales is as many tasks as it needs."""
+    records = _changes(spark, folder).withColumn("deptno", change_key("deptno")).where("deptno IS NOT NULL")
+    at = F.unix_micros(F.greatest(millis_timestamp(F.col("ts_ms")), F.lit("0001-01-01").cast("timestamp")))
+    place = F.struct("pos", F.when(F.col("op") != "d", F.col("after.loc")).alias("loc"))
+    changes = records.select("deptno", at.alias("at"), F.lit(0).alias("sale"), place.alias("place"))
+    sold = read_table(spark, folder, "dept_sales").groupBy("deptno", "sale_ts").agg(F.sum("salenum").cast("bigint").alias("units"), F.count("*").alias("sales"))
+    sold = sold.select("deptno", F.unix_micros("sale_ts").alias("at"), F.lit(1).alias("sale"), "units", "sales")
+    both = balanced_blocks(sold.unionByName(changes, allowMissingColumns=True), F.col("at"), blocks=blocks)
+    placed = prefix_scan(both, {"held": running_max(F.col("place"))}, keys=["deptno"], order=["at", "sale"], block=F.col("_balanced_block"))
+    hour = F.date_trunc("hour", F.timestamp_micros("at"))
+    totals = placed.where("sale = 1").groupBy(hour.alias("hour_start"), F.col("held.loc").alias("loc"))
+    return totals.agg(F.sum("units").alias("units"), F.sum("sales").alias("sales"))
+
+
+LOCATION_SALES_SQL = """
+WITH d AS (SELECT DISTINCT ON (pos) * FROM dept_changes ORDER BY pos),
+k AS (SELECT *, CASE WHEN op = 'd' THEN before.deptno ELSE after.deptno END AS deptno FROM d),
+s AS (SELECT *, row_number() OVER () AS i FROM dept_sales),
+h AS (
+  SELECT i, any_value(s.sale_ts) AS sale_ts, any_value(salenum) AS salenum, max(pos) AS pos
+  FROM s LEFT JOIN k ON k.deptno = s.deptno AND k.ts_ms * 1000 <= epoch_us(s.sale_ts) GROUP BY i
+)
+SELECT date_trunc('hour', sale_ts) AS hour_start, CASE WHEN op <> 'd' THEN after.loc END AS loc,
+       CAST(sum(salenum) AS BIGINT) AS units, count(*) AS sales
+FROM h LEFT JOIN k USING (pos) GROUP BY 1, 2
+"""

@@ -12,9 +12,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.functions.records import kv_records, topic_fields
+from rivulet.functions.records import kv_records, millis_timestamp, topic_fields
+from rivulet.operators.changelog import change_key
 from rivulet.operators.positions import RANGES, add_positions, mark_seen
-from rivulet.operators.scan import balanced_blocks, prefix_scan, running_count, running_last, running_max, running_min, running_sum, seq_blocks
+from rivulet.operators.scan import balanced_blocks, floor_to, prefix_scan, previous_value, running_count, running_last, running_max, running_min, running_sum, seq_blocks
 from rivulet.plans.chat import ARRIVAL, CHAT_RECORDS_SQL
 from rivulet.plans.kv import KV_RECORDS_SQL, SEQ_BLOCK
 from rivulet.sinks.upsert import BatchLog, HandedOn, VersionedTable
@@ -232,3 +233,94 @@ PV_UV_TRACE_SQL = """
 WITH f AS (SELECT min(seq) AS seq FROM access_log WHERE uid IS NOT NULL GROUP BY uid)
 SELECT seq, count(url) OVER (ORDER BY seq) AS pv, count(f.seq) OVER (ORDER BY seq) AS uv FROM access_log LEFT JOIN f USING (seq)
 """
+
+
+def _history(changes: DataFrame, stored: Stored, block: int = SEQ_BLOCK) -> dict[str, DataFrame]:
+    applied = F.broadcast(stored("applied").agg(F.max("pos").alias("applied")))
+    fresh = changes.dropDuplicates(["pos"]).join(applied).where("applied IS NULL OR pos > applied")
+    image = [F.col(f"after.{name}").alias(name) for name in ("deptno", "dname", "loc")]
+    records = fresh.select(change_key("deptno").alias("key"), "pos", "op", "ts_ms", *image).where("key IS NOT NULL")
+    # A key's last record of earlier runs may be a version that ends now.
+    before = stored("last", records).join(records.select("key").distinct(), "key", "left_semi")
+    ordered = records.unionByName(before).withColumn("rank", -F.col("pos"))
+    # Read backwards, the record before each one is the next of its key.
+    follower = F.struct(F.col("pos").alias("to_pos"), F.col("ts_ms").alias("to_ms"))
+    scanned = prefix_scan(ordered, {"next": previous_value(follower)}, keys=["key"], order=["rank"], block=floor_to(F.col("rank"), block))
+    versions = scanned.where("op <> 'd'").select(
+        "deptno",
+        "dname",
+        "loc",
+        F.col("pos").alias("from_pos"),
+        F.col("next.to_pos").alias("to_pos"),
+        millis_timestamp(F.col("ts_ms")).alias("valid_from"),
+        millis_timestamp(F.col("next.to_ms")).alias("valid_to"),
+    )
+    last = ordered.groupBy("key").agg(F.max_by(F.struct("pos", "op", "ts_ms", "deptno", "dname", "loc"), "pos").alias("r")).select("key", "r.*")
+    return {"history": versions, "last": last, "applied": changes.select("pos").union(stored("applied")).agg(F.max("pos").alias("pos"))}
+
+
+def history_job(spark: SparkSession, path: str, block: int = SEQ_BLOCK) -> CarriedJob:
+    """Every version of the departments with the time it was valid, in table ``history``.
+
+    Change records arrive by position. Versions are stored by ranges of positions, so closing
+    one rewrites its range only."""
+    image = "deptno bigint, dname string, loc string"
+    tables = {
+        "history": partial(VersionedTable, keys=["from_pos"], buckets=floor_to(F.col("from_pos"), block)),
+        "last": partial(VersionedTable, keys=["key"], schema=f"key bigint, pos bigint, op string, ts_ms bigint, {image}"),
+        "applied": partial(HandedOn, schema="pos bigint"),
+    }
+    return CarriedJob(spark, path, partial(_history, block=block), tables)
+
+
+def dept_history(spark: SparkSession, folder: str) -> DataFrame:
+    """All versions that the departments' change records tell of, current ones without an end."""
+    return caught_up(history_job, spark, folder, "dept_changes").read("history")
+
+
+DEPT_HISTORY_SQL = """
+WITH d AS (SELECT DISTINCT ON (pos) * FROM dept_changes ORDER BY pos),
+k AS (SELECT *, CASE WHEN op = 'd' THEN before.deptno ELSE after.deptno END AS key FROM d),
+v AS (
+  SELECT *, lead(pos) OVER w AS to_pos, lead(ts_ms) OVER w AS to_ms FROM k WHERE key IS NOT NULL WINDOW w AS (PARTITION BY key ORDER BY pos)
+)
+SELECT after.deptno AS deptno, after.dname AS dname, after.loc AS loc, pos AS from_pos, to_pos,
+       to_timestamp(0) + to_milliseconds(ts_ms) AS valid_from, to_timestamp(0) + to_milliseconds(to_ms) AS valid_to
+FROM v WHERE op <> 'd'
+"""
+
+
+def _sliding(lines: DataFrame, stored: Stored, size: int, slide: int, block: int = SEQ_BLOCK) -> dict[str, DataFrame]:
+    fresh = kv_records(lines).select("seq", "key", F.col("value").cast("bigint").alias("value"))
+    before = stored("ends", fresh).join(fresh.select("key").distinct(), "key", "left_semi")
+    # The first of a key's kept lines stands for all before it in the count.
+    old = before.select("key", "r", F.size("latest").alias("kept"), F.posexplode("latest").alias("at", "value"))
+    share = F.when(F.col("at") == 0, F.col("r") - F.col("kept") + 1).otherwise(1)
+    seeds = old.select(F.lit(None).cast("bigint").alias("seq"), "key", "value", share.alias("lines"), "at")
+    rows = fresh.withColumns({"lines": F.lit(1).cast("bigint"), "at": F.lit(0)}).unionByName(seeds)
+    aggs = {"r": running_sum(F.col("lines")), "latest": running_last(F.col("value"), size)}
+    scanned = prefix_scan(rows, aggs, keys=["key"], order=["seq", "at"], block=seq_blocks("seq", block)).where("seq IS NOT NULL")
+    total = F.aggregate("latest", F.lit(0).cast("bigint"), lambda a, b: a + b)
+    ends = scanned.groupBy("key").agg(F.max_by(F.struct("r", "latest"), "seq").alias("end")).select("key", "end.*")
+    return {"windows": scanned.where(F.col("r") % slide == 0).select("key", "r", "seq", total.alias("total")), "ends": ends}
+
+
+def sliding_job(spark: SparkSession, path: str, size: int = 4, slide: int = 2, block: int = SEQ_BLOCK) -> CarriedJob:
+    """On every ``slide``-th line of a key, the sum of its last ``size`` values, in table ``windows``."""
+    tables = {"windows": BatchLog, "ends": partial(VersionedTable, keys=["key"], schema="key string, r bigint, latest array<bigint>")}
+    return CarriedJob(spark, path, partial(_sliding, size=size, slide=slide, block=block), tables)
+
+
+def count_slide_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Per key, on every second line, the sum of its last four values."""
+    return caught_up(sliding_job, spark, folder, "kv_lines").read("windows")
+
+
+COUNT_SLIDE_STREAM_SQL = KV_RECORDS_SQL + """
+, n AS (
+  SELECT key, seq, row_number() OVER (PARTITION BY key ORDER BY seq) AS r,
+         CAST(sum(CAST(value AS BIGINT)) OVER (PARTITION BY key ORDER BY seq ROWS 3 PRECEDING) AS BIGINT) AS total
+  FROM kv
+)
+SELECT key, r, seq, total FROM n WHERE r % 2 = 0
+"""

@@ -16,7 +16,7 @@ from rivulet.functions.aggregates import register_sql_aggregate, weighted_avg, w
 from rivulet.functions.records import sales_records
 from rivulet.operators.counts import count_sliding, number_rows
 from rivulet.operators.ranking import running_top_two, top_n
-from rivulet.operators.scan import balanced_blocks, seq_blocks
+from rivulet.operators.scan import balanced_blocks, prefix_scan, running_sum, seq_blocks
 from rivulet.operators.windows import cumulate_sums, hop, range_mean, tumble
 from rivulet.sources.tables import read_table
 
@@ -357,3 +357,37 @@ WITH RECURSIVE it(gid, stock, rest, days) AS (
 SELECT gid, stock, CAST(rest AS INTEGER) AS rest, CAST(days AS INTEGER) AS days, days >= 10 AND rest < 10 AS kept
 FROM it WHERE rest <= 10
 """
+
+
+def order_fulfilment(spark: SparkSession, folder: str, blocks: int | None = SALE_BLOCKS) -> DataFrame:
+    """What each order got from its good's stock, served by time of sale, and what was missing.
+
+    Null if the good is unknown or has no stock figure. A negative stock or quantity counts as 0."""
+    stock = read_table(spark, folder, "goods").select("gid", F.greatest("stock", F.when(F.col("stock").isNotNull(), 0)).alias("stock"))
+    orders = _sales(spark, folder, "sale_ts", "gid", "qty").join(stock, "gid", "left")
+    asked = F.greatest("qty", F.lit(0)).cast("bigint")
+    placed = balanced_blocks(orders.withColumn("asked", asked), F.unix_micros("sale_ts"), ["order_id"], blocks)
+    served = prefix_scan(placed, {"before": running_sum(F.col("asked"))}, keys=["gid"], order=["sale_ts", "order_id"], block=F.col("_balanced_block"), inclusive=False)
+    there = F.when(F.col("stock").isNotNull(), F.greatest(F.col("stock") - F.coalesce("before", F.lit(0)), F.lit(0)))
+    filled = F.when(F.col("there").isNotNull(), F.least("asked", "there"))
+    return served.withColumn("there", there).select(
+        "order_id",
+        "gid",
+        "qty",
+        filled.cast("int").alias("filled"),
+        (F.col("asked") - filled).cast("int").alias("missing"),
+        (F.col("there") - filled).cast("int").alias("left_over"),
+    )
+
+
+ORDER_FULFILMENT_SQL = SALES_SQL + """
+, o AS (
+  SELECT order_id, s.gid, qty, greatest(qty, 0) AS asked, CASE WHEN stock IS NOT NULL THEN greatest(stock, 0) END AS stock,
+         coalesce(sum(greatest(qty, 0)) OVER (PARTITION BY s.gid ORDER BY sale_ts, order_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS taken
+  FROM s LEFT JOIN goods USING (gid)
+), f AS (SELECT *, CASE WHEN stock IS NOT NULL THEN greatest(stock - taken, 0) END AS there FROM o)
+SELECT order_id, gid, qty, CAST(CASE WHEN there IS NOT NULL THEN least(asked, there) END AS INTEGER) AS filled,
+       CAST(asked - CASE WHEN there IS NOT NULL THEN least(asked, there) END AS INTEGER) AS missing,
+       CAST(there - least(asked, there) AS INTEGER) AS left_over
+FROM f
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.operators.aggregates import grouped_totals
+from rivulet.operators.hierarchy import follow
 from rivulet.sources.tables import read_table
 
 JOIN_COLUMNS = ["empno", "ename", "s_deptno", "d_deptno", "dname", "loc"]
@@ -116,3 +117,27 @@ GROUP BY {grouping}
 SALARY_GROUPING_SETS_SQL = _sets_sql("GROUPING SETS ((loc, dname, job), (loc, dname), (loc), ())")
 SALARY_ROLLUP_SQL = _sets_sql("ROLLUP (loc, dname, job)")
 SALARY_CUBE_SQL = _sets_sql("CUBE (loc, dname, job)")
+
+
+def staff_org_chart(spark: SparkSession, folder: str) -> DataFrame:
+    """Per employee: who stands at the end of their chain of managers, how many steps away,
+    and how many employees are below them. A chain that runs in a circle has no end."""
+    found = follow(read_table(spark, folder, "staff"), "empno", "mgr")
+    return found.select("empno", F.col("top").alias("top_empno"), "depth", F.col("below").alias("reports"))
+
+
+STAFF_ORG_CHART_SQL = """
+WITH RECURSIVE up AS (
+  SELECT s.empno, m.empno AS boss FROM staff s LEFT JOIN staff m ON s.mgr = m.empno
+), r AS (
+  SELECT empno, boss FROM up WHERE boss IS NOT NULL
+  UNION SELECT r.empno, up.boss FROM r JOIN up ON r.boss = up.empno WHERE up.boss IS NOT NULL
+), top AS (
+  SELECT r.empno, r.boss AS top_empno FROM r JOIN up ON r.boss = up.empno WHERE up.boss IS NULL
+  UNION ALL SELECT empno, empno FROM up WHERE boss IS NULL
+), d AS (SELECT empno, count(*) AS depth FROM r GROUP BY empno),
+n AS (SELECT boss, count(*) AS reports FROM r WHERE boss <> empno GROUP BY boss)
+SELECT up.empno, top_empno, CASE WHEN top_empno IS NOT NULL THEN CAST(coalesce(depth, 0) AS INTEGER) END AS depth,
+       coalesce(reports, 0) AS reports
+FROM up LEFT JOIN top USING (empno) LEFT JOIN d USING (empno) LEFT JOIN n ON n.boss = up.empno
+"""

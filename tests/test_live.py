@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rivulet.operators.positions import add_positions, mark_seen
-from rivulet.plans import live
+from rivulet.plans import depts, live, prices, sales, staff
 from rivulet.sinks.upsert import BatchLog, HandedOn, VersionedTable
 from rivulet.streaming.carried import caught_up
 from tests.oracle import compare
@@ -19,6 +19,9 @@ REPORTS = [
     (live.chat_feed_health, live.feed_health_job, live.CHAT_FEED_HEALTH_SQL, "chat_feed", "ktime", "minutes", {"blocks": 7}),
     (live.chat_round_report, live.rounds_job, live.CHAT_ROUND_REPORT_SQL, "chat_feed", "ktime", "rounds", {"blocks": 7}),
     (live.pv_uv_trace, live.visit_trace_job, live.PV_UV_TRACE_SQL, "access_log", "seq", "trace", {"block": 100}),
+    (live.dept_history, live.history_job, live.DEPT_HISTORY_SQL, "dept_changes", "pos", "history", {"block": 20}),
+    (live.count_slide_stream, live.sliding_job, live.COUNT_SLIDE_STREAM_SQL, "kv_lines", "seq", "windows", {"block": 100}),
+    (prices.live_price_monitor, prices.price_monitor_job, prices.LIVE_PRICE_MONITOR_SQL, "goods_sales", "price", "monitor", {"length": 3 * prices.WINDOW}),
 ]
 
 

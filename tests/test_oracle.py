@@ -46,6 +46,9 @@ JOBS = [
     (kv.key_window_mean, kv.KEY_WINDOW_MEAN_SQL),
     (kv.key_window_values, kv.KEY_WINDOW_VALUES_SQL),
     (kv.format_window_labels, kv.FORMAT_WINDOW_LABELS_SQL),
+    (staff.staff_org_chart, staff.STAFF_ORG_CHART_SQL),
+    (depts.location_sales, depts.LOCATION_SALES_SQL),
+    (sales.order_fulfilment, sales.ORDER_FULFILMENT_SQL),
     (goods.goods_interval_join, goods.GOODS_INTERVAL_JOIN_SQL),
     (goods.goods_between_join, goods.GOODS_BETWEEN_JOIN_SQL),
     (goods.goods_tumbling_join, goods.GOODS_TUMBLING_JOIN_SQL),
