@@ -18,14 +18,15 @@ def _tops(links: DataFrame) -> DataFrame:
     """``node``, the ``far`` end of its chain, ``steps`` to it, and ``open``: whether the
     chain goes on for ever, in which case ``far`` lies on its circle."""
     goes_on = F.col("up").isNotNull()
-    reach = stored(links.select("node", F.coalesce("up", "node").alias("far"), goes_on.cast("int").alias("steps"), goes_on.alias("open")), "chains")
-    steps, left = 1, reach.where("open").count()
-    # An unfinished chain has only unfinished rows on it.
-    while left and steps < left:
+    reach = stored(links.select("node", F.coalesce("up", "node").alias("far"), goes_on.cast("long").alias("steps"), goes_on.alias("open")), "chains")
+    steps, before, left = 1, None, reach.where("open").count()
+    # A long chain has rows at every shorter distance from its end. So when a round finishes
+    # none, only circles are left, and once there were more steps than rows all are on them.
+    while left and (left != before or steps < left):
         ahead = reach.select(F.col("node").alias("far"), F.col("far").alias("next"), F.col("steps").alias("more"), F.col("open").alias("on"))
         longer = reach.where("open").join(ahead, "far").select("node", F.col("next").alias("far"), (F.col("steps") + F.col("more")).alias("steps"), F.col("on").alias("open"))
         reach = stored(reach.where("NOT open").unionByName(longer), "chains")
-        steps, left = 2 * steps, reach.where("open").count()
+        steps, before, left = 2 * steps, left, reach.where("open").count()
     return reach
 
 

@@ -13,6 +13,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rivulet import session
 from rivulet.plans.sales import SALES_SQL
 from rivulet.sinks.upsert import VersionedTable
 from rivulet.streaming.carried import CarriedJob, Stored, caught_up
@@ -69,16 +70,18 @@ def _price_monitor(batch: DataFrame, stored: Stored, length: int = BLOCK) -> dic
         old = stored("monitor", _of_blocks(blocks, length)).select(*_SALE).withColumn("block", _block(length))
         return old.unionByName(fresh).distinct().join(blocks, "block", "left_semi")
 
-    edges = _edges(all_of(touched))
+    # Small tables that much of the rest builds on are written, so that each is worked out once.
+    edges = session.stored(_edges(all_of(touched)), "price-edges")
     known = stored("edges").join(touched, "block", "left_anti").unionByName(edges)
     # For each type and block: what came just before, and whether that is new.
     order = Window.partitionBy("gtype").orderBy("block")
     flagged = known.join(touched.withColumn("new", F.lit(True)), "block", "left")
     for back in (1, 2):
         flagged = flagged.withColumn(f"before{back}", F.lag(F.struct("n", "latest", "new"), back).over(order))
+    flagged = session.stored(flagged, "price-blocks")
     reached = F.col("before1.new") | ((F.col("before1.n") == 1) & F.col("before2.new"))
     following = touched.select((F.col("block") + 1).alias("block"))
-    changed = touched.union(following).union(flagged.where(reached).select("block")).distinct()
+    changed = session.stored(touched.union(following).union(flagged.where(reached).select("block")).distinct(), "price-changed")
     sales = all_of(changed.union(changed.select(F.col("block") - 1)).distinct())
     own = sales.join(changed, "block", "left_semi").withColumn("before", F.lit(False))
     within = sales.where(F.unix_micros("sale_ts") >= (F.col("block") + 1) * length - WINDOW)

@@ -123,7 +123,7 @@ def staff_org_chart(spark: SparkSession, folder: str) -> DataFrame:
     """Per employee: who stands at the end of their chain of managers, how many steps away,
     and how many employees are below them. A chain that runs in a circle has no end."""
     found = follow(read_table(spark, folder, "staff"), "empno", "mgr")
-    return found.select("empno", F.col("top").alias("top_empno"), "depth", F.col("below").alias("reports"))
+    return found.select("empno", F.col("top").alias("top_empno"), F.col("depth").cast("int").alias("depth"), F.col("below").alias("reports"))
 
 
 STAFF_ORG_CHART_SQL = """

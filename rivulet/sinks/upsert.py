@@ -102,9 +102,10 @@ class VersionedTable(_Versions):
     def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write rows into a new folder and tell it for each bucket."""
         folder = uuid.uuid4().hex
-        self._made.add(folder)
         rows.withColumn(_BUCKET, self.bucket).repartition(_BUCKET).write.partitionBy(_BUCKET).parquet(f"{self.path}/data/{folder}")
-        return {name: folder for name in self._names(f"data/{folder}") if name.startswith(_BUCKET)}
+        buckets = {name: folder for name in self._names(f"data/{folder}") if name.startswith(_BUCKET)}
+        self._made |= {*self._paths(buckets)}
+        return buckets
 
     def merge(self, updates: DataFrame, batch_id: int) -> None:
         """Bring ``updates`` into the table as version ``batch_id``."""
@@ -130,10 +131,10 @@ class VersionedTable(_Versions):
     def _commit(self, batch_id: int, buckets: dict[str, str], schema: StructType) -> None:
         self._save(batch_id, {"buckets": buckets, "schema": json.loads(schema.json())})
         kept = [self._load(file) for file in self._files(batch_id + 1)[-self.keep :]]
-        for folder in self._made - {folder for version in kept for folder in version["buckets"].values()}:
-            fs, path = self._fs(f"data/{folder}")
+        for made in self._made - {path for version in kept for path in self._paths(version["buckets"])}:
+            fs, path = self._fs(made.removeprefix(f"{self.path}/"))
             fs.delete(path, True)
-            self._made.remove(folder)
+            self._made.remove(made)
 
     def _latest(self, df: DataFrame) -> DataFrame:
         if self.order is None:
