@@ -26,8 +26,8 @@ PAIR_COLUMNS = [
 ]
 
 
-def _sides(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    infos, prices = goods_records(read_table(spark, folder, "goods_feed"))
+def sides(infos: DataFrame, prices: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both topics' records with their columns named apart, but for the good's."""
 
     def named(df: DataFrame, side: str) -> DataFrame:
         return df.select(
@@ -41,6 +41,10 @@ def _sides(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return named(infos, "info"), named(prices, "price")
 
 
+def _sides(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    return sides(*goods_records(read_table(spark, folder, "goods_feed")))
+
+
 GOODS_RECORDS_SQL = """
 WITH d AS (
   SELECT topic, kpartition, koffset, any_value(value) AS value FROM goods_feed GROUP BY topic, kpartition, koffset
@@ -58,15 +62,19 @@ g AS (
 """
 
 
-def goods_interval_join(spark: SparkSession, folder: str) -> DataFrame:
-    """Each goods info paired with the same good's prices within two seconds of it."""
-    info, price = _sides(spark, folder)
+def pairs_within(info: DataFrame, price: DataFrame) -> DataFrame:
+    """Infos and prices of one good at most two seconds apart."""
     pairs = interval_join(
         info, price, key="gid", left_ms="info_ts", right_ms="price_ts", lower_ms=-2000, upper_ms=2000
     )
     return pairs.select(*PAIR_COLUMNS)
 
 
+def goods_interval_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Each goods info paired with the same good's prices within two seconds of it."""
+    return pairs_within(*_sides(spark, folder))
+
+
 GOODS_INTERVAL_JOIN_SQL = GOODS_RECORDS_SQL + """
 SELECT info.gid, info, info_ts, info_offset, info_partition, price, price_ts, price_offset, price_partition
 FROM info JOIN price ON info.gid = price.gid AND price_ts BETWEEN info_ts - 2000 AND info_ts + 2000
@@ -103,9 +111,8 @@ FROM info JOIN price ON info.gid = price.gid AND info_ts BETWEEN price_ts - 5000
 """
 
 
-def goods_tumbling_join(spark: SparkSession, folder: str) -> DataFrame:
-    """Info and price records of one good in the same 10-second window."""
-    info, price = _sides(spark, folder)
+def pairs_per_window(info: DataFrame, price: DataFrame, slide_ms: int = 10_000) -> DataFrame:
+    """Infos and prices of one good in the same 10-second window, once per shared window."""
     pairs = window_join(
         info,
         price,
@@ -113,10 +120,16 @@ def goods_tumbling_join(spark: SparkSession, folder: str) -> DataFrame:
         left_ts=millis_timestamp(F.col("info_ts")),
         right_ts=millis_timestamp(F.col("price_ts")),
         size_ms=10_000,
+        slide_ms=slide_ms,
     )
     return pairs.select("window_start", "window_end", *PAIR_COLUMNS)
 
 
+def goods_tumbling_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Info and price records of one good in the same 10-second window."""
+    return pairs_per_window(*_sides(spark, folder))
+
+
 def _window_pairs_sql(size: int, slide: int) -> str:
     back = (size // slide + 1) * slide
     return GOODS_RECORDS_SQL + f"""
@@ -143,25 +156,14 @@ GOODS_TUMBLING_JOIN_SQL = _window_pairs_sql(10000, 10000)
 def goods_sliding_join(spark: SparkSession, folder: str) -> DataFrame:
     """Info and price records of one good in 10-second windows sliding every 3 seconds,
     once per shared window."""
-    info, price = _sides(spark, folder)
-    pairs = window_join(
-        info,
-        price,
-        key="gid",
-        left_ts=millis_timestamp(F.col("info_ts")),
-        right_ts=millis_timestamp(F.col("price_ts")),
-        size_ms=10_000,
-        slide_ms=3_000,
-    )
-    return pairs.select("window_start", "window_end", *PAIR_COLUMNS)
+    return pairs_per_window(*_sides(spark, folder), slide_ms=3_000)
 
 
 GOODS_SLIDING_JOIN_SQL = _window_pairs_sql(10000, 3000)
 
 
-def goods_cogroup(spark: SparkSession, folder: str) -> DataFrame:
-    """Per good and 10-second window, both topics' payloads, even when one is empty."""
-    infos, prices = goods_records(read_table(spark, folder, "goods_feed"))
+def payloads_per_window(infos: DataFrame, prices: DataFrame) -> DataFrame:
+    """Payloads of both topics, in order, per good and 10-second window."""
     grouped = cogroup_windows(
         infos,
         prices,
@@ -175,6 +177,11 @@ def goods_cogroup(spark: SparkSession, folder: str) -> DataFrame:
     return grouped.select("gid", "window_start", "window_end", "infos", "prices")
 
 
+def goods_cogroup(spark: SparkSession, folder: str) -> DataFrame:
+    """Per good and 10-second window, both topics' payloads, even when one is empty."""
+    return payloads_per_window(*goods_records(read_table(spark, folder, "goods_feed")))
+
+
 GOODS_COGROUP_SQL = GOODS_RECORDS_SQL + """
 , u AS (
   SELECT gid, info AS payload, info_ts AS ts, info_partition AS kp, info_offset AS ko, 0 AS side FROM info

@@ -55,11 +55,15 @@ GROUP BY ws{keys}
 """
 
 
+def window_units(sales: DataFrame, size_ms: int, slide_ms: int) -> DataFrame:
+    """Units per good and window of ``size_ms`` every ``slide_ms``."""
+    w = hop(sales.where(F.col("gid").isNotNull()), "sale_ts", size_ms, slide_ms)
+    return w.groupBy("window_start", "window_end", "gid").agg(F.sum(F.col("qty").cast("bigint")).alias("units"))
+
+
 def goods_tumble_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Units sold per good in 5-second tumbling event-time windows."""
-    sales = _sales(spark, folder, "sale_ts", "gid", "qty").where(F.col("gid").isNotNull())
-    w = tumble(sales, "sale_ts", 5_000)
-    return w.groupBy("window_start", "window_end", "gid").agg(F.sum(F.col("qty").cast("bigint")).alias("units"))
+    return window_units(_sales(spark, folder, "sale_ts", "gid", "qty"), 5_000, 5_000)
 
 
 GOODS_TUMBLE_SALES_SQL = _window_sql(5000, 5000, ", gid", "sum(qty) AS units", "gid IS NOT NULL")
@@ -67,18 +71,20 @@ GOODS_TUMBLE_SALES_SQL = _window_sql(5000, 5000, ", gid", "sum(qty) AS units", "
 
 def goods_hop_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Units sold per good in 10-second windows sliding every 5 seconds."""
-    sales = _sales(spark, folder, "sale_ts", "gid", "qty").where(F.col("gid").isNotNull())
-    w = hop(sales, "sale_ts", 10_000, 5_000)
-    return w.groupBy("window_start", "window_end", "gid").agg(F.sum(F.col("qty").cast("bigint")).alias("units"))
+    return window_units(_sales(spark, folder, "sale_ts", "gid", "qty"), 10_000, 5_000)
 
 
 GOODS_HOP_SALES_SQL = _window_sql(10000, 5000, ", gid", "sum(qty) AS units", "gid IS NOT NULL")
 
 
+def cumulated_units(sales: DataFrame) -> DataFrame:
+    """Units per good from the start of a 30-second period to each of its 5-second steps."""
+    return cumulate_sums(sales.where(F.col("gid").isNotNull()), "sale_ts", ["gid"], {"units": F.col("qty").cast("bigint")}, 5_000, 30_000)
+
+
 def goods_cumulate_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Cumulative units per good in each 30-second period, at every 5-second step."""
-    sales = _sales(spark, folder, "sale_ts", "gid", "qty").where(F.col("gid").isNotNull())
-    return cumulate_sums(sales, "sale_ts", ["gid"], {"units": F.col("qty").cast("bigint")}, 5_000, 30_000)
+    return cumulated_units(_sales(spark, folder, "sale_ts", "gid", "qty"))
 
 
 GOODS_CUMULATE_SALES_SQL = SALES_SQL + """
@@ -94,14 +100,19 @@ FROM w GROUP BY ps, we, gid
 """
 
 
-def goods_window_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Units and orders across all goods per 5-second tumbling window."""
-    w = tumble(_sales(spark, folder, "sale_ts", "qty"), "sale_ts", 5_000)
+def window_totals(sales: DataFrame) -> DataFrame:
+    """Units and orders per 5-second window."""
+    w = tumble(sales, "sale_ts", 5_000)
     return w.groupBy("window_start", "window_end").agg(
         F.sum(F.col("qty").cast("bigint")).alias("units"), F.count(F.lit(1)).alias("orders")
     )
 
 
+def goods_window_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Units and orders across all goods per 5-second tumbling window."""
+    return window_totals(_sales(spark, folder, "sale_ts", "qty"))
+
+
 GOODS_WINDOW_TOTALS_SQL = _window_sql(5000, 5000, "", "sum(qty) AS units, count(DISTINCT order_id) AS orders")
 
 

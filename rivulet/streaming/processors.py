@@ -69,38 +69,6 @@ class ExpiringCounter(StatefulProcessor):
         pass
 
 
-class TopNKeeper(StatefulProcessor):
-    """Per key, the ``n`` best rows by (``value`` descending, ``tie`` ascending).
-    Emits an upsert row ``(rownum, row)`` for every rank whose row changed."""
-
-    def __init__(self, n: int, value: str, tie: str, payload: list[str], key: str):
-        self.n, self.value, self.tie, self.payload, self.key = n, value, tie, payload, key
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        fields = ", ".join(f"{c} {t}" for c, t in self._state_types())
-        self.best = handle.getListState("best", fields)
-
-    def _state_types(self) -> list[tuple[str, str]]:
-        return [(self.value, "LONG"), (self.tie, "LONG")] + [(c, "STRING") for c in self.payload]
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        cols = [c for c, _ in self._state_types()]
-        new = pd.concat(list(rows), ignore_index=True)[cols]
-        old = pd.DataFrame(list(self.best.get()), columns=cols) if self.best.exists() else new.iloc[:0]
-        merged = pd.concat([old, new], ignore_index=True)
-        top = merged.sort_values([self.value, self.tie], ascending=[False, True]).head(self.n).reset_index(drop=True)
-        self.best.put([tuple(r) for r in top.itertuples(index=False)])
-        before = old.sort_values([self.value, self.tie], ascending=[False, True]).reset_index(drop=True)
-        changed = [i for i in range(len(top)) if i >= len(before) or before.loc[i, self.tie] != top.loc[i, self.tie]]
-        out = top.loc[changed].copy()
-        out["rownum"] = np.array(changed, dtype="int32") + 1
-        out[self.key] = key[0]
-        yield out
-
-    def close(self) -> None:
-        pass
-
-
 class CountWindows(StatefulProcessor):
     """Per key, count windows over rows in ``order``: on every ``slide``-th row, the
     last ``size`` rows (fewer at the start) are reduced. With ``full_only`` a
@@ -236,35 +204,3 @@ class FirstSeen(StatefulProcessor):
 
     def close(self) -> None:
         pass
-
-
-class TopTwoTrace(StatefulProcessor):
-    """Per key in ``order``: the two largest values so far, emitted on every row
-    where the pair changes (a repeated maximum fills both places)."""
-
-    def __init__(self, order: str, value: str, key: str):
-        self.order, self.value, self.key = order, value, key
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.pair = handle.getValueState("pair", "first LONG, second LONG, n LONG")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _batch(rows, [self.order])
-        first, second, n = self.pair.get() if self.pair.exists() else (None, None, 0)
-        out = []
-        for order, value in zip(pdf[self.order].tolist(), pdf[self.value].tolist()):
-            value = int(value)
-            if first is None or value > first:
-                first, second = value, first
-            elif second is None or value > second:
-                second = value
-            else:
-                n += 1
-                continue
-            n += 1
-            out.append((key[0], int(order), first, second))
-        self.pair.update((first, second, n))
-        yield pd.DataFrame(out, columns=[self.key, self.order, "first", "second"])
-
-    def close(self) -> None:
-        pass

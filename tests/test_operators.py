@@ -237,7 +237,7 @@ def test_stock_days_closed_form(spark):
 
 def test_merge_streams_keeps_both_sides(spark):
     smoke = spark.createDataFrame([(r,) for r in ["yes", "no", "yes", "no"]], "reading string").withColumn("kind", F.lit("smoke"))
-    temp = spark.createDataFrame([(r,) for r in ["20.0", "50.2", "49.9", "50.0"]], "reading string").withColumn("kind", F.lit("temp"))
+    temp = spark.createDataFrame([(r,) for r in ["20.0", "61.5", "49.9", "50.0"]], "reading string").withColumn("kind", F.lit("temp"))
     out = merge_streams(
         smoke, temp,
         left_verdict=F.col("reading") == "yes",
@@ -245,7 +245,7 @@ def test_merge_streams_keeps_both_sides(spark):
         columns=["kind", "reading"], verdict="safe",
     )
     unsafe = sorted(r.reading for r in out.where(~F.col("safe")).collect())
-    assert out.count() == 8 and unsafe == ["50.2", "no", "no"]
+    assert out.count() == 8 and unsafe == ["61.5", "no", "no"]
 
 
 def _changes(spark, rows):

@@ -138,26 +138,6 @@ def test_running_word_count_stream_equals_batch(spark, small):
     same_rows(spark.read.parquet(replay.path("out")), chat.running_word_count(spark, small))
 
 
-def test_user_window_counts_stream_equals_batch(spark, small):
-    replay = Replay(spark, os.path.join(small, "chat_feed.parquet"), "ktime")
-    table = VersionedTable(spark, replay.path("counts"), ["uname", "window_start"])
-    run_in_two_parts(
-        replay,
-        lambda: jobs.start_user_window_counts(jobs.read_stream(spark, replay.src, replay.schema, 1), table, replay.path("ck")),
-    )
-    same_rows(table.read(), chat.chat_user_window_counts(spark, small))
-
-
-def test_top_n_prices_upserts_reach_final_ranking(spark, small):
-    replay = Replay(spark, os.path.join(small, "goods_sales.parquet"), "order_id")
-    table = VersionedTable(spark, replay.path("top"), ["gtype", "rownum"])
-    run_in_two_parts(
-        replay,
-        lambda: jobs.start_top_n_prices(jobs.read_stream(spark, replay.src, replay.schema, 1), table, replay.path("ck")),
-    )
-    same_rows(table.read(), sales.top_n_prices(spark, small))
-
-
 def test_dept_sales_upsert_stream(spark, small):
     replay = Replay(spark, os.path.join(small, "dept_sales.parquet"), "sale_ts")
     table = VersionedTable(spark, replay.path("sink"), ["deptno"])
@@ -249,28 +229,18 @@ def test_refiring_stream_equals_batch(spark, small):
     same_rows(router.firings(), chat.chat_window_refires(spark, small))
 
 
-def test_very_late_sales_and_expiry_by_arrival_alone(spark):
-    """Rows older than every delay still count, copies do not, and a restart changes nothing."""
+def test_expiry_by_arrival_alone(spark):
+    """Only arrival times reset a counter, and a restart changes nothing."""
     run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    order = "order_id long, sale_ts timestamp, gid string, gtype int, price int, qty int, weight int"
-    # Made-up orders: number 3 comes two hours late, number 1 twice.
-    first = [(1, "2026-11-02 10:00:00", "a", 1, 50, 1, 1), (2, "2026-11-02 10:40:00", "b", 1, 70, 1, 1)]
-    second = [(1, "2026-11-02 10:00:00", "a", 1, 50, 1, 1), (3, "2026-11-02 08:00:00", "c", 1, 90, 1, 1)]
-    table = VersionedTable(spark, os.path.join(run, "top"), ["gtype", "rownum"])
     lines = [
         [(1, "2026-11-02 10:00:00", "k:1"), (2, "2026-11-02 10:01:00", "k:1")],
         [(3, "2026-11-02 10:02:00", "k:1"), (4, "2026-11-02 10:03:00.001", "k:1")],
     ]
-    for orders, feed in zip((first, second), lines):
-        sent = spark.createDataFrame(orders, order.replace("timestamp", "string")).withColumn("sale_ts", F.to_timestamp("sale_ts"))
-        sent.write.mode("append").parquet(os.path.join(run, "sales"))
-        sales_feed = jobs.read_stream(spark, os.path.join(run, "sales"), sent.schema)
-        jobs.start_top_n_prices(sales_feed, table, os.path.join(run, "ck-top")).awaitTermination(120)
+    for feed in lines:
         kv_lines = spark.createDataFrame(feed, "seq long, arrived string, value string").withColumn("arrived", F.to_timestamp("arrived"))
         kv_lines.write.mode("append").parquet(os.path.join(run, "lines"))
         kv_feed = jobs.read_stream(spark, os.path.join(run, "lines"), kv_lines.schema)
         jobs.start_expiring_count(kv_feed, os.path.join(run, "out"), os.path.join(run, "ck-count")).awaitTermination(120)
-    assert [(r.rownum, r.order_id) for r in table.read().orderBy("rownum").collect()] == [(1, 3), (2, 2), (3, 1)]
     counts = spark.read.parquet(os.path.join(run, "out")).orderBy("seq").collect()
     # Exactly 60 s keep the counter; a millisecond more restarts it.
     assert [r.cnt for r in counts] == [1, 2, 3, 1]

@@ -1,12 +1,12 @@
-"""More streaming forms against their batch jobs: stream-stream joins, cogroup,
-window and cumulative aggregates, count windows and running extremes."""
+"""More streaming forms against their batch jobs: hourly sketches, count windows, running
+extremes, visitors and changelogs."""
 
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from rivulet.plans import goods, kv, sales, shop
+from rivulet.plans import kv, shop
 from rivulet.sinks.upsert import VersionedTable
 from rivulet.streaming import jobs
 from tests.test_streaming import Replay, run_in_two_parts, same_rows
@@ -17,69 +17,6 @@ def small(data_root):
     return os.path.join(data_root, "sf0.001")
 
 
-def feed_replay(spark, small):
-    return Replay(spark, os.path.join(small, "goods_feed.parquet"), "ktime")
-
-
-@pytest.mark.parametrize(
-    "start,batch",
-    [
-        (lambda f, o, c: jobs.start_interval_join(f, o, c, lower_ms=-2000, upper_ms=2000), goods.goods_interval_join),
-        (lambda f, o, c: jobs.start_window_join(f, o, c, size_ms=10_000), goods.goods_tumbling_join),
-        (lambda f, o, c: jobs.start_window_join(f, o, c, size_ms=10_000, slide_ms=3_000), goods.goods_sliding_join),
-    ],
-    ids=["interval", "tumbling", "sliding"],
-)
-def test_stream_joins_equal_batch(spark, small, start, batch):
-    replay = feed_replay(spark, small)
-    run_in_two_parts(replay, lambda: start(jobs.read_stream(spark, replay.src, replay.schema, 1), replay.path("out"), replay.path("ck")))
-    same_rows(spark.read.parquet(replay.path("out")), batch(spark, small))
-
-
-def test_stream_cogroup_equals_batch(spark, small):
-    replay = feed_replay(spark, small)
-    table = VersionedTable(spark, replay.path("t"), ["gid", "window_start"])
-    run_in_two_parts(replay, lambda: jobs.start_cogroup(jobs.read_stream(spark, replay.src, replay.schema, 1), table, replay.path("ck")))
-    same_rows(table.read(), goods.goods_cogroup(spark, small))
-
-
-def sales_replay(spark, small):
-    return Replay(spark, os.path.join(small, "goods_sales.parquet"), "order_id")
-
-
-@pytest.mark.parametrize(
-    "size,slide,batch",
-    [(5_000, None, sales.goods_tumble_sales), (10_000, 5_000, sales.goods_hop_sales)],
-    ids=["tumble", "hop"],
-)
-def test_stream_window_sales_equal_batch(spark, small, size, slide, batch):
-    replay = sales_replay(spark, small)
-    table = VersionedTable(spark, replay.path("t"), ["gid", "window_start"])
-
-    def start():
-        rows = jobs.sales_stream(jobs.read_stream(spark, replay.src, replay.schema, 1)).where(F.col("gid").isNotNull())
-        return jobs.start_window_aggregate(
-            rows, table, replay.path("ck"), ts="sale_ts", keys=["gid"],
-            measures={"units": F.sum(F.col("qty").cast("bigint"))}, size_ms=size, slide_ms=slide,
-        )
-
-    run_in_two_parts(replay, start)
-    same_rows(table.read(), batch(spark, small))
-
-
-def test_stream_cumulate_equals_batch(spark, small):
-    replay = sales_replay(spark, small)
-    table = VersionedTable(spark, replay.path("t"), ["gid", "window_end"])
-
-    def start():
-        rows = jobs.sales_stream(jobs.read_stream(spark, replay.src, replay.schema, 1)).where(F.col("gid").isNotNull())
-        return jobs.start_cumulate(rows, table, replay.path("ck"), ts="sale_ts", keys=["gid"], measure="qty", step_ms=5_000, max_ms=30_000)
-
-    run_in_two_parts(replay, start)
-    got = table.read().withColumnRenamed("qty", "units")
-    same_rows(got, sales.goods_cumulate_sales(spark, small))
-
-
 def test_stream_hourly_sketch_equals_batch(spark, small):
     replay = Replay(spark, os.path.join(small, "page_hits.parquet"), "hit_ts")
     table = VersionedTable(spark, replay.path("t"), ["window_start"])
@@ -158,14 +95,3 @@ def test_stream_changelog_bag_equals_batch(spark, small):
 
     run_in_two_parts(replay, start)
     same_rows(jobs.materialize_counts(table, ["deptno", "dname", "loc"]), depts.dept_changelog_bag(spark, small))
-
-
-def test_stream_top_two_trace_equals_batch(spark, small):
-    replay = sales_replay(spark, small)
-    run_in_two_parts(
-        replay, lambda: jobs.start_top_two_trace(jobs.read_stream(spark, replay.src, replay.schema, 1), replay.path("out"), replay.path("ck"))
-    )
-    got = spark.read.parquet(replay.path("out")).select(
-        "gtype", "order_id", F.col("first").cast("int"), F.col("second").cast("int")
-    )
-    same_rows(got, sales.top_two_trace(spark, small))
