@@ -20,14 +20,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.llm.components import connected
 from rivulet.llm.sums import summed
 from rivulet.llm.tables import KeyFilter, read_documents, written
-from rivulet.llm.words import SPACED, Words, grams, lists, mix, words_of
+from rivulet.llm.words import SPACED, Words, grams, mix, words_of
 
 SHINGLE = 5
 #: Similarity as a fraction, so that equality at the threshold is exact.
@@ -37,8 +36,10 @@ SIMILAR = (3, 4)
 BLOCK = 2048
 
 _SKETCH = 1 << 20
-#: Bytes of a set's sketch, and the sets of one hub that are compared by it at most.
-_BINS, _SKETCHED = 128, 8192
+#: Bytes of sketches, and of what else each one costs, up to which a hub's sets are sifted.
+_SIFTED, _EACH = 1 << 21, 128
+#: Bytes by which whole sets keep a shingle: two of a million have a chance equality once in 280.
+_WIDTH = 6
 #: Sets below this size have their own band, in which nearly every part holds one shingle.
 _SMALL = 64
 
@@ -156,110 +157,133 @@ def _buckets(texts: DataFrame, n: int, frequency: np.ndarray) -> DataFrame:
 
 
 def _whole_sets(texts: DataFrame, n: int, wanted: KeyFilter) -> DataFrame:
-    """``set`` and ``shingles`` of the wanted sets, each shingle by 32 bits of its hash.
-
-    Among two sets of 300, one pair in 50,000 has a chance equality, which moves their
-    similarity by one shingle. A set may come once per batch that holds it.
-    """
+    """``set`` and ``shingles`` of the wanted sets, packed; a set may come once per batch that holds it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, _, shingles, sizes, prints in _sets(batch.column(0), n):
                 _, once = np.unique(prints, return_index=True)
-                take = np.zeros(len(prints), bool)
-                take[once] = True
-                take &= (prints != 0) & wanted.may_hold(mix(prints))
-                values = (shingles[np.repeat(take, sizes)] >> np.uint64(32)).astype(np.uint32)
-                yield pa.RecordBatch.from_arrays([pa.array(prints[take].view(np.int64)), lists(values.view(np.int32), sizes[take])], ["set", "shingles"])
+                take = np.sort(once[(prints[once] != 0) & wanted.may_hold(mix(prints[once]))])
+                ends = np.cumsum(sizes)
+                packed = [_packed(shingles[ends[i] - sizes[i] : ends[i]]) for i in take]
+                yield pa.RecordBatch.from_arrays([pa.array(prints[take].view(np.int64)), pa.array(packed, pa.binary())], ["set", "shingles"])
+
+    return texts.mapInArrow(run, "set long, shingles binary")
+
+
+def _packed(shingles: np.ndarray) -> bytes:
+    return shingles.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 8 - _WIDTH :].tobytes()
 
-    return texts.mapInArrow(run, "set long, shingles array<int>")
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    out = np.zeros((len(packed) // _WIDTH, 8), np.uint8)
+    out[:, :_WIDTH] = np.frombuffer(packed, np.uint8).reshape(-1, _WIDTH)
+    return out.view("<u8")[:, 0]
 
 
 def _alike(shared: np.ndarray, a: np.ndarray, b: int) -> np.ndarray:
     return shared * SIMILAR[1] >= (a + b - shared) * SIMILAR[0]
 
 
-def _sketches(texts: DataFrame, n: int, wanted: KeyFilter) -> DataFrame:
-    """``set`` and ``sketch``: a byte for each of ``_BINS`` parts of the domain, 0 for none.
+def _parts(sizes: np.ndarray) -> np.ndarray:
+    """Bytes of each set's sketch: a power of two, between 3/8 and 3/4 of its size for all but small sets."""
+    return 1 << np.maximum(np.floor(np.log2(np.maximum(sizes, 1) * 0.75)).astype(np.int64), 4)
+
 
-    The byte is that of the part's first shingle in a fixed order, so two sets agree in a
-    part as often as their similarity.
+def sketched(shingles: np.ndarray, sizes: np.ndarray) -> list[bytes]:
+    """A sketch of each set: one byte for each part of the domain, the sum of what is in it.
+
+    Sets that differ in d shingles differ in at most d bytes. The two halves of a sketch
+    add up to the sketch of half the length.
     """
+    parts = _parts(sizes)
+    ends = np.cumsum(parts)
+    place = np.repeat(ends - parts, sizes) + (shingles & np.repeat(parts - 1, sizes).astype(np.uint64)).astype(np.int64)
+    sums = np.bincount(place, 1 + (shingles >> np.uint64(40)) % np.uint64(255), parts.sum())
+    every = (sums.astype(np.int64) & 255).astype(np.uint8).tobytes()
+    return [every[end - size : end] for end, size in zip(ends.tolist(), parts.tolist())]
+
+
+def _sketches(texts: DataFrame, n: int, wanted: KeyFilter) -> DataFrame:
+    """``set``, ``size`` and ``sketch`` of the wanted sets."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, _, shingles, sizes, prints in _sets(batch.column(0), n):
-                place = np.repeat(np.arange(len(sizes)), sizes) * _BINS + (shingles % np.uint64(_BINS)).astype(np.int64)
-                places, first = np.unique(place, return_index=True)
-                sketch = np.zeros(len(sizes) * _BINS, np.uint8)
-                sketch[places] = 1 + (shingles[first] >> np.uint64(40)) % np.uint64(255)
+                sketches = sketched(shingles, sizes)
                 _, once = np.unique(prints, return_index=True)
                 take = once[(prints[once] != 0) & wanted.may_hold(mix(prints[once]))]
-                rows = sketch.reshape(-1, _BINS)
-                yield pa.RecordBatch.from_arrays([pa.array(prints[take].view(np.int64)), pa.array([rows[i].tobytes() for i in take], pa.binary())], ["set", "sketch"])
-
-    return texts.mapInArrow(run, "set long, sketch binary")
-
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(prints[take].view(np.int64)), pa.array(sizes[take].astype(np.int64)), pa.array([sketches[i] for i in take], pa.binary())], ["set", "size", "sketch"]
+                )
 
-def _row_sums(flags: np.ndarray) -> np.ndarray:
-    """True values per row of ``_BINS`` (fewer than 256), summed eight at a time."""
-    return ((flags.view(np.uint64).sum(axis=1) * np.uint64(0x0101010101010101)) >> np.uint64(56)).astype(np.int64)
+    return texts.mapInArrow(run, "set long, size long, sketch binary")
 
 
-def _with_company(sketches: np.ndarray) -> np.ndarray:
+def with_company(sizes: np.ndarray, sketches: list[bytes]) -> np.ndarray:
     """Which of the sketched sets may be similar to another one of them.
 
-    A set is left out only if its estimate lies 5.5 standard deviations below the
-    threshold for every other set: one similar pair in 50 million.
+    Similar sets differ in a seventh of their joint size at most, and so do their
+    sketches: no similar pair is ever left out.
     """
-    filled = (sketches != 0).astype(np.float32)
-    counts = filled.sum(axis=1)
-    out = np.zeros(len(sketches), bool)
-    least = SIMILAR[0] / SIMILAR[1]
-    for start in range(0, len(sketches), 256):
-        either = counts[start : start + 256, None] + counts - filled[start : start + 256] @ filled.T
-        enough = either * least - 5.5 * np.sqrt(either * least * (1 - least)) + _BINS - either
-        for i in range(start, min(start + 256, len(sketches))):
-            if not out[i]:
-                # Parts that are empty in both sets are equal too; ``enough`` counts them.
-                close = _row_sums(sketches == sketches[i]) >= enough[i - start]
-                close[i] = False
-                if close.any():
-                    out[i] = True
-                    out |= close
-    return out
+    p, q = SIMILAR
+    order = np.argsort(sizes, kind="stable")
+    sizes, out = sizes[order], np.zeros(len(sizes), bool)
+    parts = _parts(sizes)
+    tables = {}
+    for size in np.unique(parts).tolist():
+        start, end = np.searchsorted(parts, [size, size + 1])
+        tables[size] = start, end, np.frombuffer(b"".join(sketches[i] for i in order[start:end]), np.uint8).reshape(-1, size)
+    # Each set looks at those before it that are large enough; their sketches are as long or half as long.
+    low = np.searchsorted(sizes, -(-sizes * p // q))
+    for i in np.flatnonzero(low < np.arange(len(sizes))):
+        start, _, table = tables[int(parts[i])]
+        own = table[i - start]
+        for size in {int(parts[low[i]]), int(parts[i])}:
+            start, end, table = tables[size]
+            first, after = max(low[i], start), min(i, end)
+            differs = table[first - start : after - start] != own.reshape(-1, size).sum(axis=0, dtype=np.uint8)
+            apart = np.bitwise_count(differs.view(np.uint64)).sum(axis=1, dtype=np.int64)
+            close = first + np.flatnonzero(apart * (p + q) <= (sizes[first:after] + sizes[i]) * (q - p))
+            out[close] = True
+            out[i] |= len(close) > 0
+    found = np.zeros(len(sizes), bool)
+    found[order] = out
+    return found
 
 
 def _promising(members: DataFrame, sketches: DataFrame) -> DataFrame:
     """``members`` without the sets that resemble no other set of their hub.
 
     What shares only a common passage with its hub goes here, for the price of a short
-    sketch. Hubs with more than ``_SKETCHED`` sets keep all of them.
+    sketch. The whole sets decide on the others, and on all sets of a hub with too many.
     """
 
-    def settle(hub: int, prints: list[int], parts: list[bytes]) -> list[tuple[int, int]]:
-        if len(prints) > _SKETCHED:
-            return [(p, hub) for p in prints]
-        kept = _with_company(np.frombuffer(b"".join(parts), np.uint8).reshape(-1, _BINS))
-        return [(p, hub) for p, k in zip(prints, kept) if k]
+    def settle(hub: int, group: dict[int, tuple[int, bytes]]) -> list[tuple[int, int]]:
+        kept = with_company(np.array([size for size, _ in group.values()], np.int64), [sketch for _, sketch in group.values()])
+        return [(own, hub) for own, k in zip(group, kept) if k]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at, group = None, {}
+        at, group, held = None, {}, 0
         for batch in batches:
             found = []
-            for hub, own, sketch in zip(*(column.to_pylist() for column in batch.columns)):
+            for hub, own, size, sketch in zip(*(column.to_pylist() for column in batch.columns)):
                 if hub != at:
-                    found += settle(at, [*group], [*group.values()]) if group else []
-                    at, group = hub, {}
-                if len(group) > _SKETCHED:
+                    found += settle(at, group) if group else []
+                    at, group, held = hub, {}, 0
+                if held > _SIFTED:
                     found.append((own, hub))
-                else:
-                    group[own] = sketch
+                elif own not in group:
+                    group[own] = size, sketch
+                    held += len(sketch) + _EACH
+                    if held > _SIFTED:
+                        found += [(one, hub) for one in group]
+                        group = {}
             yield _links(found)
-        yield _links(settle(at, [*group], [*group.values()]) if group else [])
+        yield _links(settle(at, group) if group else [])
 
     every = members.select("hub", "set").union(members.select("hub", F.col("hub").alias("set")).distinct())
-    rows = every.join(sketches, "set").select("hub", "set", "sketch")
+    rows = every.join(sketches, "set").select("hub", "set", "size", "sketch")
     return rows.repartition("hub").sortWithinPartitions("hub").mapInArrow(run, "set long, hub long").where("set != hub").distinct()
 
 
@@ -289,9 +313,8 @@ class _Block:
 
 def _rows(batch: pa.RecordBatch) -> Iterator[tuple]:
     """Rows of hub, block, role, set and shingles."""
-    flat, ends = batch.column(4).flatten().to_numpy().view(np.uint32), np.cumsum(pa.compute.list_value_length(batch.column(4)).to_numpy())
-    for *row, start, end in zip(*(batch.column(i).to_pylist() for i in range(4)), np.append(0, ends), ends):
-        yield *row, flat[start:end]
+    for *row, packed in zip(*(batch.column(i).to_pylist() for i in range(4)), batch.column(4)):
+        yield *row, _unpacked(packed.as_buffer())
 
 
 def _links(found: list[tuple[int, int]]) -> pa.RecordBatch:
@@ -322,7 +345,7 @@ def _in_blocks(members: DataFrame, blocks: DataFrame, sets: DataFrame) -> DataFr
                     found += settle(group) if group else []
                     at, group = (hub, number), {}
                 if role == 0 or group:  # without its hub's set there is nothing to compare
-                    group.setdefault(own, shingles.copy())
+                    group.setdefault(own, shingles)
             yield _links(found)
         yield _links(settle(group) if group else [])
 
@@ -349,7 +372,7 @@ def _across_blocks(members: DataFrame, blocks: DataFrame, linked: DataFrame, set
                     at, prints, held, block = (hub, number), [], [], None
                 if role == 0:
                     prints.append(own)
-                    held.append(shingles.copy())
+                    held.append(shingles)
                 elif prints:  # a block may have drawn no set
                     block = block or _Block(prints, held)
                     found += block.links(own, shingles)

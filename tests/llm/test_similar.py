@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 
 from rivulet.llm import similar
@@ -40,9 +41,10 @@ def edited(rng, words, edits):
     return words
 
 
-@pytest.mark.parametrize("block", [4096, 5])
-def test_groups_equal_brute_force(spark, monkeypatch, block):
+@pytest.mark.parametrize("block,sifted", [(4096, 1 << 21), (5, 2000)])
+def test_groups_equal_brute_force(spark, monkeypatch, block, sifted):
     monkeypatch.setattr(similar, "BLOCK", block)
+    monkeypatch.setattr(similar, "_SIFTED", sifted)
     rng = random.Random(9)
     word = lambda: f"w{rng.randrange(3000)}"
     passage, docs = [word() for _ in range(60)], []
@@ -62,6 +64,26 @@ def test_groups_equal_brute_force(spark, monkeypatch, block):
     assert found == expected(docs)
 
 
+def test_sketches_keep_every_similar_pair():
+    rng = np.random.default_rng(3)
+    for size in (1, 4, 7, 40, 85, 300, 341, 1000, 2731):
+        hashes = rng.integers(0, 1 << 64, 3 * size, np.uint64)
+        # The largest difference that still makes a similar pair: one set within the other, or both with some of their own.
+        within, apart = -(-3 * size // 4), size // 7
+        sets = [hashes[:size], hashes[:within], hashes[apart : size + apart]]
+        unlike = [rng.integers(0, 1 << 64, size, np.uint64) for _ in range(20 if size > 7 else 0)]
+        for other in sets[1:]:
+            pair = [sets[0], other, *unlike]
+            sizes = np.array([len(one) for one in pair])
+            kept = similar.with_company(sizes, similar.sketched(np.concatenate(pair), sizes))
+            assert kept[:2].all() and not kept[2:].any()
+
+
+def test_packed_shingles_keep_six_bytes():
+    values = np.random.default_rng(1).integers(0, 1 << 64, 50, np.uint64)
+    assert (similar._unpacked(similar._packed(values)) == values >> np.uint64(16)).all()
+
+
 def grouped(spark, parts):
     """Groups found in a table whose partitions hold the given rows."""
     rows = spark.sparkContext.parallelize(parts, len(parts)).flatMap(list)
