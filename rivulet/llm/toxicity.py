@@ -25,8 +25,6 @@ from rivulet.llm.words import LETTERED, Words, lists, words_of
 
 #: Labelled texts used for fitting, of each kind: a bounded sample taken by a hash of the id.
 SAMPLE = 1500
-#: Texts with more characters than this are left out of the fitting sample, not of scoring.
-SAMPLE_CHARS = 12_000
 THRESHOLD = 0.5
 #: Weight of a word for the toxic tag before anything is known of it.
 PRIOR = -6.0
@@ -147,7 +145,7 @@ def fit_on_labels(documents: DataFrame, labels: DataFrame, folds: int = 5, fold:
     marked = labels.where(~held_out(F.col("doc_id"), folds, fold)).select("doc_id", (F.col("toxic") == 1).alias("toxic"))
     taken = [marked.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample) for kind in (True, False)]
     # At most 2 * sample ids, so the texts stay where they are.
-    both = documents.select("doc_id", F.col("text").cast("string")).where(F.length("text") <= SAMPLE_CHARS).join(F.broadcast(taken[0].unionByName(taken[1])), "doc_id")
+    both = documents.select("doc_id", F.col("text").cast("string")).join(F.broadcast(taken[0].unionByName(taken[1])), "doc_id")
     both = both.select("text", "toxic").toArrow()
     return fit_tagger(both["text"].combine_chunks().cast(pa.string()), both["toxic"].to_numpy().astype(bool))
 

@@ -35,6 +35,13 @@ def test_finds_unseen_toxic_texts_and_their_spans(spark):
     assert rows[1004].t.score >= 0.5 and rows[1004].t.spans[0].after == 6
 
 
+def test_long_texts_train_the_tagger_too(spark):
+    rows = [(i, f"{text} {'talen meren ' * 1500}", toxic) for i, text, toxic in corpus(random.Random(5), 60)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    tagger = fit_on_labels(table.drop("toxic"), table.select("doc_id", "toxic"))
+    assert [r.t.score >= 0.5 for r in table.orderBy("doc_id").select(toxicity(tagger)("text").alias("t")).collect()] == [i % 3 == 0 for i in range(60)]
+
+
 def test_without_labels_nothing_is_toxic(spark):
     docs = spark.createDataFrame([(1, "grubel talen"), (2, None)], "doc_id long, text string")
     labels = spark.createDataFrame([(1, None)], "doc_id long, toxic int")
