@@ -248,7 +248,7 @@ def balanced_blocks(
     )
     crowded = F.col("_bb_rows") > share
     top = crowded & (F.col("_bb_value") == F.col("_bb_top"))
-    finer = F.greatest(F.lit(1), F.floor(F.lit(width) * share / (_BUCKETS * F.col("_bb_rows"))))
+    finer = F.greatest(F.lit(1), F.floor(F.lit(width).cast("bigint") * share / (_BUCKETS * F.col("_bb_rows"))))
     parts = [
         F.coalesce("_bb_cut", F.lit(-1)).alias("cut"),
         F.when(crowded, F.signum(F.col("_bb_value") - F.col("_bb_top")).cast("int") + 1).otherwise(0).alias("side"),

@@ -172,7 +172,8 @@ FROM r WHERE rownum <= 3
 """
 
 
-def _tokens(chat: DataFrame) -> DataFrame:
+def message_words(chat: DataFrame) -> DataFrame:
+    """Every word of every message with its place ``pos`` in the message."""
     return chat.select(
         *ARRIVAL, F.posexplode(java_split_tokens(F.col("msg"), " ")).alias("pos", "word")
     )
@@ -180,7 +181,7 @@ def _tokens(chat: DataFrame) -> DataFrame:
 
 def word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Occurrences of each distinct word over all distinct valid chat messages."""
-    return _tokens(_chat(spark, folder)).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
+    return message_words(_chat(spark, folder)).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
 
 
 # Tokens as Java's String.split(" ") gives them: trailing empty tokens dropped.
@@ -201,7 +202,7 @@ def running_word_count(spark: SparkSession, folder: str, blocks: int | None = AR
     """Per word occurrence in arrival order, the word's count so far (a frequent word
     is counted in arrival blocks of similar size, so it never lands in one task)."""
     feed = read_table(spark, folder, "chat_feed")
-    toks = balanced_blocks(_tokens(_chat(spark, folder)), F.unix_micros("ktime"), ARRIVAL[1:], blocks, sample=feed)
+    toks = balanced_blocks(message_words(_chat(spark, folder)), F.unix_micros("ktime"), ARRIVAL[1:], blocks, sample=feed)
     counted = prefix_scan(
         toks,
         {"running": running_count()},

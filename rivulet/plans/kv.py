@@ -267,7 +267,7 @@ SALTED_SUM_SQL = KV_RECORDS_SQL + "SELECT key, sum(CAST(value AS BIGINT)) AS tot
 
 def keyed_total(spark: SparkSession, folder: str) -> DataFrame:
     """Per key, the total and number of its valid lines (the final state of the
-    checkpointed streaming form in ``rivulet.streaming.keyed``)."""
+    checkpointed ``rivulet.streaming.jobs.start_keyed_totals``)."""
     return _kv(spark, folder).groupBy("key").agg(
         F.sum(F.col("value").cast("bigint")).alias("total"), F.count(F.lit(1)).alias("n")
     )

@@ -16,10 +16,12 @@ from rivulet.functions.records import kv_records, millis_timestamp, topic_fields
 from rivulet.operators.changelog import change_key
 from rivulet.operators.positions import RANGES, add_positions, mark_seen
 from rivulet.operators.scan import balanced_blocks, floor_to, prefix_scan, previous_value, running_count, running_last, running_max, running_min, running_sum, seq_blocks
-from rivulet.plans.chat import ARRIVAL, CHAT_RECORDS_SQL
+from rivulet.plans.chat import ARRIVAL, CHAT_RECORDS_SQL, CHAT_WINDOW_REFIRES_SQL, message_words
 from rivulet.plans.kv import KV_RECORDS_SQL, SEQ_BLOCK
+from rivulet.session import fresh_path
 from rivulet.sinks.upsert import BatchLog, HandedOn, VersionedTable
-from rivulet.streaming.carried import CarriedJob, Stored, caught_up
+from rivulet.streaming.carried import CarriedJob, Stored, caught_up, stream_table
+from rivulet.streaming.jobs import RefiringRouter, start_lateness_routing
 
 # Milliseconds by which the chat stream's progress mark trails the newest event time.
 MARK_DELAY = 3001
@@ -206,6 +208,53 @@ FROM u GROUP BY round HAVING max(ended) IS NOT NULL
 """
 
 
+def _words(feed: DataFrame, stored: Stored, blocks: int | None = None) -> dict[str, DataFrame]:
+    records, positions = _deliveries(feed, stored)
+    words = message_words(records.where(~F.col("seen") & F.col("rec").isNotNull()).select(*ARRIVAL, "rec.msg"))
+    placed = balanced_blocks(words, F.unix_micros("ktime"), ARRIVAL[1:], blocks).withColumn("times", F.lit(1).cast("bigint"))
+    # A word's count so far has no time of arrival and no block, and so comes first.
+    before = stored("counts", words).join(words.select("word").distinct(), "word", "left_semi")
+    rows = placed.unionByName(before.select("word", F.col("n").alias("times")), allowMissingColumns=True)
+    counted = prefix_scan(rows, {"running": running_sum(F.col("times"))}, keys=["word"], order=[*ARRIVAL, "pos"], block=F.col("_balanced_block"))
+    found = counted.where("pos IS NOT NULL").select("kpartition", "koffset", F.col("pos").cast("int").alias("pos"), "word", "running")
+    return {"words": found, "positions": positions, "counts": rows.groupBy("word").agg(F.sum("times").alias("n"))}
+
+
+def words_job(spark: SparkSession, path: str, blocks: int | None = None) -> CarriedJob:
+    """Every word of a chat topic with its count so far, in table ``words``.
+
+    New records arrive by (ktime, kpartition, koffset); copies may come at any time later."""
+    tables = {"words": BatchLog, "positions": _POSITIONS, "counts": partial(VersionedTable, keys=["word"], schema="word string, n bigint")}
+    return CarriedJob(spark, path, partial(_words, blocks=blocks), tables)
+
+
+def chat_window_refires_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's messages per ten seconds of event time: counted when the window closes, one
+    second late, and again for every record that comes up to five seconds later."""
+    router = RefiringRouter(spark, fresh_path(spark, "refires"), size_ms=10_000, delay_ms=1_000, lateness_ms=5_000)
+    query = start_lateness_routing(stream_table(spark, folder, "chat_feed"), router, f"{router.path}/checkpoint")
+    query.awaitTermination()
+    router.flush((query.lastProgress or {"batchId": -1})["batchId"] + 1)
+    return router.firings()
+
+
+CHAT_WINDOW_REFIRES_STREAM_SQL = CHAT_WINDOW_REFIRES_SQL
+
+
+def _visitors(hits: DataFrame, stored: Stored) -> dict[str, DataFrame]:
+    new = hits.select("uid").where("uid IS NOT NULL").distinct()
+    new = new.join(stored("visitors", new), "uid", "left_anti")
+    none = F.lit(0).cast("bigint")
+    counts = hits.agg(F.count("url").alias("pv"), none.alias("uv")).union(new.agg(none.alias("pv"), F.count("*").alias("uv")))
+    return {"visitors": new, "totals": counts.union(stored("totals")).agg(F.sum("pv").alias("pv"), F.sum("uv").alias("uv"))}
+
+
+def visitors_job(spark: SparkSession, path: str) -> CarriedJob:
+    """Page views and exact visitors of all hits so far, in table ``totals``; hits come in any order."""
+    tables = {"visitors": partial(VersionedTable, keys=["uid"], schema="uid bigint"), "totals": partial(HandedOn, schema="pv bigint, uv bigint")}
+    return CarriedJob(spark, path, _visitors, tables)
+
+
 def _visit_trace(hits: DataFrame, stored: Stored, block: int = SEQ_BLOCK) -> dict[str, DataFrame]:
     # Visitors that no earlier batch had, with the row that brings them.
     first = hits.where("uid IS NOT NULL").groupBy("uid").agg(F.min("seq").alias("seq"))

@@ -15,21 +15,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from rivulet.functions.records import kv_split, millis_timestamp, topic_fields
-from rivulet.functions.text import java_split_tokens
 from rivulet.operators.changelog import change_key
 from rivulet.operators.lateness import LATE, ON_TIME, lateness_status
+from rivulet.operators.positions import RANGES, add_positions, mark_seen
 from rivulet.operators.windows import hop
 from rivulet.session import ship_package
 from rivulet.sinks.topics import upsert_records
 from rivulet.sinks.upsert import VersionedTable
-from rivulet.streaming.processors import (
-    CountWindows,
-    ExpiringCounter,
-    FirstSeen,
-    JoinChangelog,
-    RunningCounter,
-    RunningExtremes,
-)
+from rivulet.streaming.processors import JoinChangelog
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -135,58 +128,6 @@ def start_keyed_totals(lines: DataFrame, table: VersionedTable, checkpoint: str,
     return _start_batches(totals, checkpoint, table, available_now=available_now)
 
 
-def start_sequence_numbers(lines: DataFrame, out_path: str, checkpoint: str, *, available_now: bool = True) -> StreamingQuery:
-    """Each valid line upper-cased and numbered within its key; counters are state,
-    so numbering continues across restarts without repeats or gaps."""
-    use_rocksdb_state(lines.sparkSession)
-    valid, _ = kv_split(lines)
-    prepared = valid.select("seq", "key", F.upper("line").alias("line_upper"))
-    columns = ["seq", "key", "line_upper", "n"]
-    numbered = prepared.groupBy("key").transformWithStateInPandas(
-        statefulProcessor=RunningCounter(["seq"], "n", columns),
-        outputStructType="seq LONG, key STRING, line_upper STRING, n LONG",
-        outputMode="Append",
-        timeMode="None",
-    )
-    return _start(numbered, checkpoint, fmt="parquet", path=out_path, available_now=available_now)
-
-
-def start_expiring_count(lines: DataFrame, out_path: str, checkpoint: str, *, idle_ms: int = 60_000, available_now: bool = True) -> StreamingQuery:
-    """Per valid line, its key's counter that restarts after more than ``idle_ms`` of
-    ``arrived`` time without a line of the key. Only arrival times decide: a paused or
-    replayed stream counts the same. State is two numbers per key."""
-    use_rocksdb_state(lines.sparkSession)
-    valid, _ = kv_split(lines)
-    columns = ["seq", "key", "arrived", "cnt"]
-    counted = valid.select("seq", "key", "arrived").groupBy("key").transformWithStateInPandas(
-        statefulProcessor=ExpiringCounter(idle_ms, columns),
-        outputStructType="seq LONG, key STRING, arrived TIMESTAMP, cnt LONG",
-        outputMode="Append",
-        timeMode="None",
-    )
-    return _start(counted, checkpoint, fmt="parquet", path=out_path, available_now=available_now)
-
-
-def start_running_word_count(feed: DataFrame, out_path: str, checkpoint: str, *, copy_delay: str = "10 minutes", available_now: bool = True) -> StreamingQuery:
-    """For every word occurrence in arrival order, the word's count so far; the
-    counts are keyed state, so a restart continues without recounting."""
-    use_rocksdb_state(feed.sparkSession)
-    distinct = _redelivered_once(feed, ["kpartition", "koffset"], copy_delay)
-    rec = topic_fields(F.col("value"), ("uname", "msg"))
-    chat = distinct.withColumn("_rec", rec).where(F.col("_rec").isNotNull())
-    tokens = chat.select(
-        "ktime", "kpartition", "koffset", F.posexplode(java_split_tokens(F.col("_rec.msg"), " ")).alias("pos", "word")
-    ).withColumn("pos", F.col("pos").cast("int"))
-    columns = ["kpartition", "koffset", "pos", "word", "running"]
-    counted = tokens.groupBy("word").transformWithStateInPandas(
-        statefulProcessor=RunningCounter(["ktime", "kpartition", "koffset", "pos"], "running", columns),
-        outputStructType="kpartition INT, koffset LONG, pos INT, word STRING, running LONG",
-        outputMode="Append",
-        timeMode="None",
-    )
-    return _start(counted, checkpoint, fmt="parquet", path=out_path, available_now=available_now)
-
-
 def start_dept_sales_upsert(sales: DataFrame, table: VersionedTable, checkpoint: str, *, available_now: bool = True) -> StreamingQuery:
     """Running sales total per department as upsert records (CSV key, JSON value)."""
     totals = sales.groupBy("deptno").agg(F.sum(F.col("salenum").cast("bigint")).alias("sumsale"))
@@ -235,43 +176,6 @@ def start_window_aggregate(
     return _start_batches(grouped, checkpoint, table, available_now=available_now)
 
 
-def start_count_windows(
-    lines: DataFrame,
-    out_path: str,
-    checkpoint: str,
-    *,
-    size: int,
-    slide: int,
-    full_only: bool = False,
-    available_now: bool = True,
-) -> StreamingQuery:
-    """Per key of valid key/value lines in seq order, every ``slide``-th line reduces
-    the last ``size`` values (``full_only``: only windows of exactly ``size``)."""
-    use_rocksdb_state(lines.sparkSession)
-    valid, _ = kv_split(lines)
-    windows = valid.select("seq", "key", F.col("value").cast("long").alias("value")).groupBy("key").transformWithStateInPandas(
-        statefulProcessor=CountWindows(size, slide, "seq", "value", "key", full_only),
-        outputStructType="key STRING, r LONG, first_seq LONG, last_seq LONG, total LONG, rows LONG",
-        outputMode="Append",
-        timeMode="None",
-    )
-    return _start(windows, checkpoint, fmt="parquet", path=out_path, available_now=available_now)
-
-
-def start_running_extremes(lines: DataFrame, out_path: str, checkpoint: str, *, available_now: bool = True) -> StreamingQuery:
-    """Per valid key/value line, its key's running total, extremes (with the rows
-    holding them) and first seq, from keyed state."""
-    use_rocksdb_state(lines.sparkSession)
-    valid, _ = kv_split(lines)
-    running = valid.select("seq", "key", F.col("value").cast("long").alias("value")).groupBy("key").transformWithStateInPandas(
-        statefulProcessor=RunningExtremes("seq", "value", "key"),
-        outputStructType="seq LONG, key STRING, total LONG, first_seq LONG, max_value LONG, max_seq LONG, min_value LONG, min_seq LONG",
-        outputMode="Append",
-        timeMode="None",
-    )
-    return _start(running, checkpoint, fmt="parquet", path=out_path, available_now=available_now)
-
-
 class LatenessRouter:
     """``foreachBatch`` handler that labels each chat record on_time, late or
     too_late as it streams in (``lateness_status`` rule), carrying the largest event
@@ -280,20 +184,24 @@ class LatenessRouter:
     Each batch's labelled rows are written to ``<path>/rows/batch=<id>`` and the new
     high-water mark to a versioned table under ``<path>/marks``; a retried batch
     rewrites both from the mark of the batches before it, so results are exactly
-    once. Batches must follow arrival order (as an ordered feed delivers them).
+    once. Batches must follow arrival order (as an ordered feed delivers them). Copies
+    of earlier records may come at any time and are left out.
     """
 
     def __init__(self, spark: SparkSession, path: str, *, size_ms: int, delay_ms: int, lateness_ms: int):
         self.spark, self.path = spark, path.rstrip("/")
         self.size_ms, self.delay_ms, self.lateness_ms = size_ms, delay_ms, lateness_ms
         self.marks = VersionedTable(spark, f"{self.path}/marks", ["mark"], order="high")
+        self.positions = VersionedTable(spark, f"{self.path}/positions", ["kpartition", "span"], schema=f"kpartition int, span bigint, {RANGES}")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        log, seen = ["kpartition"], self.positions.read(before=batch_id)
+        fresh = mark_seen(batch.dropDuplicates([*log, "koffset"]), seen, log, "koffset").where("NOT seen").drop("seen").persist()
         try:
-            self._label(batch, batch_id)
+            self._label(fresh, batch_id)
+            self.positions.merge(add_positions(fresh, seen, log, "koffset"), batch_id)
         finally:
-            batch.unpersist()
+            fresh.unpersist()
 
     def _label(self, batch: DataFrame, batch_id: int) -> None:
         prior = self.marks.read(before=batch_id)
@@ -323,14 +231,12 @@ def start_lateness_routing(
     router: LatenessRouter,
     checkpoint: str,
     *,
-    copy_delay: str = "10 minutes",
     available_now: bool = True,
 ) -> StreamingQuery:
     """Label chat records on_time / late / too_late as they stream in; window
     contents and the side output of too-late rows follow from ``router.rows()``."""
-    distinct = _redelivered_once(feed, ["kpartition", "koffset"], copy_delay)
     rec = topic_fields(F.col("value"), ("uname", "msg"))
-    chat = distinct.withColumn("_rec", rec).where(F.col("_rec").isNotNull()).select(
+    chat = feed.withColumn("_rec", rec).where(F.col("_rec").isNotNull()).select(
         "kpartition", "koffset", "ktime", F.col("_rec.uname").alias("uname"), F.col("_rec.msg").alias("msg"),
         F.col("_rec.ts_ms").alias("ts_ms"),
     )
@@ -373,23 +279,6 @@ def start_join_changelog(
     return _start(log, checkpoint, fmt="parquet", path=out_path, available_now=available_now)
 
 
-def start_pv_uv(hits: DataFrame, table: VersionedTable, checkpoint: str, *, available_now: bool = True) -> StreamingQuery:
-    """Page views and exact unique visitors of an access-log stream. A per-visitor
-    state marks first visits, and a global sum of views and first visits is
-    upserted after every batch (the state grows with the visitors, exactly as an
-    exact distinct count must)."""
-    use_rocksdb_state(hits.sparkSession)
-    visitors = hits.select(F.col("uid").cast("string").alias("visitor"), "url")
-    per_visitor = visitors.groupBy("visitor").transformWithStateInPandas(
-        statefulProcessor=FirstSeen(),
-        outputStructType="views LONG, new_visitors LONG",
-        outputMode="Append",
-        timeMode="None",
-    )
-    totals = per_visitor.groupBy().agg(F.sum("views").alias("pv"), F.sum("new_visitors").alias("uv"))
-    return _start_batches(totals.withColumn("all", F.lit(1)), checkpoint, table, mode="complete", available_now=available_now)
-
-
 def start_changelog_bag(changes: DataFrame, table: VersionedTable, checkpoint: str, *, fields: list[str] | None = None, available_now: bool = True) -> StreamingQuery:
     """Insert and retraction rows applied to a table without a key: signed counts per
     row value, upserted after every batch (``materialize_counts`` gives the rows)."""

@@ -1,9 +1,7 @@
-"""Stateful processors for ``groupBy(key).transformWithStateInPandas``.
+"""The stateful processor behind joins of two streams, for ``transformWithStateInPandas``.
 
-Each keeps a small per-key state in the checkpointed state store and handles a
-key's rows of one micro-batch in arrival order; a restart resumes from the state of
-the last committed batch. Rows of one key must reach the stream in arrival order
-across batches (as they do from an ordered topic partition or ordered files).
+It keeps its rows in the checkpointed state store; a restart resumes from the state of the
+last committed batch.
 """
 
 from __future__ import annotations
@@ -15,127 +13,6 @@ import pandas as pd
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 
-def _batch(rows: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
-    frames = list(rows)
-    pdf = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
-    return pdf.sort_values(order, kind="stable").reset_index(drop=True)
-
-
-class RunningCounter(StatefulProcessor):
-    """Numbers each key's rows 1, 2, ... in ``order``, continuing across batches and
-    restarts; the number goes to column ``out``, and ``columns`` are emitted."""
-
-    def __init__(self, order: list[str], out: str, columns: list[str]):
-        self.order, self.out, self.columns = order, out, columns
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.count = handle.getValueState("count", "n LONG")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _batch(rows, self.order)
-        start = self.count.get()[0] if self.count.exists() else 0
-        numbers = np.arange(start + 1, start + 1 + len(pdf), dtype="int64")
-        self.count.update((int(numbers[-1]),))
-        pdf[self.out] = numbers
-        yield pdf[self.columns]
-
-    def close(self) -> None:
-        pass
-
-
-class ExpiringCounter(StatefulProcessor):
-    """Per key, a counter that restarts when a row arrives more than ``idle_ms`` after
-    the key's previous row, by the ``arrived`` column alone."""
-
-    def __init__(self, idle_ms: int, columns: list[str]):
-        self.idle_ms, self.columns = idle_ms, columns
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState("last", "arrived_us LONG, cnt LONG")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _batch(rows, ["seq"])
-        last, cnt = self.state.get() if self.state.exists() else (None, 0)
-        arrived = pd.to_datetime(pdf["arrived"]).dt.tz_localize(None).astype("datetime64[us]").astype("int64").to_numpy()
-        counts = np.empty(len(pdf), dtype="int64")
-        for i, t in enumerate(arrived):
-            cnt = 1 if last is None or t - last > self.idle_ms * 1000 else cnt + 1
-            counts[i], last = cnt, int(t)
-        self.state.update((int(last), int(cnt)))
-        pdf["cnt"] = counts
-        yield pdf[self.columns]
-
-    def close(self) -> None:
-        pass
-
-
-class CountWindows(StatefulProcessor):
-    """Per key, count windows over rows in ``order``: on every ``slide``-th row, the
-    last ``size`` rows (fewer at the start) are reduced. With ``full_only`` a
-    window fires only once it holds ``size`` rows. State: the row count and the last
-    ``size - 1`` rows."""
-
-    def __init__(self, size: int, slide: int, order: str, value: str, key: str, full_only: bool = False):
-        self.size, self.slide, self.order, self.value, self.key, self.full_only = size, slide, order, value, key, full_only
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.count = handle.getValueState("count", "n LONG")
-        self.tail = handle.getListState("tail", "seq LONG, value LONG")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _batch(rows, [self.order])
-        n = self.count.get()[0] if self.count.exists() else 0
-        tail = list(self.tail.get()) if self.tail.exists() else []
-        out = []
-        for seq, value in zip(pdf[self.order].tolist(), pdf[self.value].tolist()):
-            n += 1
-            tail.append((int(seq), int(value)))
-            tail = tail[-self.size:]
-            if n % self.slide == 0 and (not self.full_only or len(tail) == self.size):
-                out.append((key[0], n, tail[0][0], tail[-1][0], sum(v for _, v in tail), len(tail)))
-        self.count.update((n,))
-        self.tail.put(tail[-(self.size - 1):] if self.size > 1 else [])
-        yield pd.DataFrame(out, columns=[self.key, "r", "first_seq", "last_seq", "total", "rows"])
-
-    def close(self) -> None:
-        pass
-
-
-class RunningExtremes(StatefulProcessor):
-    """Per key in ``order``: running total, minimum and maximum with the rows holding
-    them (the earliest row wins a tie) and the key's first row, emitted per row."""
-
-    def __init__(self, order: str, value: str, key: str):
-        self.order, self.value, self.key = order, value, key
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState(
-            "run", "total LONG, first_seq LONG, max_value LONG, max_seq LONG, min_value LONG, min_seq LONG"
-        )
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _batch(rows, [self.order])
-        st = list(self.state.get()) if self.state.exists() else None
-        out = []
-        for seq, value in zip(pdf[self.order].tolist(), pdf[self.value].tolist()):
-            seq, value = int(seq), int(value)
-            if st is None:
-                st = [value, seq, value, seq, value, seq]
-            else:
-                st[0] += value
-                if value > st[2]:
-                    st[2], st[3] = value, seq
-                if value < st[4]:
-                    st[4], st[5] = value, seq
-            out.append((seq, key[0], *st))
-        self.state.update(tuple(st))
-        cols = ["seq", self.key, "total", "first_seq", "max_value", "max_seq", "min_value", "min_seq"]
-        yield pd.DataFrame(out, columns=cols)
-
-    def close(self) -> None:
-        pass
-
-
 class JoinChangelog(StatefulProcessor):
     """Per join key, the changelog of a stream-stream equi-join (inner, left, right or
     full). Rows of both sides are kept in state. A batch emits ``+I`` for the pairs that
@@ -183,24 +60,3 @@ class JoinChangelog(StatefulProcessor):
 
     def close(self) -> None:
         pass
-
-
-class FirstSeen(StatefulProcessor):
-    """Per visitor: the batch's views and whether the visitor is new (never seen in
-    an earlier batch). A null visitor counts views but never as a new visitor.
-    Group by the visitor as a string: a nullable integer key reaches pandas as a
-    float, which would misplace state."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.seen = handle.getValueState("seen", "seen BOOLEAN")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        views = sum(int(pdf["url"].notna().sum()) for pdf in rows)
-        new = 0
-        if key[0] is not None and not self.seen.exists():
-            self.seen.update((True,))
-            new = 1
-        yield pd.DataFrame({"views": [views], "new_visitors": [new]})
-
-    def close(self) -> None:
-        pass

@@ -68,28 +68,6 @@ def small(data_root):
     return os.path.join(data_root, "sf0.001")
 
 
-def test_sequence_numbers_continue_after_restart(spark, small):
-    replay = Replay(spark, os.path.join(small, "kv_lines.parquet"), "seq")
-    run_in_two_parts(
-        replay,
-        lambda: jobs.start_sequence_numbers(
-            jobs.read_stream(spark, replay.src, replay.schema, 1), replay.path("out"), replay.path("ck")
-        ),
-    )
-    same_rows(spark.read.parquet(replay.path("out")), kv.sequence_numbers(spark, small))
-
-
-def test_expiring_count_stream_equals_batch(spark, small):
-    replay = Replay(spark, os.path.join(small, "kv_lines.parquet"), "seq")
-    run_in_two_parts(
-        replay,
-        lambda: jobs.start_expiring_count(
-            jobs.read_stream(spark, replay.src, replay.schema, 1), replay.path("out"), replay.path("ck")
-        ),
-    )
-    same_rows(spark.read.parquet(replay.path("out")), kv.expiring_count(spark, small))
-
-
 def test_keyed_totals_survive_restart(spark, small):
     replay = Replay(spark, os.path.join(small, "kv_lines.parquet"), "seq")
     table = VersionedTable(spark, replay.path("totals"), ["key"])
@@ -127,17 +105,6 @@ def test_chat_table_partitioned_by_hour_exactly_once(spark, small):
     same_rows(rejects, chat.chat_rejects(spark, small))
 
 
-def test_running_word_count_stream_equals_batch(spark, small):
-    replay = Replay(spark, os.path.join(small, "chat_feed.parquet"), "ktime")
-    run_in_two_parts(
-        replay,
-        lambda: jobs.start_running_word_count(
-            jobs.read_stream(spark, replay.src, replay.schema, 1), replay.path("out"), replay.path("ck")
-        ),
-    )
-    same_rows(spark.read.parquet(replay.path("out")), chat.running_word_count(spark, small))
-
-
 def test_dept_sales_upsert_stream(spark, small):
     replay = Replay(spark, os.path.join(small, "dept_sales.parquet"), "sale_ts")
     table = VersionedTable(spark, replay.path("sink"), ["deptno"])
@@ -227,20 +194,3 @@ def test_refiring_stream_equals_batch(spark, small):
     )
     router.flush(10_000)
     same_rows(router.firings(), chat.chat_window_refires(spark, small))
-
-
-def test_expiry_by_arrival_alone(spark):
-    """Only arrival times reset a counter, and a restart changes nothing."""
-    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    lines = [
-        [(1, "2026-11-02 10:00:00", "k:1"), (2, "2026-11-02 10:01:00", "k:1")],
-        [(3, "2026-11-02 10:02:00", "k:1"), (4, "2026-11-02 10:03:00.001", "k:1")],
-    ]
-    for feed in lines:
-        kv_lines = spark.createDataFrame(feed, "seq long, arrived string, value string").withColumn("arrived", F.to_timestamp("arrived"))
-        kv_lines.write.mode("append").parquet(os.path.join(run, "lines"))
-        kv_feed = jobs.read_stream(spark, os.path.join(run, "lines"), kv_lines.schema)
-        jobs.start_expiring_count(kv_feed, os.path.join(run, "out"), os.path.join(run, "ck-count")).awaitTermination(120)
-    counts = spark.read.parquet(os.path.join(run, "out")).orderBy("seq").collect()
-    # Exactly 60 s keep the counter; a millisecond more restarts it.
-    assert [r.cnt for r in counts] == [1, 2, 3, 1]

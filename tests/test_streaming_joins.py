@@ -1,12 +1,11 @@
-"""More streaming forms against their batch jobs: hourly sketches, count windows, running
-extremes, visitors and changelogs."""
+"""More streaming forms against their batch jobs: hourly sketches and changelogs."""
 
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from rivulet.plans import kv, shop
+from rivulet.plans import shop
 from rivulet.sinks.upsert import VersionedTable
 from rivulet.streaming import jobs
 from tests.test_streaming import Replay, run_in_two_parts, same_rows
@@ -32,57 +31,6 @@ def test_stream_hourly_sketch_equals_batch(spark, small):
     same_rows(table.read(), shop.approx_uv_per_hour(spark, small))
 
 
-def kv_replay(spark, small):
-    return Replay(spark, os.path.join(small, "kv_lines.parquet"), "seq")
-
-
-def test_stream_count_slide_equals_batch(spark, small):
-    replay = kv_replay(spark, small)
-    run_in_two_parts(
-        replay,
-        lambda: jobs.start_count_windows(jobs.read_stream(spark, replay.src, replay.schema, 1), replay.path("out"), replay.path("ck"), size=4, slide=2),
-    )
-    got = spark.read.parquet(replay.path("out")).select("key", "r", F.col("last_seq").alias("seq"), "total")
-    same_rows(got, kv.count_slide(spark, small))
-
-
-def test_stream_count_tumble_equals_batch(spark, small):
-    replay = kv_replay(spark, small)
-    run_in_two_parts(
-        replay,
-        lambda: jobs.start_count_windows(
-            jobs.read_stream(spark, replay.src, replay.schema, 1), replay.path("out"), replay.path("ck"), size=3, slide=3, full_only=True
-        ),
-    )
-    out = spark.read.parquet(replay.path("out"))
-    got = out.select(
-        "key", (F.col("r") / 3 - 1).cast("bigint").alias("win"), "first_seq", "last_seq", "total",
-        F.concat_ws("_", "key", "key", "key").alias("label"),
-    )
-    same_rows(got, kv.count_tumble(spark, small))
-
-
-def test_stream_running_extremes_equal_batch(spark, small):
-    replay = kv_replay(spark, small)
-    run_in_two_parts(
-        replay,
-        lambda: jobs.start_running_extremes(jobs.read_stream(spark, replay.src, replay.schema, 1), replay.path("out"), replay.path("ck")),
-    )
-    out = spark.read.parquet(replay.path("out"))
-    got = out.select("seq", "key", F.col("min_value").cast("int"), F.col("max_value").cast("int"), "first_seq")
-    same_rows(got, kv.running_min_max(spark, small))
-    arg = out.select("seq", "key", "max_seq", F.col("max_value").cast("int"), "min_seq", F.col("min_value").cast("int"))
-    same_rows(arg, kv.running_arg_extreme(spark, small))
-    same_rows(out.select("seq", "key", "total"), kv.running_sum_job(spark, small))
-
-
-def test_stream_pv_uv_equals_batch(spark, small):
-    replay = Replay(spark, os.path.join(small, "page_hits.parquet"), "hit_ts")
-    table = VersionedTable(spark, replay.path("t"), ["all"])
-    run_in_two_parts(replay, lambda: jobs.start_pv_uv(jobs.read_stream(spark, replay.src, replay.schema, 1), table, replay.path("ck")))
-    same_rows(table.read().select("pv", "uv"), shop.pv_uv(spark, small))
-
-
 def test_stream_changelog_bag_equals_batch(spark, small):
     from rivulet.plans import depts
 
