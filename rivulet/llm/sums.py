@@ -6,16 +6,20 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 _SLICE = 1 << 14
+#: Tasks whose totals are added up together before all are.
+_TOGETHER = 256
 
 
 def summed(rows: DataFrame, size: int, parts: Callable[[pa.RecordBatch], Iterable[np.ndarray]]) -> np.ndarray:
     """The sum of all arrays of ``size`` numbers that ``parts`` makes of the batches.
 
-    Each task adds up its own; the totals are then added slice by slice, so that only one
-    array of the given size reaches the driver.
+    Each task adds up its own. The totals are then added slice by slice, first those of
+    neighbouring tasks and then the rest, so that no task reads an array from every other
+    one, and only one array of the given size reaches the driver.
     """
 
     def own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -24,17 +28,29 @@ def summed(rows: DataFrame, size: int, parts: Callable[[pa.RecordBatch], Iterabl
             for part in parts(batch):
                 total[:size] += part
         slices = total.astype("<f4").reshape(-1, _SLICE)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(slices))), pa.array([s.tobytes() for s in slices])], ["slice", "sums"])
+        near = np.full(len(slices), TaskContext.get().partitionId() // _TOGETHER)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(slices))), pa.array(near), pa.array([s.tobytes() for s in slices])], ["slice", "near", "sums"])
 
-    def all_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[int, np.ndarray] = {}
+    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at, total = None, None
         for batch in batches:
-            for number, sums in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                totals[number] = totals.get(number, 0) + np.frombuffer(sums, "<f4").astype(np.float64)
-        yield pa.RecordBatch.from_arrays([pa.array([*totals], pa.int64()), pa.array([t.tobytes() for t in totals.values()], pa.binary())], ["slice", "sums"])
-
-    kind = "slice long, sums binary"
+            for *place, sums in zip(*(column.to_pylist() for column in batch.columns)):
+                if place != at:
+                    if at:
+                        yield _row(*at, total)
+                    at, total = place, np.zeros(_SLICE)
+                total += np.frombuffer(sums, f"<f{len(sums) // _SLICE}")  # single precision from the tasks, double after
+        if at:
+            yield _row(*at, total)
+
+    kind = "slice long, near long, sums binary"
+    near = rows.mapInArrow(own, kind).repartition("slice", "near").sortWithinPartitions("slice", "near").mapInArrow(added, kind)
+    every = near.selectExpr("slice", "0L AS near", "sums").repartition("slice").sortWithinPartitions("slice").mapInArrow(added, kind)
     out = np.zeros((-(-size // _SLICE), _SLICE))
-    for number, sums in rows.mapInArrow(own, kind).repartition("slice").mapInArrow(all_of, kind).collect():
-        out[number] = np.frombuffer(sums, np.float64)
+    for number, _, sums in every.collect():
+        out[number] = np.frombuffer(sums, "<f8")
     return out.ravel()[:size]
+
+
+def _row(number: int, near: int, total: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([number]), pa.array([near]), pa.array([total.tobytes()])], ["slice", "near", "sums"])
