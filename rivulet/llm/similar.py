@@ -131,7 +131,7 @@ def _frequencies(texts: DataFrame, n: int) -> np.ndarray:
 
 
 def _buckets(texts: DataFrame, n: int, frequency: np.ndarray) -> DataFrame:
-    """``signature``, ``common`` (how much of the set is common, negated) and ``set``."""
+    """``bucket`` and ``set``. A bucket is 56 bits of a signature and 8 that put typical sets first."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -148,12 +148,11 @@ def _buckets(texts: DataFrame, n: int, frequency: np.ndarray) -> DataFrame:
                 opens = np.flatnonzero(np.append(True, group[1:] != group[:-1])) if len(group) else np.zeros(0, np.int64)
                 rank = np.arange(len(order)) - np.repeat(opens, np.diff(np.append(opens, len(order))))
                 chosen = order[(rank < least[order]) & first[owner[order]]]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(signature[chosen].view(np.int64)), pa.array((-100 * typical[owner[chosen]]).astype(np.int32)), pa.array(prints[owner[chosen]].view(np.int64))],
-                    ["signature", "common", "set"],
-                )
+                unusual = (255 - np.minimum(10 * typical, 255)).astype(np.uint64)[owner[chosen]]
+                bucket = (signature[chosen] & ~np.uint64(255)) | unusual
+                yield pa.RecordBatch.from_arrays([pa.array(bucket.view(np.int64)), pa.array(prints[owner[chosen]].view(np.int64))], ["bucket", "set"])
 
-    return texts.mapInArrow(run, "signature long, common int, set long")
+    return texts.mapInArrow(run, "bucket long, set long")
 
 
 def _whole_sets(texts: DataFrame, n: int, wanted: KeyFilter) -> DataFrame:
@@ -391,7 +390,7 @@ def _held_against_hubs(buckets: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None
         for batch in batches:
-            signature, own = batch.column(0).to_numpy(), batch.column(2).to_numpy()
+            signature, own = batch.column(0).to_numpy() >> 8, batch.column(1).to_numpy()
             if not len(own):
                 continue
             opens = np.append(last is None or signature[0] != last[0], signature[1:] != signature[:-1])
@@ -401,7 +400,7 @@ def _held_against_hubs(buckets: DataFrame) -> DataFrame:
             kept = own != hub
             yield pa.RecordBatch.from_arrays([pa.array(own[kept]), pa.array(hub[kept])], ["set", "hub"])
 
-    rows = buckets.repartition("signature").sortWithinPartitions("signature", "common", "set")
+    rows = buckets.repartition(F.shiftright("bucket", 8)).sortWithinPartitions("bucket", "set")
     return rows.mapInArrow(run, "set long, hub long").distinct()
 
 
