@@ -185,22 +185,23 @@ def _alike(shared: np.ndarray, a: np.ndarray, b: int) -> np.ndarray:
 
 
 def _parts(sizes: np.ndarray) -> np.ndarray:
-    """Bytes of each set's sketch: a power of two, between 3/8 and 3/4 of its size for all but small sets."""
-    return 1 << np.maximum(np.floor(np.log2(np.maximum(sizes, 1) * 0.75)).astype(np.int64), 4)
+    """Parts of each set's sketch: a power of two, between 3/8 and 3/4 of its size for all but small sets."""
+    return 1 << np.maximum(np.floor(np.log2(np.maximum(sizes, 1) * 0.75)).astype(np.int64), 6)
 
 
 def sketched(shingles: np.ndarray, sizes: np.ndarray) -> list[bytes]:
-    """A sketch of each set: one byte for each part of the domain, the sum of what is in it.
+    """A sketch of each set: four bits for each part of the domain, the sum of what is in it.
 
-    Sets that differ in d shingles differ in at most d bytes. The two halves of a sketch
+    Sets that differ in d shingles differ in at most d parts. The two halves of a sketch
     add up to the sketch of half the length.
     """
     parts = _parts(sizes)
     ends = np.cumsum(parts)
     place = np.repeat(ends - parts, sizes) + (shingles & np.repeat(parts - 1, sizes).astype(np.uint64)).astype(np.int64)
-    sums = np.bincount(place, 1 + (shingles >> np.uint64(40)) % np.uint64(255), parts.sum())
-    every = (sums.astype(np.int64) & 255).astype(np.uint8).tobytes()
-    return [every[end - size : end] for end, size in zip(ends.tolist(), parts.tolist())]
+    sums = np.bincount(place, 1 + (shingles >> np.uint64(40)) % np.uint64(15), parts.sum())
+    every = (sums.astype(np.int64) & 15).astype(np.uint8)
+    packed = (every[::2] | every[1::2] << 4).tobytes()
+    return [packed[(end - size) // 2 : end // 2] for end, size in zip(ends.tolist(), parts.tolist())]
 
 
 def _sketches(texts: DataFrame, n: int, wanted: KeyFilter) -> DataFrame:
@@ -232,7 +233,8 @@ def with_company(sizes: np.ndarray, sketches: list[bytes]) -> np.ndarray:
     tables = {}
     for size in np.unique(parts).tolist():
         start, end = np.searchsorted(parts, [size, size + 1])
-        tables[size] = start, end, np.frombuffer(b"".join(sketches[i] for i in order[start:end]), np.uint8).reshape(-1, size)
+        packed = np.frombuffer(b"".join(sketches[i] for i in order[start:end]), np.uint8)
+        tables[size] = start, end, np.stack([packed & 15, packed >> 4], axis=1).reshape(-1, size)
     # Each set looks at those before it that are large enough; their sketches are as long or half as long.
     low = np.searchsorted(sizes, -(-sizes * p // q))
     for i in np.flatnonzero(low < np.arange(len(sizes))):
@@ -241,7 +243,7 @@ def with_company(sizes: np.ndarray, sketches: list[bytes]) -> np.ndarray:
         for size in {int(parts[low[i]]), int(parts[i])}:
             start, end, table = tables[size]
             first, after = max(low[i], start), min(i, end)
-            differs = table[first - start : after - start] != own.reshape(-1, size).sum(axis=0, dtype=np.uint8)
+            differs = table[first - start : after - start] != (own.reshape(-1, size).sum(axis=0, dtype=np.uint8) & 15)
             apart = np.bitwise_count(differs.view(np.uint64)).sum(axis=1, dtype=np.int64)
             close = first + np.flatnonzero(apart * (p + q) <= (sizes[first:after] + sizes[i]) * (q - p))
             out[close] = True
