@@ -35,9 +35,9 @@ def mark_seen(rows: DataFrame, seen: DataFrame, log: list[str], position: str) -
 def add_positions(rows: DataFrame, seen: DataFrame, log: list[str], position: str) -> DataFrame:
     """The stored ranges of all pieces that ``rows`` touch, with the rows' positions added."""
     piece = [*log, "span"]
-    fresh = rows.select(*log, span(position).alias("span"), F.col(position).cast("long").alias("low")).distinct()
-    # Consecutive positions differ from their row numbers by the same amount.
-    place = F.col("low") - F.row_number().over(Window.partitionBy(*piece).orderBy("low"))
+    fresh = rows.select(*log, span(position).alias("span"), F.col(position).cast("long").alias("low"))
+    # Consecutive positions differ from their ranks by the same amount.
+    place = F.col("low") - F.dense_rank().over(Window.partitionBy(*piece).orderBy("low"))
     runs = fresh.withColumn("run", place).groupBy(*piece, "run").agg(F.min("low").alias("low"), F.max("low").alias("high")).drop("run")
     known = seen.join(fresh.select(*piece).distinct(), piece, "left_semi").select(*piece, F.inline("ranges"))
     # A range begins where no earlier one reaches its first position or the one before it.

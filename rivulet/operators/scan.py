@@ -146,7 +146,8 @@ def prefix_scan(
     summary = base.withColumns(ends).groupBy(*part).agg(*totals_list).select(
         *[F.col(k).alias(f"_scan_part_{i}") for i, k in enumerate(part)], *[v.alias(k) for k, v in prefix.items()]
     )
-    joined = rows.join(summary, same_values(part, "_scan_part_"), "inner")
+    # Without keys, the summary is one row per block: small enough to go to the rows.
+    joined = rows.join(summary if keys else F.broadcast(summary), same_values(part, "_scan_part_"), "inner")
 
     out: dict[str, Column] = {}
     for name, agg in aggs.items():
@@ -238,14 +239,18 @@ def balanced_blocks(
     last = (high - low) // width + 1
     bucket = F.greatest(F.lit(-1), F.least(F.lit(last), F.floor((F.col("_bb_value") - low) / width))).cast("bigint")
     earlier = Window.orderBy("_bb_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    cuts = (
-        source.where("_bb_value IS NOT NULL")
-        .groupBy(bucket.alias("_bb_bucket"), "_bb_value")
+    source = source.where("_bb_value IS NOT NULL").withColumn("_bb_bucket", bucket)
+    sizes = source.groupBy("_bb_bucket").agg(F.count("*").alias("_bb_rows"))
+    # Single values are counted in crowded buckets only.
+    tops = (
+        source.join(F.broadcast(sizes.where(F.col("_bb_rows") > share)), "_bb_bucket", "left_semi")
+        .groupBy("_bb_bucket", "_bb_value")
         .agg(F.count("*").alias("n"))
         .groupBy("_bb_bucket")
-        .agg(F.sum("n").alias("_bb_rows"), F.max(F.struct("n", F.col("_bb_value").alias("value")))["value"].alias("_bb_top"))
-        .withColumn("_bb_cut", F.floor(F.coalesce(F.sum("_bb_rows").over(earlier), F.lit(0)) / share).cast("bigint"))
+        .agg(F.max(F.struct("n", F.col("_bb_value").alias("value")))["value"].alias("_bb_top"))
     )
+    cut = F.floor(F.coalesce(F.sum("_bb_rows").over(earlier), F.lit(0)) / share).cast("bigint")
+    cuts = sizes.join(tops, "_bb_bucket", "left").withColumn("_bb_cut", cut)
     crowded = F.col("_bb_rows") > share
     top = crowded & (F.col("_bb_value") == F.col("_bb_top"))
     finer = F.greatest(F.lit(1), F.floor(F.lit(width).cast("bigint") * share / (_BUCKETS * F.col("_bb_rows"))))
@@ -260,4 +265,5 @@ def balanced_blocks(
             place = F.floor(place / share).cast("bigint")
         parts.append(F.when(top, place).otherwise(0).alias(f"tie{i}"))
     staged = df.withColumn("_bb_value", value.cast("bigint")).withColumn("_bb_bucket", bucket)
-    return staged.join(cuts, "_bb_bucket", "left").withColumn(name, F.struct(*parts)).drop("_bb_value", "_bb_bucket", "_bb_rows", "_bb_top", "_bb_cut")
+    # A few rows per block, so the data stays where it is.
+    return staged.join(F.broadcast(cuts), "_bb_bucket", "left").withColumn(name, F.struct(*parts)).drop("_bb_value", "_bb_bucket", "_bb_rows", "_bb_top", "_bb_cut")

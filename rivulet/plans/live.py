@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.records import kv_records, millis_timestamp, topic_fields
@@ -80,23 +80,28 @@ FROM kv WINDOW w AS (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT R
 """
 
 
-def _deliveries(feed: DataFrame, stored: Stored) -> tuple[DataFrame, DataFrame]:
+def _deliveries(feed: DataFrame, stored: Stored, **fields: Column) -> tuple[DataFrame, DataFrame]:
     """Distinct records of a batch with their number of ``deliveries`` and whether an earlier
-    batch had them (``seen``), and the ranges of positions seen so far."""
+    batch had them (``seen``), and the ranges of positions seen so far.
+
+    ``fields`` are all that is taken from the parsed record ``rec``, null if that is invalid.
+    They are kept in place of the text, which is never shuffled."""
     log = ["topic", "kpartition"]
-    records = feed.groupBy(*log, "koffset", "ktime", "value").agg(F.count("*").alias("deliveries"))
+    place = [*log, "koffset", "ktime"]
+    parsed = feed.select(*place, topic_fields(F.col("value"), ("uname", "msg")).alias("rec"))
+    records = parsed.select(*place, *[field.alias(name) for name, field in fields.items()]).groupBy(*place, *fields).agg(F.count("*").alias("deliveries"))
     known = stored("positions")
-    marked = mark_seen(records, known, log, "koffset")
-    return marked.withColumn("rec", topic_fields(F.col("value"), ("uname", "msg"))), add_positions(records, known, log, "koffset")
+    marked = stored.keep(mark_seen(records, known, log, "koffset"))
+    return marked, add_positions(marked, known, log, "koffset")
 
 
 _POSITIONS = partial(VersionedTable, keys=["topic", "kpartition", "span"], schema=f"topic string, kpartition int, span bigint, {RANGES}")
 
 
 def _feed_health(feed: DataFrame, stored: Stored, blocks: int | None = None) -> dict[str, DataFrame]:
-    records, positions = _deliveries(feed, stored)
+    records, positions = _deliveries(feed, stored, event_ms=F.col("rec.ts_ms"))
     fresh = ~F.col("seen")
-    timed = records.withColumns({"ts_ms": F.when(fresh, F.col("rec.ts_ms")), "minute_start": F.date_trunc("minute", "ktime")})
+    timed = records.withColumns({"ts_ms": F.when(fresh, F.col("event_ms")), "minute_start": F.date_trunc("minute", "ktime")})
     placed = balanced_blocks(timed, F.unix_micros("ktime"), ARRIVAL[1:], blocks)
     high = prefix_scan(placed, {"earlier": running_max(F.col("ts_ms"))}, order=ARRIVAL, block=F.col("_balanced_block"), inclusive=False)
     # The newest event time of all earlier batches: one row at most.
@@ -105,7 +110,7 @@ def _feed_health(feed: DataFrame, stored: Stored, blocks: int | None = None) ->
     minutes = high.join(F.broadcast(before)).groupBy("minute_start").agg(
         F.sum(fresh.cast("bigint")).alias("records"),
         F.sum(F.col("deliveries") - fresh.cast("bigint")).alias("copies"),
-        F.sum((fresh & F.col("rec").isNull()).cast("bigint")).alias("invalid"),
+        F.sum((fresh & F.col("event_ms").isNull()).cast("bigint")).alias("invalid"),
         F.sum(F.coalesce(F.col("ts_ms") <= earlier - MARK_DELAY, F.lit(False)).cast("bigint")).alias("behind"),
         F.max(F.unix_millis("ktime") - F.col("ts_ms")).alias("max_lag_ms"),
         (F.greatest(F.max("ts_ms"), F.max(F.when(fresh, earlier))) - MARK_DELAY).alias("mark_ms"),
@@ -132,7 +137,7 @@ def feed_health_job(spark: SparkSession, path: str, blocks: int | None = None) -
         "positions": _POSITIONS,
         "newest": partial(HandedOn, schema="ts_ms bigint"),
     }
-    return CarriedJob(spark, path, partial(_feed_health, blocks=blocks), tables)
+    return CarriedJob(spark, path, partial(_feed_health, blocks=blocks), tables, keep_batch=False)
 
 
 def chat_feed_health(spark: SparkSession, folder: str) -> DataFrame:
@@ -161,15 +166,15 @@ SELECT minute_start, records, copies, invalid, behind, max_lag_ms, max(ts) OVER
 
 
 def _rounds(feed: DataFrame, stored: Stored, blocks: int | None = None) -> dict[str, DataFrame]:
-    records, positions = _deliveries(feed, stored)
-    valid = records.where(~F.col("seen") & F.col("rec").isNotNull()).select(*ARRIVAL, "rec.uname", (F.col("rec.msg") == "GameOver").alias("marker"))
+    records, positions = _deliveries(feed, stored, uname=F.col("rec.uname"), marker=F.col("rec.msg") == "GameOver")
+    valid = records.where(~F.col("seen") & F.col("marker").isNotNull()).select(*ARRIVAL, "uname", "marker")
     placed = balanced_blocks(valid, F.unix_micros("ktime"), ARRIVAL[1:], blocks)
     # A record belongs to the round after the markers before it.
     ended = F.when(F.col("marker"), 1)
     numbered = prefix_scan(placed, {"before": running_count(ended)}, order=ARRIVAL, block=F.col("_balanced_block"), inclusive=False)
     first = F.broadcast(stored("open").agg(F.coalesce(F.max("round"), F.lit(1)).alias("first")))
     counted = numbered.join(first).groupBy((F.col("first") + F.col("before")).alias("round"), "uname").agg(F.count("*").alias("n"), F.max(F.when(F.col("marker"), F.col("ktime"))).alias("ended"))
-    users = counted.unionByName(stored("open")).groupBy("round", "uname").agg(F.sum("n").alias("n"), F.max("ended").alias("ended"))
+    users = stored.keep(counted.unionByName(stored("open")).groupBy("round", "uname").agg(F.sum("n").alias("n"), F.max("ended").alias("ended")))
     members = users.where("n > 0")
     most = F.max("n").alias("top_n")
     tops = members.groupBy("round").agg(F.max("ended").alias("ended"), F.sum("n").alias("n"), F.count("*").alias("users"), F.min_by("uname", F.struct(-F.col("n"), "uname")).alias("top_user"), most)
@@ -187,7 +192,7 @@ def rounds_job(spark: SparkSession, path: str, blocks: int | None = None) -> Car
 
     New records arrive by (ktime, kpartition, koffset); copies may come at any time later."""
     tables = {"rounds": BatchLog, "positions": _POSITIONS, "open": partial(HandedOn, schema="round bigint, uname string, n bigint, ended timestamp")}
-    return CarriedJob(spark, path, partial(_rounds, blocks=blocks), tables)
+    return CarriedJob(spark, path, partial(_rounds, blocks=blocks), tables, keep_batch=False)
 
 
 def chat_round_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -209,8 +214,8 @@ FROM u GROUP BY round HAVING max(ended) IS NOT NULL
 
 
 def _words(feed: DataFrame, stored: Stored, blocks: int | None = None) -> dict[str, DataFrame]:
-    records, positions = _deliveries(feed, stored)
-    words = message_words(records.where(~F.col("seen") & F.col("rec").isNotNull()).select(*ARRIVAL, "rec.msg"))
+    records, positions = _deliveries(feed, stored, msg=F.col("rec.msg"))
+    words = message_words(records.where(~F.col("seen") & F.col("msg").isNotNull()).select(*ARRIVAL, "msg"))
     placed = balanced_blocks(words, F.unix_micros("ktime"), ARRIVAL[1:], blocks).withColumn("times", F.lit(1).cast("bigint"))
     # A word's count so far has no time of arrival and no block, and so comes first.
     before = stored("counts", words).join(words.select("word").distinct(), "word", "left_semi")
@@ -225,7 +230,7 @@ def words_job(spark: SparkSession, path: str, blocks: int | None = None) -> Carr
 
     New records arrive by (ktime, kpartition, koffset); copies may come at any time later."""
     tables = {"words": BatchLog, "positions": _POSITIONS, "counts": partial(VersionedTable, keys=["word"], schema="word string, n bigint")}
-    return CarriedJob(spark, path, partial(_words, blocks=blocks), tables)
+    return CarriedJob(spark, path, partial(_words, blocks=blocks), tables, keep_batch=False)
 
 
 def chat_window_refires_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -65,7 +65,8 @@ class _Versions:
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
     def _none(self) -> DataFrame | None:
-        return self.spark.createDataFrame([], self.schema) if self.schema else None
+        # The limit tells the planner that there are no rows, so joins with them cost nothing.
+        return self.spark.createDataFrame([], self.schema).limit(0) if self.schema else None
 
 
 class VersionedTable(_Versions):

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,11 +26,23 @@ class Stored:
 
     def __init__(self, tables: dict[str, Table], batch_id: int):
         self._tables, self._batch_id = tables, batch_id
+        self._kept: list[DataFrame] = []
 
     def __call__(self, name: str, beside: DataFrame | None = None) -> DataFrame:
         """Table ``name``, or only those of its buckets that rows of ``beside`` fall into."""
         return self._tables[name].read(self._batch_id, beside)
 
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """``rows``, computed once for all tables of the batch. They wait on disk, which leaves
+        the memory to sorts and aggregates."""
+        self._kept.append(rows.persist(StorageLevel.DISK_ONLY))
+        return self._kept[-1]
+
+    def release(self) -> None:
+        """Drop what was kept."""
+        while self._kept:
+            self._kept.pop().unpersist()
+
 
 class CarriedJob:
     """Runs ``step(batch, stored)`` for every batch and merges the tables that it returns by name.
@@ -37,19 +50,29 @@ class CarriedJob:
     ``tables`` maps names to functions of (spark, path). Everything, the checkpoint too, lies
     under ``path``, so a job started again there goes on where it stopped. A repeated batch
     sees the tables as they were before its first attempt.
+
+    The batch is kept while its tables are written. A step that itself keeps the part it needs
+    (``Stored.keep``) says so by ``keep_batch=False``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, step: Callable[[DataFrame, Stored], dict[str, DataFrame]], tables: dict[str, Callable[[SparkSession, str], Table]]):
-        self.path, self.step = path.rstrip("/"), step
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        step: Callable[[DataFrame, Stored], dict[str, DataFrame]],
+        tables: dict[str, Callable[[SparkSession, str], Table]],
+        keep_batch: bool = True,
+    ):
+        self.path, self.step, self.keep_batch = path.rstrip("/"), step, keep_batch
         self.tables = {name: make(spark, f"{self.path}/{name}") for name, make in tables.items()}
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        stored = Stored(self.tables, batch_id)
         try:
-            for name, rows in self.step(batch, Stored(self.tables, batch_id)).items():
+            for name, rows in self.step(stored.keep(batch) if self.keep_batch else batch, stored).items():
                 self.tables[name].merge(rows, batch_id)
         finally:
-            batch.unpersist()
+            stored.release()
 
     def start(self, stream: DataFrame, available_now: bool = True) -> StreamingQuery:
         """Follow ``stream``; with ``available_now`` only to the end of what is there."""

@@ -11,6 +11,7 @@ from rivulet.operators.hierarchy import follow
 from rivulet.operators.positions import add_positions, mark_seen
 from rivulet.plans import live, prices
 from rivulet.sinks.upsert import BatchLog, HandedOn, VersionedTable
+from rivulet.streaming.carried import Stored
 from tests.oracle import compare
 from tests.test_streaming import Replay
 
@@ -157,3 +158,21 @@ def test_history_closes_versions_of_earlier_runs(spark):
     first, move, gone = (1, "c", 1000, None, a), (2, "u", 2000, a, b), (5, "d", 3000, b, None)
     job = run_batches(live.history_job(spark, fresh()), [spark.createDataFrame(batch, kind) for batch in ([first], [first, move, move], [move, gone])])
     assert rows(job.read("history").select("loc", "from_pos", "to_pos", F.unix_millis("valid_to")), "from_pos") == [("x", 1, 2, 2000), ("y", 2, 5, 3000)]
+
+
+def leaf_columns(job, batch):
+    """The columns of everything that the tables of a first batch are computed from."""
+    stored = Stored(job.tables, 0)
+    columns = set()
+    for rows in job.step(batch, stored).values():
+        leaves = rows._jdf.queryExecution().withCachedData().collectLeaves()
+        for i in range(leaves.size()):
+            columns |= {*leaves.apply(i).schema().fieldNames()}
+    stored.release()
+    return columns
+
+
+@pytest.mark.parametrize("make", [live.rounds_job, live.words_job])
+def test_records_are_parsed_and_made_distinct_once(spark, make):
+    # All tables start from the kept fields, none from the records' texts.
+    assert "value" not in leaf_columns(make(spark, fresh()), chat(spark, (1, 1, "ann:hi:1"), (2, 2, "ann:GameOver:2")))

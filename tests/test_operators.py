@@ -17,6 +17,7 @@ from rivulet.operators.joins import cogroup_windows, interval_join, window_join
 from rivulet.operators.lateness import lateness_status
 from rivulet.operators.ranking import running_top_two, top_n
 from rivulet.operators.scan import (
+    balanced_blocks,
     prefix_scan,
     previous_value,
     running_count,
@@ -400,3 +401,12 @@ def test_a_burst_at_one_time_is_split(spark):
 def test_blocks_of_no_rows_and_of_nulls(spark):
     assert _block_sizes(spark, []) == []
     assert sum(_block_sizes(spark, [(5, 0, 1)] * 3)) == 3
+
+
+def test_blocks_of_crowded_times_stay_in_order(spark):
+    # Made-up times: two thirds of the rows at one moment, which is cut by their number.
+    df = spark.range(3000).selectExpr("id", "IF(id % 3 = 0, id, 1500) AS t")
+    placed = balanced_blocks(df, F.col("t"), ["id"], 10).collect()
+    blocks = [tuple(r["_balanced_block"]) for r in sorted(placed, key=lambda r: (r.t, r.id))]
+    assert blocks == sorted(blocks) and len(placed) == 3000
+    assert max(blocks.count(b) for b in {*blocks}) <= 600
