@@ -73,20 +73,27 @@ def range_mean(df: DataFrame, *, key: str, ts: str, value: str, range_ms: int, o
     """Add ``out``: the mean of non-null ``value`` over rows of the same ``key`` with
     ``ts`` in ``[ts - range, ts]`` (rows with equal ``ts`` included), as a double.
 
-    A range window partitioned by the key would hold a key's whole history in one task.
-    Rows are first summed per key and time, and time is cut into stretches of six ranges;
-    each stretch also gets the last range before it, so a window within (key, stretch)
-    sees all it needs.
+    A range window partitioned by the key would hold a key's whole history in one task, and
+    add up a full range anew for every row. Rows are first summed per key and time, and time
+    is cut into cells as long as the range. A range then is the start of its last cell and the
+    end of the cell before, and both are running sums, so the work grows with the rows however
+    many share a range.
     """
     us, width = F.unix_micros(F.col(ts)), range_ms * 1000
     per_time = df.groupBy(key, us.alias("_t")).agg(
         F.sum(F.col(value).cast("double")).alias("_s"), F.count(value).alias("_c")
     )
-    stretch = F.floor(F.col("_t") / F.lit(6 * width))
-    ahead = F.floor((F.col("_t") + F.lit(width)) / F.lit(6 * width))
-    placed = per_time.withColumn("_own", stretch).withColumn("_part", F.explode(F.array_distinct(F.array("_own", ahead))))
-    frame = Window.partitionBy(key, "_part").orderBy("_t").rangeBetween(-width, 0)
-    summed = placed.withColumns({"_sum": F.sum("_s").over(frame), "_cnt": F.sum("_c").over(frame)}).where("_part = _own")
+    # Each sum also stands one range later, as the last moment whose range it is in.
+    placed = per_time.select(key, "_s", "_c", F.posexplode(F.array(F.col("_t"), F.col("_t") + F.lit(width))).alias("_later", "_t"))
+    cell = Window.partitionBy(key, F.expr(f"_t - pmod(_t, {width})"))
+    up_to = cell.orderBy("_t").rangeBetween(Window.unboundedPreceding, 0)
+    back_to = cell.orderBy(F.desc("_t")).rangeBetween(Window.unboundedPreceding, 0)
+
+    def within(name: str) -> Column:
+        now, before = (F.sum(F.when(F.col("_later") == i, F.col(name))).over(frame) for i, frame in enumerate((up_to, back_to)))
+        return F.coalesce(now, F.lit(0)) + F.coalesce(before, F.lit(0))
+
+    summed = placed.withColumns({"_sum": within("_s"), "_cnt": within("_c")}).where("_later = 0")
     means = summed.select(
         F.col(key).alias("_mean_key"), F.col("_t").alias("_mean_t"), F.when(F.col("_cnt") > 0, F.col("_sum") / F.col("_cnt")).alias(out)
     )

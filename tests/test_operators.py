@@ -27,7 +27,7 @@ from rivulet.operators.scan import (
     seq_blocks,
 )
 from rivulet.operators.sets import merge_streams
-from rivulet.operators.windows import cumulate_sums, hop, tumble
+from rivulet.operators.windows import cumulate_sums, hop, range_mean, tumble
 from rivulet.plans.sales import stock_days
 
 
@@ -403,6 +403,20 @@ def test_blocks_of_no_rows_and_of_nulls(spark):
     assert sum(_block_sizes(spark, [(5, 0, 1)] * 3)) == 3
 
 
+def test_range_mean_adds_every_row_up_once(spark):
+    rng = random.Random(5)
+    # Made-up times on both sides of 1970, many of them exactly one range apart, and missing values.
+    rows = [(i, rng.choice(["a", "b", None]), rng.randrange(-40, 40) * 500, rng.choice([None, 1, 7, 20])) for i in range(400)]
+    df = spark.createDataFrame(rows, "id int, k string, ms bigint, v int").withColumn("ts", F.timestamp_millis("ms"))
+    out = range_mean(df, key="k", ts="ts", value="v", range_ms=2_000, out="mean")
+    for r in out.collect():
+        near = [v for _, k, ms, v in rows if k == r.k and r.ms - 2_000 <= ms <= r.ms and v is not None]
+        assert r["mean"] == (sum(near) / len(near) if near else None), r
+    # A frame that begins a fixed distance back is added up anew for every row.
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert "specifiedwindowframe(RangeFrame, unboundedpreceding" in plan and "specifiedwindowframe(RangeFrame, -" not in plan
+
+
 def test_blocks_of_crowded_times_stay_in_order(spark):
     # Made-up times: two thirds of the rows at one moment, which is cut by their number.
     df = spark.range(3000).selectExpr("id", "IF(id % 3 = 0, id, 1500) AS t")
