@@ -115,6 +115,7 @@ def _feed_health(feed: DataFrame, stored: Stored, blocks: int | None = None) ->
         F.max(F.unix_millis("ktime") - F.col("ts_ms")).alias("max_lag_ms"),
         (F.greatest(F.max("ts_ms"), F.max(F.when(fresh, earlier))) - MARK_DELAY).alias("mark_ms"),
     )
+    minutes = stored.keep(minutes)
     same = stored("minutes", minutes).join(minutes.select("minute_start"), "minute_start", "left_semi")
     total = minutes.unionByName(same).groupBy("minute_start").agg(
         *[F.sum(c).alias(c) for c in ("records", "copies", "invalid", "behind")], *[F.max(c).alias(c) for c in ("max_lag_ms", "mark_ms")]

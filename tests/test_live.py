@@ -172,7 +172,7 @@ def leaf_columns(job, batch):
     return columns
 
 
-@pytest.mark.parametrize("make", [live.rounds_job, live.words_job])
+@pytest.mark.parametrize("make", [live.rounds_job, live.feed_health_job, live.words_job])
 def test_records_are_parsed_and_made_distinct_once(spark, make):
     # All tables start from the kept fields, none from the records' texts.
     assert "value" not in leaf_columns(make(spark, fresh()), chat(spark, (1, 1, "ann:hi:1"), (2, 2, "ann:GameOver:2")))
