@@ -28,12 +28,12 @@ MARK_DELAY = 3001
 
 
 def _scoreboard(lines: DataFrame, stored: Stored, block: int = SEQ_BLOCK) -> dict[str, DataFrame]:
-    fresh = kv_records(lines).select("seq", "key", F.col("value").cast("bigint").alias("value"))
+    fresh = stored.keep(kv_records(lines).select("seq", "key", F.col("value").cast("bigint").alias("value")))
     # A key's total so far counts as its first line; it has no seq and so comes first.
     totals = stored("totals", fresh).join(fresh.select("key").distinct(), "key", "left_semi")
     keyed = fresh.unionByName(totals.select(F.lit(None).cast("bigint").alias("seq"), "key", F.col("total").alias("value")))
     blocks = seq_blocks("seq", block)
-    rows = prefix_scan(keyed, {"key_total": running_sum(F.col("value"))}, keys=["key"], order=["seq"], block=blocks).where("seq IS NOT NULL")
+    rows = stored.keep(prefix_scan(keyed, {"key_total": running_sum(F.col("value"))}, keys=["key"], order=["seq"], block=blocks).where("seq IS NOT NULL"))
     # Of all earlier lines, the leaders and the last two decide the rest.
     lines = rows.unionByName(stored("lines"), allowMissingColumns=True)
     best = F.struct("value", (-F.col("seq")).alias("age"), "key")
@@ -50,6 +50,7 @@ def _scoreboard(lines: DataFrame, stored: Stored, block: int = SEQ_BLOCK) -> dic
         F.aggregate("last3", F.lit(0).cast("bigint"), lambda a, b: a + b).alias("last3"),
     )
     line = F.struct("seq", "key", "value")
+    lines = fresh.unionByName(stored("lines"))
     leaders = lines.agg(F.array(F.max_by(line, best), F.min_by(line, worst)).alias("both")).select(F.inline("both"))
     kept = leaders.union(lines.orderBy(F.desc("seq")).limit(2).select("seq", "key", "value")).where("seq IS NOT NULL").distinct()
     return {"board": board, "totals": keyed.groupBy("key").agg(F.sum("value").alias("total")), "lines": kept}
@@ -62,7 +63,7 @@ def scoreboard_job(spark: SparkSession, path: str, block: int = SEQ_BLOCK) -> Ca
         "totals": partial(VersionedTable, keys=["key"], schema="key string, total bigint"),
         "lines": partial(HandedOn, schema="seq bigint, key string, value bigint"),
     }
-    return CarriedJob(spark, path, partial(_scoreboard, block=block), tables)
+    return CarriedJob(spark, path, partial(_scoreboard, block=block), tables, keep_batch=False)
 
 
 def live_scoreboard(spark: SparkSession, folder: str) -> DataFrame:

@@ -176,3 +176,8 @@ def leaf_columns(job, batch):
 def test_records_are_parsed_and_made_distinct_once(spark, make):
     # All tables start from the kept fields, none from the records' texts.
     assert "value" not in leaf_columns(make(spark, fresh()), chat(spark, (1, 1, "ann:hi:1"), (2, 2, "ann:GameOver:2")))
+
+
+def test_lines_are_parsed_once(spark):
+    lines = spark.createDataFrame([(1, None, "a:1"), (2, None, "b,2")], "seq bigint, arrived timestamp, value string")
+    assert "arrived" not in leaf_columns(live.scoreboard_job(spark, fresh()), lines)
