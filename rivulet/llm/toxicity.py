@@ -73,65 +73,98 @@ def _first_tokens(counts: np.ndarray) -> np.ndarray:
     return first
 
 
-def _odds(words: np.ndarray, text: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Per token: log odds of its word occurring in a toxic text against a clean one.
+@dataclass
+class _Part:
+    """Some whole training texts: numbers of each token's word and stems, tokens per text, marks of the texts."""
+
+    features: list[np.ndarray]
+    counts: np.ndarray
+    toxic: np.ndarray
+
+    def text(self) -> np.ndarray:
+        return np.repeat(np.arange(len(self.counts)), self.counts)
 
-    A word of fewer than three toxic texts tells nothing.
-    """
-    pairs = np.unique(np.stack([words, text]), axis=1)
-    n = words.max() + 1
-    bad = np.bincount(pairs[0][toxic[pairs[1]]], minlength=n)
-    good = np.bincount(pairs[0][~toxic[pairs[1]]], minlength=n)
-    odds = np.log((bad + 0.5) / (toxic.sum() + 1)) - np.log((good + 0.5) / ((~toxic).sum() + 1))
-    return np.where(bad >= 3, odds, 0.0)[words]
 
+def _numbered(texts: pa.ChunkedArray, toxic: np.ndarray) -> tuple[list[np.ndarray], list[_Part]]:
+    """The sorted hashes of each kind of feature, and the texts with features numbered by them."""
+    parts, hashes = [], []
+    for a, b, words in words_of(texts, LETTERED):
+        kinds = [np.unique(kind, return_inverse=True) for kind in _features(words)]
+        hashes.append([own for own, _ in kinds])
+        parts.append(_Part([at.astype(np.int32) for _, at in kinds], np.diff(words.first), toxic[a:b]))
+    known = [np.unique(np.concatenate(kind)) for kind in zip(*hashes)]
+    for part, own in zip(parts, hashes):
+        part.features = [np.searchsorted(k, h).astype(np.int32)[at] for k, h, at in zip(known, own, part.features)]
+    return known, parts
 
-def label_tokens(features: list[np.ndarray], text: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+
+def _odds(parts: list[_Part], kind: int, n: int) -> np.ndarray:
+    """Per feature: log odds of its occurring in a toxic text against a clean one.
+
+    A feature of fewer than three toxic texts tells nothing.
+    """
+    seen = np.zeros((2, n))
+    for part in parts:
+        size = max(1, len(part.counts))
+        pairs = np.unique(part.features[kind] * np.int64(size) + part.text())
+        for mark in (0, 1):
+            seen[mark] += np.bincount(pairs[part.toxic[pairs % size] == mark] // size, minlength=n)
+    texts = np.bincount(np.concatenate([part.toxic for part in parts]), minlength=2)
+    odds = np.log((seen[1] + 0.5) / (texts[1] + 1)) - np.log((seen[0] + 0.5) / (texts[0] + 1))
+    return np.where(seen[1] >= 3, odds, 0.0)
+
+
+def label_tokens(part: _Part, odds: list[np.ndarray]) -> np.ndarray:
     """Mark, in each toxic text, the tokens that are the most telling of it.
 
-    ``features`` number each token's word and stems, ``text`` is the text of each token,
-    ``toxic`` the texts' marks. Tokens within a factor of three of their text's most
-    telling one are marked.
+    Tokens within a factor of three of their text's most telling one are marked.
     """
-    odds = np.maximum.reduce([_odds(kind, text, toxic) for kind in features])
-    best = np.full(len(toxic), -np.inf)
-    np.maximum.at(best, text, odds)
-    return toxic[text] & (odds > np.log(3)) & (odds >= best[text] - np.log(3))
+    own = np.maximum.reduce([o[at] for o, at in zip(odds, part.features)])
+    text, best = part.text(), np.full(len(part.counts), -np.inf)
+    np.maximum.at(best, text, own)
+    return part.toxic[text] & (own > np.log(3)) & (own >= best[text] - np.log(3))
 
 
 def fit_tagger(texts: pa.Array, toxic: np.ndarray, rounds: int = 15, penalty: float = 0.1) -> Tagger:
     """Fit the chain to texts marked toxic or not, by penalised likelihood.
 
     Repeated texts count once, so a copied page cannot make its own words suspicious.
-    Without toxic or without clean texts, no token is ever tagged.
+    Without toxic or without clean texts, no token is ever tagged. The recursions run over
+    a few whole texts at a time; of all of them, only the numbers of their features are held.
     """
     table = pa.table({"text": texts, "toxic": pa.array(toxic)}).group_by("text").aggregate([("toxic", "max")])
     toxic = table["toxic_max"].to_numpy().astype(bool)
-    parts = [w for _, _, w in words_of(table["text"], LETTERED)]
-    counts = np.concatenate([np.diff(w.first) for w in parts]) if parts else np.zeros(0, np.int64)
-    if not toxic.any() or toxic.all() or not counts.sum():
+    known, parts = _numbered(table["text"], toxic)
+    if not toxic.any() or toxic.all() or not sum(int(part.counts.sum()) for part in parts):
         return Tagger(np.zeros(0, np.uint64), np.zeros(0), 0.0)
-    first = _first_tokens(counts)
-    numbered = [np.unique(kind, return_inverse=True) for kind in np.concatenate([_features(w) for w in parts], axis=1)]
-    tags = label_tokens([at for _, at in numbered], np.repeat(np.arange(len(counts)), counts), toxic).astype(float)
-    inner = np.flatnonzero(~first)
-    stayed = float((tags[inner - 1] * tags[inner]).sum())
+    odds = [_odds(parts, kind, len(k)) for kind, k in enumerate(known)]
+    tags = [label_tokens(part, odds) for part in parts]
+    firsts = [_first_tokens(part.counts) for part in parts]
+    stayed = float(sum((tag[1:] & tag[:-1] & ~first[1:]).sum() for tag, first in zip(tags, firsts)))
 
     # Newton steps on each weight by itself, shortened the more the rarer its feature, so
     # that short stems explain what they can and unseen words with them are caught too.
     # Going into the toxic tag is already weighed by the words, so the steps between tags
     # keep one free weight: staying in it.
-    weights, stay = [np.zeros(len(known)) for known, _ in numbered], 0.0
+    weights, stay = [np.zeros(len(k)) for k in known], 0.0
     for _ in range(rounds):
-        score = PRIOR + sum(weight[at] for weight, (_, at) in zip(weights, numbered))
-        emit = np.stack([np.ones(len(score)), np.exp(np.clip(score, -30, 30))], axis=1)
-        marginals, expected, _ = smoothed(np.exp([[0.0, 0.0], [0.0, stay]]), np.ones(2), emit, first)
-        p = marginals[:, 1]
-        for longest, weight, (_, at) in zip(LONGEST_STEP, weights, numbered):
-            slope = np.bincount(at, tags - p, len(weight)) - penalty * weight
-            weight += np.clip(slope / (len(numbered) * np.bincount(at, p * (1 - p), len(weight)) + penalty), -longest, longest)
-        stay += np.clip((stayed - expected[1, 1] - stay) / (expected[1, 1] + 1), -0.5, 0.5)
-    known, weight = np.concatenate([k for k, _ in numbered]), np.concatenate(weights)
+        step = np.exp([[0.0, 0.0], [0.0, stay]])
+        slopes, bends, expected = [np.zeros(len(k)) for k in known], [np.zeros(len(k)) for k in known], 0.0
+        for part, tag, first in zip(parts, tags, firsts):
+            if not len(tag):
+                continue
+            score = PRIOR + sum(weight[at] for weight, at in zip(weights, part.features))
+            emit = np.stack([np.ones(len(score)), np.exp(np.clip(score, -30, 30))], axis=1)
+            marginals, steps, _ = smoothed(step, np.ones(2), emit, first)
+            p = marginals[:, 1]
+            expected += steps[1, 1]
+            for slope, bend, at in zip(slopes, bends, part.features):
+                slope += np.bincount(at, tag - p, len(slope))
+                bend += np.bincount(at, p * (1 - p), len(bend))
+        for longest, weight, slope, bend in zip(LONGEST_STEP, weights, slopes, bends):
+            weight += np.clip((slope - penalty * weight) / (len(known) * bend + penalty), -longest, longest)
+        stay += np.clip((stayed - expected - stay) / (expected + 1), -0.5, 0.5)
+    known, weight = np.concatenate(known), np.concatenate(weights)
     telling = np.flatnonzero(np.abs(weight) > 0.01)
     order = telling[np.argsort(known[telling])]
     return Tagger(known[order], weight[order], stay)

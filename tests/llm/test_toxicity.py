@@ -1,6 +1,10 @@
 import random
+import tracemalloc
 
-from rivulet.llm.toxicity import fit_on_labels, toxicity
+import numpy as np
+import pyarrow as pa
+
+from rivulet.llm.toxicity import fit_on_labels, fit_tagger, toxicity
 
 # Word lists made up for the test: "grub..." words stand for insults.
 CLEAN = [f"{a}{b}" for a in ("tal", "mer", "son", "vik", "ora") for b in ("en", "a", "um", "is", "ot", "el")]
@@ -47,3 +51,13 @@ def test_without_labels_nothing_is_toxic(spark):
     labels = spark.createDataFrame([(1, None)], "doc_id long, toxic int")
     tagger = fit_on_labels(docs, labels)
     assert all(r.t.score < 0.5 for r in docs.select(toxicity(tagger)("text").alias("t")).collect())
+
+
+def test_fitting_needs_little_memory_beside_the_texts():
+    texts = pa.array([f"{text} " * 100 for _, text, _ in corpus(random.Random(7), 500)])
+    tracemalloc.start()
+    try:
+        fit_tagger(texts, np.arange(500) % 3 == 0, rounds=1)
+        assert tracemalloc.get_traced_memory()[1] < 12 * texts.nbytes
+    finally:
+        tracemalloc.stop()
