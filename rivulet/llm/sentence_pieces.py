@@ -9,6 +9,9 @@ common prefix share its states, so only new endings cost anything.
 For byte-pair models the best segmentation is the one that the merges lead to. All its
 prefixes are best too, so the last piece of a prefix is the one piece that may follow the
 best segmentation of what is before it.
+
+The states of all prefixes of one length are found together, by a few array operations.
+Only long words and those with characters unknown to the model are encoded one by one.
 """
 
 from __future__ import annotations
@@ -29,11 +32,153 @@ from rivulet.llm.words import lists, pieces, text_bytes
 MARK = "▁"
 #: Words whose ids a worker remembers at most, and pairs of pieces it has compared.
 REMEMBERED, COMPARED = 100_000, 100_000
+#: Characters of the longest words that are encoded together.
+TOGETHER = 64
 
 _NEVER = float("inf")
 _codecs: dict[str, PieceCodec] = {}
 
 
+class _Table:
+    """Numbers from 0 on by whole-number keys from 0 on, looked up for whole arrays; -1 where a key is missing."""
+
+    def __init__(self, entries: dict[int, int]):
+        bits = max(4, (4 * len(entries)).bit_length())
+        self.shift, self.last = np.uint64(64 - bits), (1 << bits) - 1
+        self.keys, self.values = np.full(1 << bits, -1, np.int64), np.full(1 << bits, -1, np.int32)
+        for slot, (key, value) in zip(_slots(np.fromiter(entries, np.int64), self.shift).tolist(), entries.items()):
+            while self.keys[slot] >= 0:
+                slot = (slot + 1) & self.last
+            self.keys[slot], self.values[slot] = key, value
+
+    def get(self, keys: np.ndarray) -> np.ndarray:
+        slot = _slots(keys, self.shift)
+        held = self.keys[slot]
+        other = np.flatnonzero((held != keys) & (held >= 0))
+        while len(other):
+            slot[other] = (slot[other] + 1) & self.last
+            held = self.keys[slot[other]]
+            other = other[(held != keys[other]) & (held >= 0)]
+        return self.values[slot]  # a free slot holds -1
+
+
+def _slots(keys: np.ndarray, shift: np.uint64) -> np.ndarray:
+    return ((keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> shift).astype(np.int64)
+
+
+class _Forward:
+    """Forward states of many short words at once; pieces go by numbers of their own."""
+
+    def __init__(self, codec: PieceCodec):
+        names = list(codec.ids)
+        parts = [codec.parts(name) for name in names]
+        names += sorted({part for both in parts if both for part in both} - codec.ids.keys())
+        number = {name: i for i, name in enumerate(names)}
+        self.count, self.longest = len(names), codec.longest
+        self.ids = np.array([codec.ids.get(name, 0) for name in names], codec.kind)
+        self.lengths = np.array([len(name) for name in names])
+        # What each piece is merged from, and when it appears: single characters are there from the start.
+        parts += [None] * (len(names) - len(parts))
+        self.halves = np.array([[number[part] for part in both] if both else [-1, -1] for both in parts]).T
+        self.since = np.array([codec.rank[name] if both else -1.0 for name, both in zip(names, parts)])
+        self.rank = np.array([*(codec.rank.get(name, _NEVER) for name in names), _NEVER])  # the last one for -1
+        cuts = ((name[:i], name[i:], name) for name in codec.ids for i in range(1, len(name)))
+        self.merges = _Table({number[a] * self.count + number[b]: number[name] for a, b, name in cuts if a in number and b in number})
+        # Pieces read from their ends: a state and the character before lead to the next state.
+        steps, self.piece = {}, [-1]
+        for name in codec.ids:
+            state = 0
+            for char in reversed(name):
+                state = steps.setdefault(state << 21 | ord(char), len(self.piece))
+                if state == len(self.piece):
+                    self.piece.append(-1)
+            self.piece[state] = number[name]
+        self.steps, self.piece = _Table(steps), np.array([*self.piece, -1])
+        self.compared = np.full(1 << 19, -1, np.int64)
+
+    def _merged_never(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether the merges leave pieces apart that stand together.
+
+        Follows the symbols on both sides of the border back in time, from the whole pieces
+        to single characters. Of equal merges the one further left comes first.
+        """
+        out, at = np.ones(len(left), bool), np.arange(len(left))
+        left_to, right_to = np.full(len(left), _NEVER), np.full(len(left), _NEVER)
+        while len(at):
+            merged = self.rank[self.merges.get(left * self.count + right)]
+            joined = (merged < left_to) & (merged <= right_to)
+            out[at[joined]] = False
+            left_from, right_from = self.since[left], self.since[right]
+            back, ahead = left_from >= right_from, right_from >= left_from
+            go = ~joined & (np.maximum(left_from, right_from) >= 0)
+            left_to, right_to = np.where(back, left_from, left_to)[go], np.where(ahead, right_from, right_to)[go]
+            left, right = np.where(back, self.halves[1][left], left)[go], np.where(ahead, self.halves[0][right], right)[go]
+            at = at[go]
+        return out
+
+    def follows(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """``_merged_never``, which remembers a fixed number of answers."""
+        pair = left * self.count + right
+        slot = _slots(pair, np.uint64(64 - 19))
+        held = self.compared[slot]
+        new = np.flatnonzero(held >> 1 != pair)
+        if len(new):
+            fresh, at = np.unique(pair[new], return_inverse=True)
+            held[new] = (fresh << 1 | self._merged_never(fresh // self.count, fresh % self.count))[at]
+            self.compared[slot[new]] = held[new]
+        return (held & 1).astype(bool)
+
+    def _last_pieces(self, codes: np.ndarray, ends: np.ndarray, last: np.ndarray, states: np.ndarray, most: int) -> np.ndarray:
+        """The last piece of each prefix that ends at ``ends``; ``states`` is its place in ``last``."""
+        found, tried = np.full(len(ends), -1), []
+        at, state = np.arange(len(ends)), np.zeros(len(ends), np.int64)
+        for length in range(1, min(most, self.longest) + 1):
+            state = self.steps.get(state << 21 | codes[ends[at] - length])
+            at, state = at[state >= 0], state[state >= 0].astype(np.int64)
+            piece = self.piece[state]
+            tried.append((length, at[piece >= 0], piece[piece >= 0]))
+        for length, at, piece in reversed(tried):
+            new = found[at] < 0
+            at, piece = at[new], piece[new]
+            if length < most:
+                fits = self.follows(last[states[at] - length], piece)
+                at, piece = at[fits], piece[fits]
+            found[at] = piece
+        return found
+
+    def encode(self, words: list[str]) -> tuple[list[str], list[bytes], list[str]]:
+        """The words encoded, their ids, and words left out for an unknown character; ``words`` is sorted."""
+        codes = np.frombuffer("".join(words).encode("utf-32-le"), "<u4").astype(np.int64)
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        known = self.piece[self.steps.get(codes)] >= 0
+        whole = np.logical_and.reduceat(known, np.cumsum(sizes) - sizes)
+        others = [words[i] for i in np.flatnonzero(~whole)]
+        words = [words[i] for i in np.flatnonzero(whole)]
+        codes, sizes = codes[np.repeat(whole, sizes)], sizes[whole]
+        starts = np.cumsum(sizes) - sizes
+        first = starts + np.arange(len(words))  # of each word's states, one for every prefix and the empty one
+        last = np.full(len(codes) + len(words), -1)
+        at, prefix = np.arange(len(words)), np.zeros(len(words), np.int64)
+        for end in range(1, int(sizes.max(initial=0)) + 1):
+            at, prefix = at[sizes[at] >= end], prefix[sizes[at] >= end]
+            char = codes[starts[at] + end - 1]
+            new = np.append(True, (prefix[1:] != prefix[:-1]) | (char[1:] != char[:-1]))
+            prefix, own = np.cumsum(new) - 1, at[new]
+            last[first[at] + end] = self._last_pieces(codes, starts[own] + end, last, first[own] + end, end)[prefix]
+        back, at, left = [], np.arange(len(words)), sizes.copy()
+        while len(at):
+            piece = last[first[at] + left[at]]
+            back.append((at, piece))
+            left[at] -= self.lengths[piece]
+            at = at[left[at] > 0]
+        counts = np.bincount(np.concatenate([np.zeros(0, np.int64), *(at for at, _ in back)]), minlength=len(words))
+        ends, ids = np.cumsum(counts), np.zeros(counts.sum(), self.ids.dtype)
+        for k, (at, piece) in enumerate(back, 1):
+            ids[ends[at] - k] = self.ids[piece]
+        data, bounds = ids.tobytes(), [0, *(ends * ids.itemsize).tolist()]
+        return words, [data[a:b] for a, b in zip(bounds, bounds[1:])], others
+
+
 class PieceCodec:
     """Encodes and decodes like the byte-pair SentencePiece model at ``path``.
 
@@ -62,6 +207,7 @@ class PieceCodec:
         self.words: dict[str, bytes] = {}
         self.parts = cache(self._parts)
         self.follows = cache(self._follows)
+        self.forward = _Forward(self)
 
     @classmethod
     def of(cls, path: str) -> PieceCodec:
@@ -101,6 +247,10 @@ class PieceCodec:
 
     def _learn(self, words: set[str]) -> None:
         """Encode new words, in sorted order, keeping the forward states of shared prefixes."""
+        if short := sorted(word for word in words if 0 < len(word) <= TOGETHER):
+            done, found, others = self.forward.encode(short)
+            self.words.update(zip(done, found))
+            words = {word for word in words if not 0 < len(word) <= TOGETHER}.union(others)
         last, before = [""], ""
         ids, follows, longest = self.ids, self.follows, self.longest
         for word in sorted(words):

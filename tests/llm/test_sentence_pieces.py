@@ -47,3 +47,14 @@ def test_memory_stays_bounded_with_ever_new_words(model, monkeypatch):
         text = " ".join("".join(rng.choices("abcdefghijklmnop", k=7)) for _ in range(1000))
         assert np.frombuffer(codec.encode([text])[0], codec.kind).tolist() == library.encode(text)
         assert len(codec.words) <= 4100 and codec.follows.cache_info().currsize <= 2300
+
+
+def test_short_words_are_encoded_together(model, monkeypatch):
+    rng, library = random.Random(3), SentencePieceProcessor(model_file=model)
+    text = " ".join("".join(rng.choices("aeinrstheßéE,.1", k=rng.randrange(1, 25))) for _ in range(20_000))
+    codec = PieceCodec(model)
+    assert np.frombuffer(codec.encode([text])[0], codec.kind).tolist() == library.encode(text)
+    assert codec.follows.cache_info().misses == 0  # no pair of pieces was looked at by itself
+    monkeypatch.setattr(sentence_pieces, "TOGETHER", 8)
+    longer = PieceCodec(model)
+    assert longer.encode([text]) == codec.encode([text])
