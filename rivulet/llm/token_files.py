@@ -15,12 +15,15 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs
 import zstandard
 from pyspark import TaskContext
@@ -58,6 +61,23 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.ids: dict[str, bytes] = {}
+        self.model = self.tokenizer.model
+        self.letters = self._letters()
+        self.lettered = re.compile(f"[{''.join(map(chr, self.letters))}]+" if self.letters else r"(?!)")
+
+    def _letters(self) -> dict[int, str]:
+        """What Latin letters are to the model, if words of them reach it whole and letter by letter."""
+        normalizer, cutter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        if not normalizer or not cutter or any(token.content.isalpha() for token in added):
+            return {}
+        found = {}
+        for letter in filter(str.isalpha, map(chr, range(0x180))):
+            cut = cutter.pre_tokenize_str(normalizer.normalize_str(letter))
+            if len(cut) == 1:
+                found[ord(letter)] = cut[0][0]
+        cut = cutter.pre_tokenize_str(normalizer.normalize_str("".join(map(chr, found))))
+        return found if [text for text, _ in cut] == ["".join(found.values())] else {}
 
     @classmethod
     def of(cls, path: str) -> WordEncoder:
@@ -65,29 +85,52 @@ class WordEncoder:
             _encoders[path] = cls(path)
         return _encoders[path]
 
-    def _learn(self, words: set[str]) -> None:
-        # A full stop or comma behind a letter is a token of its own, so that "end." and
-        # "end," cost one call.
-        closed = {w for w in words if w[-1:] in ".," and w[-2:-1].lower().isalpha()}
-        plain = list(((words - closed) | {w[:-1] for w in closed} | {".", ","}) - self.ids.keys())
+    def _serialized(self, ids: list[int]) -> bytes:
+        return array("H" if self.kind.itemsize == 2 else "I", ids).tobytes()
+
+    def _learn(self, words: list[str]) -> None:
+        ids, closed, others = self.ids, [], {".", ","} - self.ids.keys()
+        lettered, tokenize, known = self.lettered.fullmatch, self.model.tokenize, {}
+        for word in words:
+            # A full stop or comma behind a letter is a token of its own, so that "end." and
+            # "end," cost one call.
+            stem = word[:-1] if word[-1:] in (".", ",") and word[-2:-1].lower().isalpha() else word
+            if stem is not word:
+                closed.append(word)
+            if stem in ids:
+                continue
+            # Most words are plain letters, which the model can take without the steps before it.
+            if lettered(stem):
+                form = stem.translate(self.letters)
+                if form not in known:
+                    known[form] = self._serialized([token.id for token in tokenize(form)])
+                ids[stem] = known[form]
+            else:
+                others.add(stem)
+        plain = list(others)
         for word, found in zip(plain, self.tokenizer.encode_batch_fast(plain, add_special_tokens=False)):
-            self.ids[word] = np.array(found.ids, self.kind).tobytes()
+            ids[word] = self._serialized(found.ids)
         for word in closed:
-            self.ids[word] = self.ids[word[:-1]] + self.ids[word[-1]]
+            ids[word] = ids[word[:-1]] + ids[word[-1]]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The serialized ids of each text."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The serialized ids of each text; null counts as empty."""
+        split = pc.split_pattern(pc.replace_substring(texts.fill_null(""), "\n", " "), " ")
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.ids) > REMEMBERED:
             self.ids.clear()
-        self._learn(set().union(*split) - self.ids.keys())
-        return [b"".join(map(self.ids.__getitem__, words)) for words in split]
-
-
-def _texts(column: pa.Array) -> Iterator[tuple[int, int, list[str]]]:
-    """Row ranges of a few megabytes with their texts; null counts as empty."""
-    for a, b in pieces(text_bytes(column)[1], 4 << 20):
-        yield a, b, [text or "" for text in column.slice(a, b - a).to_pylist()]
+        self._learn([word for word in distinct if word not in self.ids])
+        found = [self.ids[word] for word in distinct]
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // self.kind.itemsize
+        # The ids of the distinct words lie behind each other; every word of the texts takes a run of them.
+        word = words.indices.to_numpy()
+        counts = sizes[word]
+        after = np.cumsum(counts)
+        at = np.repeat((np.cumsum(sizes) - sizes)[word] - after + counts, counts) + np.arange(counts.sum())
+        ids = np.frombuffer(b"".join(found), self.kind)[at].tobytes()
+        ends = np.append(0, after)[np.cumsum(pc.list_value_length(split).to_numpy())] * self.kind.itemsize
+        return [ids[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist())]
 
 
 def train_dictionary(documents: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text") -> bytes:
@@ -99,7 +142,7 @@ def train_dictionary(documents: DataFrame, tokenizer: str, key: str = "doc_id",
     ids = chosen.select(key).orderBy(F.xxhash64(key), key).limit(SAMPLE)
     texts = [r.text for r in chosen.join(F.broadcast(ids.distinct()), key).select("text").limit(SAMPLE).collect()]
     try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, WordEncoder.of(tokenizer).encode(texts)).as_bytes()
+        return zstandard.train_dictionary(DICTIONARY_BYTES, WordEncoder.of(tokenizer).encode(pa.array(texts, pa.string()))).as_bytes()
     except zstandard.ZstdError:
         return b""
 
@@ -116,8 +159,8 @@ def encoded(documents: DataFrame, tokenizer: str, end_id: int, dictionary: bytes
         end = np.array([end_id], encoder.kind).tobytes()
         pack = zstandard.ZstdCompressor(level=3, **_shared(dictionary)).compress
         for batch in batches:
-            for a, b, texts in _texts(batch.column(1)):
-                ids = [found + end for found in encoder.encode(texts)]
+            for a, b in pieces(text_bytes(batch.column(1))[1], 4 << 20):
+                ids = [found + end for found in encoder.encode(batch.column(1).slice(a, b - a))]
                 counts = pa.array([len(i) // encoder.kind.itemsize for i in ids], pa.int64())
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), counts, pa.array(map(pack, ids), pa.binary())], ["key", "n_tokens", "frame"])
 

@@ -3,11 +3,12 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from rivulet.llm import token_files
-from rivulet.llm.token_files import read_file, read_token_files, write_token_files
+from rivulet.llm.token_files import WordEncoder, read_file, read_token_files, write_token_files
 
 
 @pytest.fixture(scope="module")
@@ -51,3 +52,19 @@ def test_empty_table(spark, tokenizer, tmp_path):
     folder = str(tmp_path / "none")
     files = write_token_files(spark.createDataFrame([], "doc_id long, text string"), folder, tokenizer, 1)
     assert read_token_files(files, folder).count() == 0
+
+
+def test_words_of_letters_skip_cleaning_and_cutting(tokenizer):
+    encoder, asked = WordEncoder(tokenizer), []
+    plain = encoder.tokenizer
+
+    class Watched:
+        def encode_batch_fast(self, words, **options):
+            asked.extend(words)
+            return plain.encode_batch_fast(words, **options)
+
+    encoder.tokenizer = Watched()
+    texts = ["The END, the end. don't", None, "Été\nthe  Straße \u212a Σας,", "", "end"]
+    found = encoder.encode(pa.array(texts))
+    assert [np.frombuffer(f, encoder.kind).tolist() for f in found] == [plain.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert set(asked) == {"", ".", ",", "don't", "\u212a", "Σας"}
