@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm.tables import KeyFilter, read_documents, written
+from rivulet.llm.tables import KeyFilter, read_documents, tidy, written
 from rivulet.llm.words import LETTERED, Words, grams, lists, mix, words_of
 
 WINDOW = 10
@@ -87,6 +87,7 @@ def _scan(table: DataFrame, key: str, text: str, window: int, gram: int, short:
     schema = f"row_key {table.schema[key].dataType.simpleString()}, n_words long, hits {_HIT}"
     everything = lambda keys: np.ones(len(keys), bool)
 
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b, words in words_of(batch.column(1), LETTERED):

@@ -26,7 +26,7 @@ import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm.tables import read_documents, split_by_keys, written
+from rivulet.llm.tables import read_documents, split_by_keys, tidy, written
 from rivulet.llm.words import PIECE_BYTES, byte_sums, mix, substrings, text_bytes
 
 LENGTH = 100
@@ -95,6 +95,7 @@ def _settled_here(buckets: np.ndarray, classes: np.ndarray, docs: np.ndarray, st
 
 
 def _anchored(documents: DataFrame, key: str, text: str, length: int, gram: int) -> DataFrame:
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column(0).to_numpy()
@@ -119,6 +120,7 @@ def _refined(rows: DataFrame) -> DataFrame:
     in their bucket are dropped. Buckets are streamed, never held.
     """
 
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None  # of the rows before: bucket, class, and the place of the class's first row
         waiting = None  # the first row of the latest bucket, until a second class shows up
@@ -172,6 +174,7 @@ def _places(runs: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
 def _windows(found: DataFrame, key: str, text: str, length: int) -> DataFrame:
     """The single windows of the documents' ``runs``, each bucketed by all its bytes."""
 
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column(0).to_numpy()
@@ -220,6 +223,7 @@ def _apply(documents: DataFrame, length: int, gram: int, change, kind: str) -> D
     """``documents`` (``key``, ``text`` and ``rest``) with a column ``kept``: what ``change(data, covered, bounds)`` makes of them."""
     found, clean = _with_runs(documents, repeated_windows(documents, "key", "text", length, gram), "key")
 
+    @tidy
     def of(texts: pa.Array, runs: pa.ListArray | None) -> pa.Array:
         data, bounds = text_bytes(texts)
         covered = np.zeros(len(data), bool) if runs is None else _covered(runs, bounds, length)

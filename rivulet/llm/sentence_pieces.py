@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm.tables import read_documents
+from rivulet.llm.tables import read_documents, tidy
 from rivulet.llm.words import lists, pieces, text_bytes
 
 MARK = "▁"
@@ -308,7 +308,6 @@ class PieceCodec:
         self.words.clear()
         self.follows.cache_clear()
         self.parts.cache_clear()
-        pa.default_memory_pool().release_unused()
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ids; the space put before the first word goes. Broken characters are replaced."""
@@ -321,6 +320,7 @@ def encode_pieces(documents: DataFrame, model: str, key: str = "doc_id", text: s
     ``decoded`` names a further column with the text that the ids decode to.
     """
 
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = PieceCodec.of(model)
         for batch in batches:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from rivulet.llm.components import connected
 from rivulet.llm.sums import summed
-from rivulet.llm.tables import KeyFilter, read_documents, written
+from rivulet.llm.tables import KeyFilter, read_documents, tidy, written
 from rivulet.llm.words import SPACED, Words, grams, mix, words_of
 
 SHINGLE = 5
@@ -133,6 +133,7 @@ def _frequencies(texts: DataFrame, n: int) -> np.ndarray:
 def _buckets(texts: DataFrame, n: int, frequency: np.ndarray) -> DataFrame:
     """``bucket`` and ``set``. A bucket is 56 bits of a signature and 8 that put typical sets first."""
 
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, _, shingles, sizes, prints in _sets(batch.column(0), n):
@@ -158,6 +159,7 @@ def _buckets(texts: DataFrame, n: int, frequency: np.ndarray) -> DataFrame:
 def _whole_sets(texts: DataFrame, n: int, wanted: KeyFilter) -> DataFrame:
     """``set`` and ``shingles`` of the wanted sets, packed; a set may come once per batch that holds it."""
 
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, _, shingles, sizes, prints in _sets(batch.column(0), n):
@@ -207,6 +209,7 @@ def sketched(shingles: np.ndarray, sizes: np.ndarray) -> list[bytes]:
 def _sketches(texts: DataFrame, n: int, wanted: KeyFilter) -> DataFrame:
     """``set``, ``size`` and ``sketch`` of the wanted sets."""
 
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, _, shingles, sizes, prints in _sets(batch.column(0), n):
@@ -264,6 +267,7 @@ def _promising(members: DataFrame, sketches: DataFrame) -> DataFrame:
         kept = with_company(np.array([size for size, _ in group.values()], np.int64), [sketch for _, sketch in group.values()])
         return [(own, hub) for own, k in zip(group, kept) if k]
 
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at, group, held = None, {}, 0
         for batch in batches:
@@ -337,6 +341,7 @@ def _in_blocks(members: DataFrame, blocks: DataFrame, sets: DataFrame) -> DataFr
             found += [link for o in others for link in block.links(o, group[o])]
         return found
 
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at, group = None, {}
         for batch in batches:
@@ -364,6 +369,7 @@ def _across_blocks(members: DataFrame, blocks: DataFrame, linked: DataFrame, set
     inside = unlike.join(blocks, "hub").select("hub", number.alias("block"), F.lit(0).alias("role"), "set")
     against = members.join(blocks, "hub").select("hub", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.lit(1).alias("role"), "set")
 
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at, prints, held, block = None, [], [], None
         for batch in batches:
@@ -389,6 +395,7 @@ def _held_against_hubs(buckets: DataFrame) -> DataFrame:
     Buckets are sorted and streamed, never held; most hold a single set and vanish here.
     """
 
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None
         for batch in batches:
@@ -430,6 +437,7 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     64-bit hashes. Other columns are not read.
     """
 
+    @tidy
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b, _, sizes, prints in _sets(batch.column(1), n):

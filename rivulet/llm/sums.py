@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from rivulet.llm.tables import tidy
+
 _SLICE = 1 << 14
 #: Tasks whose totals are added up together before all are.
 _TOGETHER = 256
@@ -22,6 +24,7 @@ def summed(rows: DataFrame, size: int, parts: Callable[[pa.RecordBatch], Iterabl
     one, and only one array of the given size reaches the driver.
     """
 
+    @tidy
     def own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(-(-size // _SLICE) * _SLICE)
         for batch in batches:

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
+from collections.abc import Callable
+from functools import wraps
+from inspect import isgeneratorfunction
 from pathlib import Path
 
 import numpy as np
@@ -25,6 +29,33 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def give_back() -> None:
+    """Return freed memory to the system; the C library and Arrow else keep much of it."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # other C libraries than glibc have none
+        trim(0)
+
+
+def tidy(function: Callable) -> Callable:
+    """``function`` for Python workers, which give back the memory it used once it is through.
+
+    Workers outlive their tasks, and idle ones would hold on to what their largest batch took.
+    """
+
+    @wraps(function)
+    def once(*columns):
+        out = function(*columns)
+        give_back()
+        return out
+
+    @wraps(function)
+    def each(batches):
+        yield from function(batches)
+        give_back()
+
+    return each if isgeneratorfunction(function) else once
+
+
 class KeyFilter:
     """A fixed-size bit table of 64-bit keys: never misses a key, sometimes lets others by.
 

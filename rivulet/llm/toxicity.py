@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.llm.chains import filtered, smoothed
-from rivulet.llm.tables import held_out, read_documents
+from rivulet.llm.tables import held_out, read_documents, tidy
 from rivulet.llm.words import LETTERED, Words, lists, words_of
 
 #: Labelled texts used for fitting, of each kind: a bounded sample taken by a hash of the id.
@@ -190,6 +190,7 @@ def toxicity(tagger: Tagger) -> Callable:
     """
 
     @F.arrow_udf("score double, spans array<struct<first: int, after: int>>")
+    @tidy
     def scored(texts: pa.Array) -> pa.Array:
         scores, firsts, afters, spans = [np.zeros(0)], [np.zeros(0, np.int32)], [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
         for a, b, words in words_of(texts, LETTERED):
