@@ -131,7 +131,11 @@ def _frequencies(texts: DataFrame, n: int) -> np.ndarray:
 
 
 def _buckets(texts: DataFrame, n: int, frequency: np.ndarray) -> DataFrame:
-    """``bucket`` and ``set``. A bucket is 56 bits of a signature and 8 that put typical sets first."""
+    """``bucket`` and ``set``. A bucket is 40 bits of a signature and 8 that put typical sets first.
+
+    These rows are most of what is shuffled. Different signatures that meet in 40 bits
+    only cost their sets a look at each other's sketches.
+    """
 
     @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,14 +154,14 @@ def _buckets(texts: DataFrame, n: int, frequency: np.ndarray) -> DataFrame:
                 rank = np.arange(len(order)) - np.repeat(opens, np.diff(np.append(opens, len(order))))
                 chosen = order[(rank < least[order]) & first[owner[order]]]
                 unusual = (255 - np.minimum(10 * typical, 255)).astype(np.uint64)[owner[chosen]]
-                bucket = (signature[chosen] & ~np.uint64(255)) | unusual
+                bucket = signature[chosen] >> np.uint64(24) << np.uint64(8) | unusual
                 yield pa.RecordBatch.from_arrays([pa.array(bucket.view(np.int64)), pa.array(prints[owner[chosen]].view(np.int64))], ["bucket", "set"])
 
     return texts.mapInArrow(run, "bucket long, set long")
 
 
 def _whole_sets(texts: DataFrame, n: int, wanted: KeyFilter) -> DataFrame:
-    """``set`` and ``shingles`` of the wanted sets, packed; a set may come once per batch that holds it."""
+    """``set`` and ``shingles`` of the wanted sets, packed; a set comes once, however many texts have it."""
 
     @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,7 +173,7 @@ def _whole_sets(texts: DataFrame, n: int, wanted: KeyFilter) -> DataFrame:
                 packed = [_packed(shingles[ends[i] - sizes[i] : ends[i]]) for i in take]
                 yield pa.RecordBatch.from_arrays([pa.array(prints[take].view(np.int64)), pa.array(packed, pa.binary())], ["set", "shingles"])
 
-    return texts.mapInArrow(run, "set long, shingles binary")
+    return texts.mapInArrow(run, "set long, shingles binary").dropDuplicates(["set"])
 
 
 def _packed(shingles: np.ndarray) -> bytes:
@@ -220,18 +224,19 @@ def _sketches(texts: DataFrame, n: int, wanted: KeyFilter) -> DataFrame:
                     [pa.array(prints[take].view(np.int64)), pa.array(sizes[take].astype(np.int64)), pa.array([sketches[i] for i in take], pa.binary())], ["set", "size", "sketch"]
                 )
 
-    return texts.mapInArrow(run, "set long, size long, sketch binary")
+    return texts.mapInArrow(run, "set long, size long, sketch binary").dropDuplicates(["set"])
 
 
 def with_company(sizes: np.ndarray, sketches: list[bytes]) -> np.ndarray:
-    """Which of the sketched sets may be similar to another one of them.
+    """For each sketched set that may be similar to another one, 1 + the number of its company's hub; 0 for the others.
 
     Similar sets differ in a seventh of their joint size at most, and so do their
-    sketches: no similar pair is ever left out.
+    sketches: no similar pair is ever left out, nor put into two companies. A company's hub
+    is the set with most others close to it, the first of several.
     """
     p, q = SIMILAR
     order = np.argsort(sizes, kind="stable")
-    sizes, out = sizes[order], np.zeros(len(sizes), bool)
+    sizes, links, company = sizes[order], np.zeros(len(sizes), np.int64), np.arange(len(sizes))
     parts = _parts(sizes)
     tables = {}
     for size in np.unique(parts).tolist():
@@ -242,30 +247,41 @@ def with_company(sizes: np.ndarray, sketches: list[bytes]) -> np.ndarray:
     low = np.searchsorted(sizes, -(-sizes * p // q))
     for i in np.flatnonzero(low < np.arange(len(sizes))):
         start, _, table = tables[int(parts[i])]
-        own = table[i - start]
+        own, near = table[i - start], []
         for size in {int(parts[low[i]]), int(parts[i])}:
             start, end, table = tables[size]
             first, after = max(low[i], start), min(i, end)
             differs = table[first - start : after - start] != (own.reshape(-1, size).sum(axis=0, dtype=np.uint8) & 15)
             apart = np.bitwise_count(differs.view(np.uint64)).sum(axis=1, dtype=np.int64)
-            close = first + np.flatnonzero(apart * (p + q) <= (sizes[first:after] + sizes[i]) * (q - p))
-            out[close] = True
-            out[i] |= len(close) > 0
-    found = np.zeros(len(sizes), bool)
-    found[order] = out
+            near.append(first + np.flatnonzero(apart * (p + q) <= (sizes[first:after] + sizes[i]) * (q - p)))
+        close = np.concatenate(near)
+        if len(close):
+            links[close] += 1
+            links[i] = len(close)
+            joined = np.unique(company[close])
+            company[i] = joined[0]
+            if len(joined) > 1:
+                company[:i][np.isin(company[:i], joined)] = joined[0]
+    first = np.lexsort((order, -links, company))
+    hub = order[first[np.searchsorted(company[first], company)]]
+    found = np.zeros(len(sizes), np.int64)
+    found[order] = np.where(links > 0, hub + 1, 0)
     return found
 
 
 def _promising(members: DataFrame, sketches: DataFrame) -> DataFrame:
-    """``members`` without the sets that resemble no other set of their hub.
+    """``members`` without the sets that resemble no other set of their hub, and the others with a hub of their own.
 
     What shares only a common passage with its hub goes here, for the price of a short
-    sketch. The whole sets decide on the others, and on all sets of a hub with too many.
+    sketch. Sets that resemble each other mostly meet at many hubs; there they choose the
+    same new one, so their whole sets travel once. These decide on all sets that are left,
+    and on those of a hub with too many.
     """
 
-    def settle(hub: int, group: dict[int, tuple[int, bytes]]) -> list[tuple[int, int]]:
-        kept = with_company(np.array([size for size, _ in group.values()], np.int64), [sketch for _, sketch in group.values()])
-        return [(own, hub) for own, k in zip(group, kept) if k]
+    def settle(group: dict[int, tuple[int, bytes]]) -> list[tuple[int, int]]:
+        prints = sorted(group)
+        hubs = with_company(np.array([group[own][0] for own in prints], np.int64), [group[own][1] for own in prints])
+        return [(own, prints[hub - 1]) for own, hub in zip(prints, hubs.tolist()) if hub]
 
     @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -274,7 +290,7 @@ def _promising(members: DataFrame, sketches: DataFrame) -> DataFrame:
             found = []
             for hub, own, size, sketch in zip(*(column.to_pylist() for column in batch.columns)):
                 if hub != at:
-                    found += settle(at, group) if group else []
+                    found += settle(group) if group else []
                     at, group, held = hub, {}, 0
                 if held > _SIFTED:
                     found.append((own, hub))
@@ -285,7 +301,7 @@ def _promising(members: DataFrame, sketches: DataFrame) -> DataFrame:
                         found += [(one, hub) for one in group]
                         group = {}
             yield _links(found)
-        yield _links(settle(at, group) if group else [])
+        yield _links(settle(group) if group else [])
 
     every = members.select("hub", "set").union(members.select("hub", F.col("hub").alias("set")).distinct())
     rows = every.join(sketches, "set").select("hub", "set", "size", "sketch")

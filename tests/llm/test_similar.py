@@ -79,6 +79,18 @@ def test_sketches_keep_every_similar_pair():
             assert kept[:2].all() and not kept[2:].any()
 
 
+def test_sets_alike_get_one_hub_wherever_they_meet(spark):
+    rng = np.random.default_rng(5)
+    base = rng.integers(0, 1 << 64, 300, np.uint64)
+    sets = [base, base[:295], base[5:], base[3:298], *(rng.integers(0, 1 << 64, 300, np.uint64) for _ in range(3))]
+    sizes = np.array([len(one) for one in sets])
+    sketches = zip(range(len(sets)), sizes.tolist(), map(bytearray, similar.sketched(np.concatenate(sets), sizes)))
+    # All meet at hubs 0, 1 and 6; sets 4 to 6 resemble none.
+    members = [(own, hub) for hub in (0, 1, 6) for own in range(len(sets)) if own != hub]
+    found = similar._promising(spark.createDataFrame(members, "set long, hub long"), spark.createDataFrame(list(sketches), "set long, size long, sketch binary")).collect()
+    assert sorted((r.set, r.hub) for r in found) == [(1, 0), (2, 0), (3, 0)]
+
+
 def test_packed_shingles_keep_six_bytes():
     values = np.random.default_rng(1).integers(0, 1 << 64, 50, np.uint64)
     assert (similar._unpacked(similar._packed(values)) == values >> np.uint64(16)).all()
